@@ -1,0 +1,107 @@
+"""Inspection and audit of bronze documents against silver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stratus.functions.casts import to_date_text
+from stratus.functions.paths import folder_date
+from stratus.operators.flatten import flatten_hours
+from stratus.operators.payload import Doc
+
+
+def inspect(bronze: DataFrame, payload: str = "payload") -> DataFrame:
+    """Per bronze row: place, day and hour counts, first date and lineage."""
+    doc = Doc.of(bronze, payload)
+    days = doc.array("forecast.forecastday")
+    first = doc.wrap(F.get(days, 0))
+    hour_counts = F.transform(days, lambda fd: F.coalesce(F.size(doc.wrap(fd).array("hour")), F.lit(0)))
+    total_hours = F.aggregate(hour_counts, F.lit(0), lambda acc, n: acc + F.greatest(n, F.lit(0)))
+    return bronze.select(
+        doc.get("location.name", "string").alias("city"),
+        doc.get("location.country", "string").alias("country"),
+        doc.get("location.lat", "double").alias("lat"),
+        doc.get("location.lon", "double").alias("lon"),
+        F.when(days.isNotNull(), F.size(days)).cast("int").alias("days"),
+        F.when(days.isNotNull(), total_hours).cast("int").alias("hours"),
+        to_date_text(first.get("date", "string")).alias("first_date"),
+        "source_file",
+        "load_ts",
+    )
+
+
+def lineage(bronze: DataFrame) -> DataFrame:
+    """Per source file: target date, rows, distinct loads, first and last load."""
+    return bronze.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("load_ts").alias("loads"),
+        F.min("load_ts").alias("first_load"),
+        F.max("load_ts").alias("last_load"),
+    ).select("source_file", folder_date(F.col("source_file")).alias("file_date"),
+             "rows", "loads", "first_load", "last_load")
+
+
+def duplicate_documents(bronze: DataFrame, payload: str = "payload") -> DataFrame:
+    """Places and first dates held by more than one bronze row, with distinct versions.
+
+    A version is the whole payload; two versions are equal only when every
+    nested field is. Struct payloads are hashed as they are; variant payloads
+    by their canonical JSON text.
+    """
+    doc = Doc.of(bronze, payload)
+    first = doc.wrap(F.get(doc.array("forecast.forecastday"), 0))
+    whole = F.to_json(F.col(payload)) if doc.is_variant else F.col(payload)
+    ident = bronze.select(
+        doc.get("location.name", "string").alias("city"),
+        doc.get("location.country", "string").alias("country"),
+        to_date_text(first.get("date", "string")).alias("first_date"),
+        "source_file",
+        F.xxhash64(whole).alias("_v1"),
+        F.hash(whole).alias("_v2"),
+    )
+    return (ident.groupBy("city", "country", "first_date")
+            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files"),
+                 F.countDistinct("_v1", "_v2").alias("versions"))
+            .where(F.col("rows") > 1))
+
+
+def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Incoming hourly temperatures that differ from every value silver holds for the key.
+
+    These are corrections the insert-only merge drops. ``silver_temp`` is the
+    smallest silver value of the key.
+    """
+    key = ["city", "country", "date", "hour"]
+    incoming = (flatten_hours(bronze, keep=("source_file",))
+                .where(F.col("city").isNotNull() & F.col("country").isNotNull()
+                       & F.col("date").isNotNull() & F.col("hour").isNotNull()
+                       & F.col("hourly_temp").isNotNull())
+                .select(*key, "source_file", F.col("hourly_temp").alias("incoming_temp"))
+                .distinct())
+    held = (silver.where(F.col("city").isNotNull() & F.col("country").isNotNull()
+                         & F.col("date").isNotNull() & F.col("hour").isNotNull())
+            .groupBy(*key).agg(F.min("hourly_temp").alias("silver_temp"),
+                               F.collect_set("hourly_temp").alias("_temps")))
+    joined = incoming.join(held, key, "inner")
+    differs = ~F.array_contains(F.col("_temps"), F.col("incoming_temp"))
+    return joined.where(differs).select(*key, "source_file", "incoming_temp", "silver_temp")
+
+
+def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per place and day: hours the documents carry, hours silver holds, and the gap."""
+    key = ["city", "country", "date"]
+    b = (flatten_hours(bronze).select(*key, "hour")
+         .where(F.col("city").isNotNull() & F.col("country").isNotNull()
+                & F.col("date").isNotNull() & F.col("hour").isNotNull()).distinct())
+    s = (silver.select(*key, "hour").where(F.col("city").isNotNull() & F.col("country").isNotNull()
+                                           & F.col("date").isNotNull() & F.col("hour").isNotNull())
+         .distinct().withColumn("_in_silver", F.lit(1)))
+    per_hour = b.join(s, [*key, "hour"], "left")
+    bronze_side = per_hour.groupBy(*key).agg(
+        F.count(F.lit(1)).cast("int").alias("bronze_hours"),
+        F.sum(F.when(F.col("_in_silver").isNull(), 1).otherwise(0)).cast("int").alias("missing_in_silver"))
+    silver_side = s.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("silver_hours"))
+    out = bronze_side.join(silver_side, key, "left")
+    return out.select(*key, "bronze_hours", F.coalesce(F.col("silver_hours"), F.lit(0)).alias("silver_hours"),
+                      "missing_in_silver")
