@@ -13,7 +13,7 @@ def local_date(instant: Column, zone: str) -> Column:
     The instant is read on the session's wall clock and converted from there,
     so the result is the same under any session time zone.
     """
-    return F.to_date(F.convert_timezone(F.lit(zone), instant))
+    return F.to_date(F.convert_timezone(None, F.lit(zone), instant))
 
 
 def day_number(day: Column) -> Column:

@@ -45,8 +45,8 @@ def lineage(bronze: DataFrame) -> DataFrame:
 def duplicate_documents(bronze: DataFrame, payload: str = "payload") -> DataFrame:
     """Places and first dates held by more than one bronze row, with distinct versions.
 
-    A version is the whole payload; two versions are equal only when every
-    nested field is. Struct payloads are hashed as they are; variant payloads
+    A version is a whole non-null payload; two versions are equal only when
+    every nested field is. Struct payloads are hashed as they are; variant payloads
     by their canonical JSON text.
     """
     doc = Doc.of(bronze, payload)
@@ -57,8 +57,8 @@ def duplicate_documents(bronze: DataFrame, payload: str = "payload") -> DataFram
         doc.get("location.country", "string").alias("country"),
         to_date_text(first.get("date", "string")).alias("first_date"),
         "source_file",
-        F.xxhash64(whole).alias("_v1"),
-        F.hash(whole).alias("_v2"),
+        F.when(F.col(payload).isNotNull(), F.xxhash64(whole)).alias("_v1"),
+        F.when(F.col(payload).isNotNull(), F.hash(whole)).alias("_v2"),
     )
     return (ident.groupBy("city", "country", "first_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files"),
