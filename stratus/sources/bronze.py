@@ -73,7 +73,7 @@ def load(lake, files: DataFrame, as_of, loaded_sources: DataFrame | None = None)
     nothing new, nothing is written.
     """
     if loaded_sources is None:
-        loaded_sources = lake.spark.table(lake.ingested)
+        loaded_sources = lake.read(lake.ingested)
     todo = new_files(files, loaded_sources)
     rows, rejected = parse_files(todo, as_wall_clock(as_of))
     rows = rows.checkpoint(eager=True)

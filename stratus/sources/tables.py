@@ -95,13 +95,13 @@ class Lake:
 
     def stream_checkpoint(self, stream: str) -> str:
         """Checkpoint folder of a stream's current generation."""
-        row = self.spark.table(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()
+        row = self.read(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()
         generation = row[0] if row and row[0] is not None else 0
         return f"{self.root}/_checkpoints/{stream}/gen={generation}"
 
     def reset_stream(self, stream: str) -> None:
         """Start the stream over: the next run consumes its source from the beginning."""
-        row = self.spark.table(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()
+        row = self.read(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()
         generation = (row[0] if row and row[0] is not None else 0) + 1
         self.spark.createDataFrame([(stream, generation)], "stream string, generation int").write.insertInto(self.streams)
 
@@ -111,15 +111,24 @@ class Lake:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.silver}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.silver} ({SILVER_DDL}) USING parquet PARTITIONED BY (date)")
 
+    def read(self, table: str) -> DataFrame:
+        """A lake table as it is now.
+
+        Streaming micro-batches write through their own session, so the
+        cached file listing of this session is refreshed first.
+        """
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
     def read_silver(self) -> DataFrame:
-        return self.spark.table(self.silver).select(*SILVER_NAMES)
+        return self.read(self.silver).select(*SILVER_NAMES)
 
     def read_bronze(self) -> DataFrame:
-        return self.spark.table(self.bronze)
+        return self.read(self.bronze)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append by column name (partition columns sit last in the table)."""
-        order = self.spark.table(table).columns
+        order = self.read(table).columns
         df.select(*order).write.insertInto(table)
 
     def truncate(self, table: str) -> None:
