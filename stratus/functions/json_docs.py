@@ -79,11 +79,22 @@ def with_documents(df: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
+def explode_elements(df: DataFrame, array, pos: str, value: str, *keep) -> DataFrame:
+    """One row per element of ``array`` (position and value); no row for NULL or empty.
+
+    ``posexplode_outer`` followed by a filter on the position: a plain
+    ``explode`` makes the optimizer infer a ``size(array) > 0`` filter and
+    push it below the projections that build the array, which evaluates
+    (and parses) everything twice.
+    """
+    cols = list(keep) or ["*"]
+    out = df.select(*cols, F.posexplode_outer(array).alias(pos, value))
+    return out.where(F.col(pos).isNotNull())
+
+
 def explode_documents(df: DataFrame, content: str = "content") -> DataFrame:
     """One row per document with ``doc_index`` (0-based) and ``doc`` (variant)."""
-    return with_documents(df, content).select(
-        "*", F.posexplode("docs").alias("doc_index", "doc")
-    ).drop("docs")
+    return explode_elements(with_documents(df, content), F.col("docs"), "doc_index", "doc").drop("docs")
 
 
 def json_type(v: Column) -> Column:

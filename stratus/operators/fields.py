@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.json_docs import json_type
+from stratus.functions.json_docs import explode_elements, json_type
 
 # Deepest nesting walked; weather documents nest about six levels.
 MAX_DEPTH = 64
@@ -29,14 +29,16 @@ def field_paths(docs: DataFrame, doc_id: str = "doc_id", doc: str = "doc") -> Da
     for _ in range(MAX_DEPTH):
         parents = level.where(F.col("v").isNotNull())
         objects = parents.select(
-            "doc_id", "path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "v"))
+            "doc_id", "path", F.explode_outer(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "v")
+        ).where(F.col("k").isNotNull())
         obj_children = objects.select(
             "doc_id",
             F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
             "v")
-        arr_children = parents.select(
-            "doc_id", F.concat(F.col("path"), F.lit("[]")).alias("path"),
-            F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("v"))
+        arr_children = explode_elements(
+            parents.select("doc_id", F.concat(F.col("path"), F.lit("[]")).alias("path"), "v"),
+            F.try_variant_get("v", "$", "array<variant>"), "_i", "_e", "doc_id", "path"
+        ).select("doc_id", "path", F.col("_e").alias("v"))
         level = obj_children.unionByName(arr_children).checkpoint(eager=True)
         if level.isEmpty():
             break

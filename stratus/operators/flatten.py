@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.casts import to_date_text, to_local_hour, whole_number
+from stratus.functions.json_docs import explode_elements
 from stratus.operators.payload import Doc
 
 # The silver table: name and type of each column, in order.
@@ -53,7 +54,9 @@ def explode_days(df: DataFrame, payload: str = "payload", keep: tuple[str, ...]
     A missing, null or empty day list gives no row.
     """
     doc = Doc.of(df, payload, strict)
-    out = df.select(*keep, F.col(payload).alias("_doc"), F.explode(doc.array("forecast.forecastday")).alias("_fd"))
+    staged = df.select(*keep, F.col(payload).alias("_doc"))
+    out = explode_elements(staged, Doc.of(staged, "_doc", strict).array("forecast.forecastday"), "_di", "_fd",
+                           *keep, "_doc").drop("_di")
     return out, doc.wrap(F.col("_doc"))
 
 
@@ -87,7 +90,7 @@ def flatten_hours(df: DataFrame, updated_at: Column | None = None, payload: str
     """
     days, doc = explode_days(df, payload, keep, strict)
     fd = doc.wrap(F.col("_fd"))
-    hours = days.select(*keep, "_doc", "_fd", F.explode(fd.array("hour")).alias("_h"))
+    hours = explode_elements(days, fd.array("hour"), "_hi", "_h", *keep, "_doc", "_fd").drop("_hi")
     h = doc.wrap(F.col("_h"))
     cols = [
         *keep,

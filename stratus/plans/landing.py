@@ -27,6 +27,10 @@ def _files(spark, tables):
     return read_table(spark, tables, LANDED)
 
 
+def _spread_files(spark, tables):
+    return landing.spread(_files(spark, tables).select("file_path", "content"))
+
+
 def landing_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Per date folder: files, files with data, bytes and last change."""
     return landing.inventory(_files(spark, tables))
@@ -141,7 +145,7 @@ BRONZE_RELOAD_SQL = _DOCS_SQL + _SUMMARY_SQL
 
 def lenient_json_flatten(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly rows straight from raw landed JSON; values that do not cast become NULL."""
-    docs = explode_documents(_files(spark, tables).select("file_path", "content"))
+    docs = explode_documents(_spread_files(spark, tables))
     rows = flatten_hours(docs.withColumnRenamed("file_path", "source_file"), payload="doc", keep=("source_file",))
     return rows
 
@@ -167,7 +171,7 @@ FROM hours
 
 def payload_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Every field path of the landed documents, with document counts and JSON types."""
-    docs = explode_documents(_files(spark, tables).select("file_path", "content"))
+    docs = explode_documents(_spread_files(spark, tables))
     ids = docs.select(F.concat_ws("#", "file_path", F.col("doc_index").cast("string")).alias("doc_id"), "doc")
     return fields.inventory(fields.field_paths(ids))
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.casts import as_wall_clock
-from stratus.functions.json_docs import INVALID, with_documents
+from stratus.functions.json_docs import INVALID, explode_elements, with_documents
 from stratus.functions.paths import folder_date, relative_to_raw
 from stratus.operators.payload import Doc
+from stratus.sources.landing import spread
 
 
 def new_files(files: DataFrame, loaded_sources: DataFrame | None) -> DataFrame:
@@ -36,11 +37,14 @@ def parse_files(files: DataFrame, load_ts: Column) -> tuple[DataFrame, DataFrame
 
     Returns ``(rows, rejected)``: rows are ``payload, source_file, doc_index,
     load_ts``; rejected are ``file_path, size_bytes, modified_at, load_ts``.
+    Files are parsed once: the parsed documents are checkpointed and both
+    outputs read the checkpoint.
     """
-    shaped = with_documents(files.select("file_path", "source_file", "content", "size_bytes", "modified_at"))
-    rows = shaped.where(F.col("shape") != INVALID).select(
-        "source_file", F.posexplode("docs").alias("doc_index", "payload")
-    ).select("payload", "source_file", F.col("doc_index").cast("int"), load_ts.alias("load_ts"))
+    shaped = with_documents(spread(files.select("file_path", "source_file", "content", "size_bytes", "modified_at")))
+    shaped = shaped.drop("content").checkpoint(eager=True)
+    good = shaped.where(F.col("shape") != INVALID)
+    rows = explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file").select(
+        "payload", "source_file", F.col("doc_index").cast("int"), load_ts.alias("load_ts"))
     rejected = shaped.where(F.col("shape") == INVALID).select(
         "file_path", "size_bytes", "modified_at", load_ts.alias("load_ts"))
     return rows, rejected
@@ -67,17 +71,15 @@ def ingest_record(rows: DataFrame) -> DataFrame:
 def load(lake, files: DataFrame, as_of, loaded_sources: DataFrame | None = None) -> DataFrame:
     """Append not-yet-loaded files to the lake's bronze table; return the new rows.
 
-    ``loaded_sources`` defaults to the lake's ingest record. The new rows are
-    checkpointed once so the append and the caller see the same rows and the
-    files are parsed once. Quarantined files go to the quarantine table. With
+    ``loaded_sources`` defaults to the lake's ingest record. The files are
+    parsed once into a checkpoint, so the append, the record and the caller
+    see the same rows. Quarantined files go to the quarantine table. With
     nothing new, nothing is written.
     """
     if loaded_sources is None:
         loaded_sources = lake.read(lake.ingested)
     todo = new_files(files, loaded_sources)
     rows, rejected = parse_files(todo, as_wall_clock(as_of))
-    rows = rows.checkpoint(eager=True)
-    rejected = rejected.checkpoint(eager=True)
     if not rows.isEmpty():
         lake.append(lake.bronze, rows)
         lake.append(lake.ingested, ingest_record(rows))

@@ -79,3 +79,17 @@ def preview(files: DataFrame, day) -> DataFrame:
         doc.get("location.name", "string").alias("city"),
         doc.get("location.country", "string").alias("country"),
         first.get("date", "string").try_cast("date").alias("first_date"))
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Spread whole-file rows over every core before parsing them.
+
+    A file table stored in few row groups scans as few partitions, and
+    parsing JSON is CPU work per row; a round-robin repartition (the text
+    moves once) lets every core parse. Tables with enough partitions are
+    left as they are.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores)

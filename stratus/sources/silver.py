@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stratus.functions.casts import as_utc_timestamp
 from stratus.operators.flatten import flatten_hours
 from stratus.operators.merge import keep_first_per_key, new_rows
+from stratus.sources.landing import spread
 from stratus.operators.flatten import SILVER_KEY, SILVER_NAMES
 
 LINEAGE = ("load_ts", "source_file")
@@ -18,10 +19,12 @@ def candidates(as_of, *bronzes: DataFrame) -> DataFrame:
     """Flattened hourly rows of one or more bronze tables, with their lineage.
 
     Bronze tables may hold documents as structs or variants; each is
-    flattened on its own and the rows are unioned.
+    flattened on its own and the rows are unioned. A document yields about
+    24 rows, so a bronze scan with fewer partitions than cores is spread
+    first.
     """
     updated_at = as_utc_timestamp(as_of)
-    flat = [flatten_hours(b, updated_at=updated_at, keep=LINEAGE) for b in bronzes]
+    flat = [flatten_hours(spread(b), updated_at=updated_at, keep=LINEAGE) for b in bronzes]
     return reduce(lambda a, b: a.unionByName(b), flat)
 
 
@@ -38,9 +41,10 @@ def merge(lake, as_of, *bronzes: DataFrame, target: DataFrame | None = None) ->
     inserted rows, checkpointed so the append and the caller agree.
     """
     target = lake.read_silver() if target is None else target
-    inserted = new_rows(target, candidates(as_of, *bronzes)).checkpoint(eager=True)
+    source = dedupe(candidates(as_of, *bronzes)).checkpoint(eager=True)
+    inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
     if not inserted.isEmpty():
-        lake.append(lake.silver, inserted)
+        lake.append_silver(inserted)
     return inserted
 
 
@@ -48,5 +52,5 @@ def rebuild(lake, as_of, *bronzes: DataFrame) -> DataFrame:
     """Empty silver (schema kept) and rebuild it from all of bronze."""
     lake.truncate(lake.silver)
     rows = dedupe(candidates(as_of, *bronzes)).checkpoint(eager=True)
-    lake.append(lake.silver, rows)
+    lake.append_silver(rows)
     return rows

@@ -51,11 +51,9 @@ def ingest(lake, root: str, as_of, loaded_before: DataFrame | None = None,
             known = known.unionByName(loaded_before.select("source_file"))
         todo = bronze_load.new_files(batch, known)
         rows, rejected = bronze_load.parse_files(todo, load_ts)
-        rows = rows.checkpoint(eager=True)
         if not rows.isEmpty():
             lake.append(lake.bronze, rows)
             lake.append(lake.ingested, bronze_load.ingest_record(rows))
-        rejected = rejected.checkpoint(eager=True)
         if not rejected.isEmpty():
             lake.append(lake.quarantine, rejected)
 

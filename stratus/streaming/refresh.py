@@ -25,9 +25,10 @@ def refresh(lake, bronze_source: DataFrame, as_of, base_silver: DataFrame | None
         target = lake.read_silver()
         if base_silver is not None:
             target = base_silver.unionByName(target)
-        inserted = new_rows(target, silver_jobs.candidates(as_of, batch)).checkpoint(eager=True)
+        source = silver_jobs.dedupe(silver_jobs.candidates(as_of, batch)).checkpoint(eager=True)
+        inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
         if not inserted.isEmpty():
-            lake.append(lake.silver, inserted)
+            lake.append_silver(inserted)
         batch.unpersist()
 
     query = (bronze_source.writeStream.foreachBatch(merge_batch)
