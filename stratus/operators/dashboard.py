@@ -56,20 +56,27 @@ def in_range(silver: DataFrame, start=None, end=None) -> DataFrame:
 def overview(silver: DataFrame, start=None, end=None, by: list[str] = ()) -> DataFrame:
     """Mean daily temperature, humidity and UV over hourly rows, and the top condition.
 
-    With ``by=()`` the result is one row, of NULLs when the range is empty.
+    One scan and one small shuffle: the rows are first reduced per
+    condition (and ``by``) to counts and sums, map-side, then the means and
+    the most frequent condition (ties to the smallest text) come from that
+    reduced table. With ``by=()`` the result is one row, of NULLs when the
+    range is empty.
     """
     rows = in_range(silver, start, end)
     by = list(by)
-    means = rows.groupBy(*by).agg(
-        F.avg("avg_daily_temp").alias("avg_temp"),
-        F.avg("avg_daily_humidity").alias("avg_humidity"),
-        F.avg("daily_uv").alias("avg_uv"),
-    )
-    top = most_frequent(rows, by, "condition", "top_condition")
-    if not by:
-        return means.crossJoin(top)
-    return means.join(top, [means[c].eqNullSafe(top[c]) for c in by], "left").select(
-        *[means[c] for c in by], "avg_temp", "avg_humidity", "avg_uv", "top_condition")
+    parts = rows.groupBy(*by, "condition").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("avg_daily_temp").alias("_st"), F.count("avg_daily_temp").alias("_nt"),
+        F.sum("avg_daily_humidity").cast("double").alias("_sh"), F.count("avg_daily_humidity").alias("_nh"),
+        F.sum("daily_uv").alias("_su"), F.count("daily_uv").alias("_nu"))
+    top = F.min(F.when(F.col("condition").isNotNull(),
+                       F.struct((-F.col("_n")).alias("neg"), F.col("condition").alias("c"))))
+    return parts.groupBy(*by).agg(
+        (F.sum("_st") / F.sum("_nt")).alias("avg_temp"),
+        (F.sum("_sh") / F.sum("_nh")).alias("avg_humidity"),
+        (F.sum("_su") / F.sum("_nu")).alias("avg_uv"),
+        top.alias("_top"),
+    ).select(*by, "avg_temp", "avg_humidity", "avg_uv", F.col("_top.c").alias("top_condition"))
 
 
 def kpi_text(silver: DataFrame, start=None, end=None) -> DataFrame:
