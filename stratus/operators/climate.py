@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.text import clock12_minutes, normalize_condition
 from stratus.functions.time import day_number, days_between
-from stratus.operators.rank import most_frequent
+from stratus.operators.dashboard import per_condition_figures
 
 PLACE = ["city", "country"]
 
@@ -23,24 +23,11 @@ def _known_place(df: DataFrame) -> DataFrame:
     return df.where(F.col("city").isNotNull() & F.col("country").isNotNull())
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    others = [c for c in right.columns if c not in keys]
-    return left.join(right, cond, how).select(*[left[k] for k in keys],
-                                              *[c for c in left.columns if c not in keys],
-                                              *[right[c] for c in others])
-
-
 def daily_trend(silver: DataFrame) -> DataFrame:
     """Per place and day: rows, mean hourly temperature and humidity, top condition."""
     keys = ["city", "country", "date"]
-    stats = silver.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.avg("hourly_temp").alias("avg_temp"),
-        F.avg("hourly_humidity").alias("avg_humidity"),
-    )
-    top = most_frequent(silver, keys, "condition", "top_condition")
-    return _join_null_safe(stats, top, keys)
+    out = per_condition_figures(silver, keys, {"avg_temp": "hourly_temp", "avg_humidity": "hourly_humidity"})
+    return out.select(*keys, F.col("rows").alias("hours"), "avg_temp", "avg_humidity", "top_condition")
 
 
 def location_summary(silver: DataFrame) -> DataFrame:
@@ -58,14 +45,8 @@ def location_summary(silver: DataFrame) -> DataFrame:
 def location_kpis(silver: DataFrame) -> DataFrame:
     """The dashboard's overview figures for every place at once (non-null dates)."""
     rows = silver.where(F.col("date").isNotNull())
-    stats = rows.groupBy(*PLACE).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("avg_daily_temp").alias("avg_temp"),
-        F.avg("avg_daily_humidity").alias("avg_humidity"),
-        F.avg("daily_uv").alias("avg_uv"),
-    )
-    top = most_frequent(rows, PLACE, "condition", "top_condition")
-    return _join_null_safe(stats, top, PLACE)
+    means = {"avg_temp": "avg_daily_temp", "avg_humidity": "avg_daily_humidity", "avg_uv": "daily_uv"}
+    return per_condition_figures(rows, PLACE, means)
 
 
 def country_kpis(silver: DataFrame) -> DataFrame:

@@ -53,30 +53,36 @@ def in_range(silver: DataFrame, start=None, end=None) -> DataFrame:
     return silver.where(cond)
 
 
+def per_condition_figures(rows: DataFrame, by: list[str], means: dict[str, str],
+                          top_name: str = "top_condition") -> DataFrame:
+    """Row count, means and most frequent condition per ``by`` group, in one scan.
+
+    The rows are first reduced per (``by``, condition) to counts and sums,
+    with map-side combine, so the shuffle carries one row per condition and
+    task. The second aggregation over that small table gives the means
+    (``means`` maps output name to column) and the most frequent non-null
+    condition, ties to the smallest text.
+    """
+    sums = []
+    for out, col in means.items():
+        sums += [F.sum(F.col(col).cast("double")).alias(f"_s_{out}"), F.count(col).alias(f"_n_{out}")]
+    parts = rows.groupBy(*by, "condition").agg(F.count(F.lit(1)).alias("_n"), *sums)
+    top = F.min(F.when(F.col("condition").isNotNull(),
+                       F.struct((-F.col("_n")).alias("neg"), F.col("condition").alias("c"))))
+    figures = [(F.sum(f"_s_{out}") / F.sum(f"_n_{out}")).alias(out) for out in means]
+    return parts.groupBy(*by).agg(F.sum("_n").alias("rows"), *figures, top.alias("_top")).select(
+        *by, "rows", *means, F.col("_top.c").alias(top_name))
+
+
 def overview(silver: DataFrame, start=None, end=None, by: list[str] = ()) -> DataFrame:
     """Mean daily temperature, humidity and UV over hourly rows, and the top condition.
 
-    One scan and one small shuffle: the rows are first reduced per
-    condition (and ``by``) to counts and sums, map-side, then the means and
-    the most frequent condition (ties to the smallest text) come from that
-    reduced table. With ``by=()`` the result is one row, of NULLs when the
-    range is empty.
+    One scan and one small shuffle (see ``per_condition_figures``). With
+    ``by=()`` the result is one row, of NULLs when the range is empty.
     """
-    rows = in_range(silver, start, end)
     by = list(by)
-    parts = rows.groupBy(*by, "condition").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("avg_daily_temp").alias("_st"), F.count("avg_daily_temp").alias("_nt"),
-        F.sum("avg_daily_humidity").cast("double").alias("_sh"), F.count("avg_daily_humidity").alias("_nh"),
-        F.sum("daily_uv").alias("_su"), F.count("daily_uv").alias("_nu"))
-    top = F.min(F.when(F.col("condition").isNotNull(),
-                       F.struct((-F.col("_n")).alias("neg"), F.col("condition").alias("c"))))
-    return parts.groupBy(*by).agg(
-        (F.sum("_st") / F.sum("_nt")).alias("avg_temp"),
-        (F.sum("_sh") / F.sum("_nh")).alias("avg_humidity"),
-        (F.sum("_su") / F.sum("_nu")).alias("avg_uv"),
-        top.alias("_top"),
-    ).select(*by, "avg_temp", "avg_humidity", "avg_uv", F.col("_top.c").alias("top_condition"))
+    means = {"avg_temp": "avg_daily_temp", "avg_humidity": "avg_daily_humidity", "avg_uv": "daily_uv"}
+    return per_condition_figures(in_range(silver, start, end), by, means).drop("rows")
 
 
 def kpi_text(silver: DataFrame, start=None, end=None) -> DataFrame:
