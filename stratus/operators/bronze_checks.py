@@ -89,19 +89,20 @@ def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per place and day: hours the documents carry, hours silver holds, and the gap."""
+    """Per place and day: hours the documents carry, hours silver holds, and the gap.
+
+    Both sides are reduced to distinct (place, day, hour) with a side flag
+    and unioned; two aggregations then count each side and the hours only
+    bronze has. No join, one scan of each table.
+    """
     key = ["city", "country", "date"]
-    b = (flatten_hours(bronze).select(*key, "hour")
-         .where(F.col("city").isNotNull() & F.col("country").isNotNull()
-                & F.col("date").isNotNull() & F.col("hour").isNotNull()).distinct())
-    s = (silver.select(*key, "hour").where(F.col("city").isNotNull() & F.col("country").isNotNull()
-                                           & F.col("date").isNotNull() & F.col("hour").isNotNull())
-         .distinct().withColumn("_in_silver", F.lit(1)))
-    per_hour = b.join(s, [*key, "hour"], "left")
-    bronze_side = per_hour.groupBy(*key).agg(
-        F.count(F.lit(1)).cast("int").alias("bronze_hours"),
-        F.sum(F.when(F.col("_in_silver").isNull(), 1).otherwise(0)).cast("int").alias("missing_in_silver"))
-    silver_side = s.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("silver_hours"))
-    out = bronze_side.join(silver_side, key, "left")
-    return out.select(*key, "bronze_hours", F.coalesce(F.col("silver_hours"), F.lit(0)).alias("silver_hours"),
-                      "missing_in_silver")
+    known = (F.col("city").isNotNull() & F.col("country").isNotNull()
+             & F.col("date").isNotNull() & F.col("hour").isNotNull())
+    b = flatten_hours(bronze).where(known).select(*key, "hour", F.lit(True).alias("_b"), F.lit(False).alias("_s"))
+    s = silver.where(known).select(*key, "hour", F.lit(False).alias("_b"), F.lit(True).alias("_s"))
+    per_hour = b.unionByName(s).groupBy(*key, "hour").agg(F.max("_b").alias("_b"), F.max("_s").alias("_s"))
+    per_day = per_hour.groupBy(*key).agg(
+        F.sum(F.col("_b").cast("int")).cast("int").alias("bronze_hours"),
+        F.sum(F.col("_s").cast("int")).cast("int").alias("silver_hours"),
+        F.sum((F.col("_b") & ~F.col("_s")).cast("int")).cast("int").alias("missing_in_silver"))
+    return per_day.where(F.col("bronze_hours") > 0)

@@ -96,10 +96,14 @@ def monthly_climate(silver: DataFrame) -> DataFrame:
 
 
 def coverage_report(silver: DataFrame) -> DataFrame:
-    """Per place and calendar day of its span: hours held and hours missing of 24."""
+    """Per place and calendar day of its span: hours held and hours missing of 24.
+
+    Silver is scanned once: the per-day hour counts also give each place's
+    span, which is expanded to every calendar day and joined back.
+    """
     rows = _known_place(silver).where(F.col("date").isNotNull())
     per_day = rows.groupBy(*PLACE, "date").agg(F.countDistinct("hour").alias("hours"))
-    span = rows.groupBy(*PLACE).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    span = per_day.groupBy(*PLACE).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     days = span.select(*PLACE, F.explode(F.sequence("lo", "hi")).alias("date"))
     out = days.join(per_day, [*PLACE, "date"], "left")
     hours = F.coalesce(F.col("hours"), F.lit(0)).cast("int")

@@ -31,9 +31,8 @@ def stale_locations(locations: DataFrame, silver: DataFrame, as_of, max_age_days
 
 def backfill_requests(locations: DataFrame, silver: DataFrame) -> DataFrame:
     """Requests for the dates missing inside each active location's silver history."""
-    rows = _place_dates(silver).select(F.col("city").alias("name"), "country", "date")
-    present = rows.distinct()
-    span = rows.groupBy("name", "country").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    present = _place_dates(silver).select(F.col("city").alias("name"), "country", "date").distinct()
+    span = present.groupBy("name", "country").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     every_day = span.select("name", "country", F.explode(F.sequence("lo", "hi")).alias("date"))
     missing = every_day.join(present, ["name", "country", "date"], "left_anti")
     active = locations.where(F.col("active")).select("location_id", "query", "name", "country")

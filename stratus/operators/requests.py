@@ -1,10 +1,10 @@
 """History requests and the fetch log: plans, outcomes, validation, monitoring.
 
 The fetch log has one row per HTTP attempt; a request has one or more
-attempts, and some log rows were shipped twice. Every job here first keeps
-one row per ``response_id``; copies are identical, so that is a plain
-``dropDuplicates`` on the id (one shuffle, partial aggregation on the map
-side).
+attempts, and some log rows were shipped twice. Copies are identical, so
+jobs whose figures count rows first keep one row per ``response_id`` (one
+shuffle, partial aggregation on the map side); jobs whose figures ignore
+copies (minimum, maximum, distinct attempts) aggregate the log directly.
 """
 
 from __future__ import annotations
@@ -45,9 +45,11 @@ def request_outcomes(log: DataFrame) -> DataFrame:
     """Per request: attempts, status of the highest attempt, success and time span.
 
     A request succeeded when its highest attempt answered 200 with a JSON
-    object whose ``forecast.forecastday`` is an array.
+    object whose ``forecast.forecastday`` is an array. Every figure ignores
+    repeated log rows (distinct attempts, extremes, the highest attempt's
+    status), so the log is aggregated without a separate de-duplication.
     """
-    rows = distinct_responses(log)
+    rows = log
     ok = (F.col("status_code") == 200) & has_day_list(body_document(F.col("body")))
     final = F.max_by(F.struct(F.col("status_code").alias("status"), F.coalesce(ok, F.lit(False)).alias("ok")),
                      F.col("attempt"))
@@ -87,9 +89,9 @@ def latest_successful_documents(log: DataFrame) -> DataFrame:
 
     The latest request has the greatest first-attempt fetch time, ties to the
     greater request id. Returns ``file_date, location_id, request_id, body,
-    city, country``.
+    city, country``. Repeated log rows change none of the figures.
     """
-    rows = distinct_responses(log)
+    rows = log
     first_try = F.min(F.when(F.col("attempt") == 1, F.col("fetched_at")))
     final = F.max_by(F.struct("status_code", "body"), F.col("attempt"))
     per_request = rows.groupBy("request_id").agg(
@@ -131,7 +133,7 @@ def latency_stats(log: DataFrame) -> DataFrame:
 
 def timeliness(log: DataFrame, zone: str = "+07:00") -> DataFrame:
     """Per request: first fetch, its date in the schedule's zone, and days after the target."""
-    rows = distinct_responses(log)
+    rows = log
     per_request = rows.groupBy("request_id").agg(
         F.first("location_id").alias("location_id"), F.first("target_date").alias("target_date"),
         F.min("fetched_at").alias("first_fetch"))
