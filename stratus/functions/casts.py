@@ -31,8 +31,17 @@ def to_local_hour(text: Column, strict: bool = False) -> Column:
 
 
 def as_utc_timestamp(value) -> Column:
-    """A literal instant given as text (read in UTC) or a datetime."""
-    return F.lit(value).cast("timestamp")
+    """A literal instant from UTC wall-clock text (or an aware datetime).
+
+    Text without an offset is read as UTC whatever the session time zone.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    if hasattr(value, "isoformat"):
+        value = value.isoformat()
+    text = str(value).strip()
+    has_offset = text.endswith("Z") or (len(text) > 19 and text[19:20] in "+-") or text[-6:-5] in "+-"
+    return F.lit(text if has_offset else text + "+00:00").cast("timestamp")
 
 
 def as_wall_clock(value) -> Column:

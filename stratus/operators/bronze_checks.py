@@ -66,6 +66,49 @@ def duplicate_documents(bronze: DataFrame, payload: str = "payload") -> DataFram
             .where(F.col("rows") > 1))
 
 
+def load_runs(bronze: DataFrame, payload: str = "payload") -> DataFrame:
+    """Per load run (``load_ts``): files, documents, places, empty documents and dates covered."""
+    doc = Doc.of(bronze, payload)
+    days = doc.array("forecast.forecastday")
+    first = doc.wrap(F.get(days, 0))
+    city = doc.get("location.name", "string")
+    country = doc.get("location.country", "string")
+    rows = bronze.select(
+        "load_ts", "source_file",
+        F.when(city.isNotNull() & country.isNotNull(), F.struct(city.alias("c"), country.alias("k"))).alias("_place"),
+        F.coalesce(F.size(days) <= 0, F.lit(True)).alias("_empty"),
+        to_date_text(first.get("date", "string")).alias("_first"))
+    return rows.groupBy("load_ts").agg(
+        F.countDistinct("source_file").alias("files"),
+        F.count(F.lit(1)).alias("documents"),
+        F.countDistinct("_place").alias("places"),
+        F.sum(F.col("_empty").cast("bigint")).alias("empty_documents"),
+        F.min("_first").alias("first_date"),
+        F.max("_first").alias("last_date"))
+
+
+def daily_precipitation(bronze: DataFrame) -> DataFrame:
+    """Per place and day: hours, total and wet hours of precipitation, strongest wind.
+
+    Precipitation and wind are kept in bronze only. Each place-hour counts
+    once, with the reading of its earliest load (then smallest source file),
+    the rule silver uses.
+    """
+    from stratus.operators.merge import keep_first_per_key
+
+    key = ["city", "country", "date", "hour"]
+    rows = flatten_hours(bronze, keep=("load_ts", "source_file"),
+                         hour_fields={"precip_mm": ("precip_mm", "double"), "wind_kph": ("wind_kph", "double")})
+    rows = rows.where(F.col("city").isNotNull() & F.col("country").isNotNull()
+                      & F.col("date").isNotNull() & F.col("hour").isNotNull())
+    hourly = keep_first_per_key(rows, key, ["load_ts", "source_file"], [*key, "precip_mm", "wind_kph"])
+    return hourly.groupBy("city", "country", "date").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("precip_mm").alias("precip_mm"),
+        F.sum((F.col("precip_mm") > 0).cast("bigint")).alias("wet_hours"),
+        F.max("wind_kph").alias("max_wind_kph"))
+
+
 def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Incoming hourly temperatures that differ from every value silver holds for the key.
 

@@ -81,12 +81,15 @@ def flatten_days(df: DataFrame, payload: str = "payload", keep: tuple[str, ...]
 
 
 def flatten_hours(df: DataFrame, updated_at: Column | None = None, payload: str = "payload",
-                  keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+                  keep: tuple[str, ...] = (), strict: bool = False,
+                  hour_fields: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """One typed silver row per hour element of every document.
 
     ``keep`` columns (lineage such as ``load_ts`` and ``source_file``) come
     first. ``updated_at`` is the merge time; without it the column is left
-    out. A day without hours gives no row.
+    out. ``hour_fields`` adds more fields of the hour element (name to path
+    and type), for readings silver does not keep. A day without hours gives
+    no row.
     """
     days, doc = explode_days(df, payload, keep, strict)
     fd = doc.wrap(F.col("_fd"))
@@ -106,6 +109,8 @@ def flatten_hours(df: DataFrame, updated_at: Column | None = None, payload: str
         h.get("temp_c", "double").alias("hourly_temp"),
         whole_number(h.get("humidity", "decimal(38,10)")).alias("hourly_humidity"),
     ]
+    for name, (path, dtype) in (hour_fields or {}).items():
+        cols.append(h.get(path, dtype).alias(name))
     if updated_at is not None:
         cols.append(updated_at.cast("timestamp").alias("updated_at"))
     return hours.select(*cols)

@@ -210,3 +210,39 @@ SELECT bs.city, bs.country, bs.date, bs.bronze_hours, coalesce(ss.silver_hours,
        bs.missing_in_silver
 FROM bs LEFT JOIN ss USING (city, country, date)
 """
+
+
+def load_run_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per bronze load run: files, documents, places, empty documents and dates covered."""
+    return bronze_checks.load_runs(_bronze(spark, tables))
+
+
+LOAD_RUN_SUMMARY_SQL = """
+SELECT load_ts, count(DISTINCT source_file) AS files, count(*) AS documents,
+       count(DISTINCT CASE WHEN payload.location.name IS NOT NULL AND payload.location.country IS NOT NULL
+                           THEN {'c': payload.location.name, 'k': payload.location.country} END) AS places,
+       count(*) FILTER (WHERE coalesce(len(payload.forecast.forecastday), 0) = 0) AS empty_documents,
+       min(try_cast(payload.forecast.forecastday[1].date AS DATE)) AS first_date,
+       max(try_cast(payload.forecast.forecastday[1].date AS DATE)) AS last_date
+FROM bronze_payloads GROUP BY load_ts
+"""
+
+
+def daily_precipitation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per place and day: precipitation total, wet hours and strongest wind, from bronze."""
+    return bronze_checks.daily_precipitation(_bronze(spark, tables))
+
+
+DAILY_PRECIPITATION_SQL = """
+WITH c AS (
+  SELECT b.load_ts, b.source_file, b.payload.location.name AS city, b.payload.location.country AS country,
+         try_cast(fd.date AS DATE) AS date, try_cast(h.time AS TIMESTAMP) AS hour,
+         h.precip_mm AS precip_mm, h.wind_kph AS wind_kph
+  FROM bronze_payloads b, unnest(b.payload.forecast.forecastday) AS t(fd), unnest(fd.hour) AS u(h)),
+k AS (SELECT * FROM c WHERE city IS NOT NULL AND country IS NOT NULL AND date IS NOT NULL AND hour IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY city, country, date, hour
+                                 ORDER BY load_ts, source_file, precip_mm NULLS FIRST, wind_kph NULLS FIRST) = 1)
+SELECT city, country, date, count(*) AS hours, sum(precip_mm) AS precip_mm,
+       count(*) FILTER (WHERE precip_mm > 0) AS wet_hours, max(wind_kph) AS max_wind_kph
+FROM k GROUP BY ALL
+"""

@@ -53,3 +53,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of a write job."""
     return f"{shared_root(spark)}/stratus-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(*modules) -> None:
+    """Send the Python code of ``modules`` with each task instead of importing it there.
+
+    Python functions run on executors (``mapInPandas``) are pickled by
+    reference to their module by default, which requires the package to be
+    installed on every executor. Registering the module by value lets a job
+    run on executors that have only PySpark and its dependencies.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

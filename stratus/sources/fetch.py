@@ -19,6 +19,7 @@ keep speculation off.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.time import local_date
+from stratus.session import ship_with_tasks
 
 # Service endpoint path and query parameters of a history request.
 HISTORY_PATH = "/v1/history.json"
@@ -110,6 +112,7 @@ def fetch_history(requests: DataFrame, api_key: str, base_url: str = "https://ap
     if partitions:
         requests = requests.repartition(partitions)
     cols = requests.select("location_id", "query", "target_date")
+    ship_with_tasks(sys.modules[__name__], sys.modules[getattr(transport_factory, "__module__", __name__)])
 
     def run(rows):
         return fetch_partition(rows, transport_factory, base_url, api_key, timeout, retries, backoff)
