@@ -122,13 +122,16 @@ def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
                        & F.col("hourly_temp").isNotNull())
                 .select(*key, "source_file", F.col("hourly_temp").alias("incoming_temp"))
                 .distinct())
-    held = (silver.where(F.col("city").isNotNull() & F.col("country").isNotNull()
-                         & F.col("date").isNotNull() & F.col("hour").isNotNull())
-            .groupBy(*key).agg(F.min("hourly_temp").alias("silver_temp"),
-                               F.collect_set("hourly_temp").alias("_temps")))
-    joined = incoming.join(held, key, "inner")
-    differs = ~F.array_contains(F.col("_temps"), F.col("incoming_temp"))
-    return joined.where(differs).select(*key, "source_file", "incoming_temp", "silver_temp")
+    known = (F.col("city").isNotNull() & F.col("country").isNotNull()
+             & F.col("date").isNotNull() & F.col("hour").isNotNull())
+    held = silver.where(known)
+    keys = held.groupBy(*key).agg(F.min("hourly_temp").alias("silver_temp"))
+    values = (held.where(F.col("hourly_temp").isNotNull())
+              .select(*key, F.col("hourly_temp").alias("incoming_temp")).distinct())
+    # Joins and an anti join, never a list of a key's values: a key held by
+    # very many rows stays a matter of partitioning, not of one row's size.
+    return (incoming.join(keys, key, "inner").join(values, [*key, "incoming_temp"], "left_anti")
+            .select(*key, "source_file", "incoming_temp", "silver_temp"))
 
 
 def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:

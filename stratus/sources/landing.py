@@ -27,7 +27,11 @@ def write_documents(docs: DataFrame, root: str, day: str = "file_date", body: st
     access key) is part of a path.
     """
     lines = docs.select(F.to_json(F.parse_json(F.col(body))).alias("value"), F.col(day).alias("date"))
-    (lines.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range partitioning by date (then a hash of the document) gives each
+    # date a contiguous run of tasks: few files per date, and a large date
+    # is still written by several tasks.
+    clustered = lines.withColumn("_h", F.xxhash64("value")).repartitionByRange("date", "_h").drop("_h")
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").text(root))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.operators.flatten import SILVER_DDL, SILVER_NAMES
 from stratus.session import new_run_folder
@@ -132,16 +131,15 @@ class Lake:
         order = self.read(table).columns
         df.select(*order).write.insertInto(table)
 
-    def append_silver(self, rows: DataFrame, files_per_date: int = 4) -> None:
+    def append_silver(self, rows: DataFrame) -> None:
         """Append rows to silver, clustered by date.
 
-        Rows of a date go to at most ``files_per_date`` tasks (a hash of the
-        place picks one), so each date folder gets a few files instead of one
-        per task, and a date holding a large share of a batch is still
-        written by several tasks.
+        Range partitioning on (date, place, hour) puts each date's rows in a
+        contiguous run of tasks: a small date lands in one file, a date
+        holding a large share of the batch is split over as many tasks as
+        its size needs, and AQE merges small partitions.
         """
-        salt = F.pmod(F.hash("city", "country"), F.lit(files_per_date))
-        self.append(self.silver, rows.repartition("date", salt))
+        self.append(self.silver, rows.repartitionByRange("date", "city", "country", "hour"))
 
     def truncate(self, table: str) -> None:
         """Empty a table and keep its schema."""
