@@ -24,3 +24,21 @@ def day_number(day: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in days, as INT."""
     return F.datediff(later, earlier).cast("int")
+
+
+def wall_clock_seconds(ts: Column) -> Column:
+    """Seconds of a wall-clock time (TIMESTAMP_NTZ) since 1970-01-01 00:00, as BIGINT.
+
+    Built from the date and the clock fields, so no time zone (and no
+    daylight-saving gap of the session's zone) takes part.
+    """
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.second(ts))
+
+
+def from_wall_clock_seconds(seconds: Column) -> Column:
+    """The wall-clock time (TIMESTAMP_NTZ) of a whole number of seconds since 1970-01-01 00:00."""
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    rest = seconds - F.floor(seconds / 86400) * 86400
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(rest / 3600).cast("int"),
+                                F.floor((rest % 3600) / 60).cast("int"), (rest % 60).cast("decimal(8,6)"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.text import clock12_minutes, normalize_condition
-from stratus.functions.time import day_number, days_between
+from stratus.functions.time import day_number, days_between, from_wall_clock_seconds, wall_clock_seconds
 from stratus.operators.dashboard import per_condition_figures
 
 PLACE = ["city", "country"]
@@ -234,12 +234,14 @@ def hour_gap_fill(silver: DataFrame) -> DataFrame:
     w = Window.partitionBy(*PLACE, "date").orderBy("hour")
     pairs = (present.withColumn("b", F.lead("hour").over(w)).withColumn("tb", F.lead("t").over(w))
              .where(F.col("b").isNotNull()))
-    first = F.date_trunc("hour", F.col("hour")) + F.expr("INTERVAL 1 HOUR")
-    last = F.date_trunc("hour", F.col("b") - F.expr("INTERVAL 1 MICROSECOND"))
-    gaps = pairs.where(first <= last).select(
-        *PLACE, "date", F.col("hour").alias("a"), "b", F.col("t").alias("ta"), "tb",
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    span = F.timestamp_diff("SECOND", F.col("a"), F.col("b"))
-    pos = F.timestamp_diff("SECOND", F.col("a"), F.col("hour"))
-    filled = F.col("ta") + (F.col("tb") - F.col("ta")) * pos / span
-    return gaps.where(F.col("hour") > F.col("a")).select(*PLACE, "date", "hour", filled.alias("filled_temp"))
+    a_s = wall_clock_seconds(F.col("hour"))
+    b_s = wall_clock_seconds(F.col("b"))
+    first = (F.floor(a_s / 3600) + 1) * 3600
+    last = F.floor((b_s - 1) / 3600) * 3600
+    gaps = pairs.select(*PLACE, "date", a_s.alias("a"), b_s.alias("b_s"), F.col("t").alias("ta"), "tb",
+                        first.alias("_first"), last.alias("_last"))
+    gaps = gaps.where(F.col("_first") <= F.col("_last")).select(
+        *PLACE, "date", "a", "b_s", "ta", "tb",
+        F.explode(F.sequence(F.col("_first"), F.col("_last"), F.lit(3600).cast("bigint"))).alias("h"))
+    filled = F.col("ta") + (F.col("tb") - F.col("ta")) * (F.col("h") - F.col("a")) / (F.col("b_s") - F.col("a"))
+    return gaps.select(*PLACE, "date", from_wall_clock_seconds(F.col("h")).alias("hour"), filled.alias("filled_temp"))

@@ -95,3 +95,20 @@ def test_approximate_statistics_within_bounds(spark):
             assert abs(shares[key] - share) <= 0.01
         if share < 0.04:
             assert key not in shares
+
+
+@pytest.mark.parametrize("job", ["hour_gap_fill", "late_arrival_report", "silver_merge", "api_error_summary",
+                                 "fetch_timeliness", "rolling_week_temperature"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, job):
+    import importlib
+
+    from tests.compare import assert_same, duck
+    module = next(m for m in ("climate", "bronze", "requests")
+                  if hasattr(importlib.import_module(f"stratus.plans.{m}"), job))
+    mod = importlib.import_module(f"stratus.plans.{module}")
+    tables = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(getattr(mod, job)(spark, tables), duck(tables), getattr(mod, job.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
