@@ -19,8 +19,3 @@ def folder_date(path: Column) -> Column:
 def relative_to_raw(path: Column, prefix: str = RAW_PREFIX) -> Column:
     """A landing path with the leading raw prefix removed (as bronze names it)."""
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-
-
-def landing_key(prefix: str, day: Column, name: Column) -> Column:
-    """Logical key ``<prefix>/date=<day>/<name>`` of a landed document."""
-    return F.format_string(f"{prefix.rstrip('/')}/date=%s/%s", F.date_format(day, "yyyy-MM-dd"), name)

@@ -25,21 +25,21 @@ def field_paths(docs: DataFrame, doc_id: str = "doc_id", doc: str = "doc") -> Da
     are at ``a.b[]``.
     """
     level = docs.select(F.col(doc_id).alias("doc_id"), F.lit("").alias("path"), F.col(doc).alias("v"))
+    child = "struct<path:string,v:variant>"
     found = []
     for _ in range(MAX_DEPTH):
-        parents = level.where(F.col("v").isNotNull())
-        objects = parents.select(
-            "doc_id", "path", F.explode_outer(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "v")
-        ).where(F.col("k").isNotNull())
-        obj_children = objects.select(
-            "doc_id",
-            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
-            "v")
-        arr_children = explode_elements(
-            parents.select("doc_id", F.concat(F.col("path"), F.lit("[]")).alias("path"), "v"),
-            F.try_variant_get("v", "$", "array<variant>"), "_i", "_e", "doc_id", "path"
-        ).select("doc_id", "path", F.col("_e").alias("v"))
-        level = obj_children.unionByName(arr_children).checkpoint(eager=True)
+        path, v = F.col("path"), F.col("v")
+        entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+        of_object = F.transform(entries, lambda e: F.struct(
+            F.when(path == "", e["key"]).otherwise(F.concat(path, F.lit("."), e["key"])).alias("path"),
+            e["value"].alias("v")))
+        of_array = F.transform(F.try_variant_get(v, "$", "array<variant>"),
+                               lambda x: F.struct(F.concat(path, F.lit("[]")).alias("path"), x.alias("v")))
+        empty = F.array().cast(f"array<{child}>")
+        children = F.concat(F.coalesce(of_object, empty), F.coalesce(of_array, empty))
+        # One generator per level keeps the partition count of the parents.
+        level = (explode_elements(level.where(v.isNotNull()), children, "_i", "_c", "doc_id")
+                 .select("doc_id", "_c.path", "_c.v").checkpoint(eager=True))
         if level.isEmpty():
             break
         found.append(level.select("doc_id", "path", json_type(F.col("v")).alias("json_type")))

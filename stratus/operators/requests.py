@@ -84,6 +84,18 @@ def validate_responses(log: DataFrame) -> DataFrame:
         "response_id", "request_id", "status_code", (F.col("reason") == "ok").alias("accepted"), "reason")
 
 
+def split_responses(log: DataFrame, verdicts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Responses that may be landed and those that may not, each with its reason.
+
+    Both outputs carry every log column plus ``reason``; they come from one
+    classification (``verdicts``, computed when not given), so a response is
+    in exactly one of them.
+    """
+    verdicts = (validate_responses(log) if verdicts is None else verdicts).select("response_id", "reason", "accepted")
+    rows = distinct_responses(log).join(verdicts, "response_id")
+    return rows.where(F.col("accepted")).drop("accepted"), rows.where(~F.col("accepted")).drop("accepted")
+
+
 def latest_successful_documents(log: DataFrame) -> DataFrame:
     """Per (location, target date) the document of the latest request, when it succeeded.
 

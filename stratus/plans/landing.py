@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.json_docs import explode_documents
+from stratus.functions.json_docs import INVALID, explode_documents, explode_elements, with_documents
 from stratus.operators import fields
 from stratus.operators.flatten import flatten_hours
 from stratus.sources import bronze as bronze_load_job
 from stratus.sources import landing
 from stratus.sources import silver as silver_jobs
+from stratus.session import new_run_folder
 from stratus.sources.tables import BRONZE, LANDED, SILVER, Lake, read_table
 
 # Wall-clock time of the load run used unless given, and the matching merge instant (UTC).
@@ -144,10 +145,16 @@ BRONZE_RELOAD_SQL = _DOCS_SQL + _SUMMARY_SQL
 
 
 def lenient_json_flatten(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly rows straight from raw landed JSON; values that do not cast become NULL."""
-    docs = explode_documents(_spread_files(spark, tables))
-    rows = flatten_hours(docs.withColumnRenamed("file_path", "source_file"), payload="doc", keep=("source_file",))
-    return rows
+    """Hourly rows straight from raw landed JSON; values that do not cast become NULL.
+
+    Files that parse in no accepted shape give no rows; their paths are
+    written apart, as Parquet under a fresh folder (``unparsable/``).
+    """
+    shaped = with_documents(_spread_files(spark, tables)).drop("content").checkpoint(eager=True)
+    shaped.where(F.col("shape") == INVALID).select("file_path").write.parquet(
+        new_run_folder(spark, "lenient_json_flatten") + "/unparsable")
+    docs = explode_elements(shaped, F.col("docs"), "doc_index", "doc", "file_path")
+    return flatten_hours(docs.withColumnRenamed("file_path", "source_file"), payload="doc", keep=("source_file",))
 
 
 LENIENT_JSON_FLATTEN_SQL = _DOCS_SQL + r""",

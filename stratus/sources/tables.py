@@ -24,7 +24,8 @@ BRONZE = "bronze_payloads"
 SILVER = "silver_hourly"
 
 # Schema of bronze as the load writes it: the document whole, with lineage.
-BRONZE_DDL = "payload VARIANT, source_file STRING, doc_index INT, load_ts TIMESTAMP_NTZ"
+# The load time defaults to the wall clock of the insert.
+BRONZE_DDL = "payload VARIANT, source_file STRING, doc_index INT, load_ts TIMESTAMP_NTZ DEFAULT localtimestamp()"
 # Files already ingested, one row per file: the load's durable record.
 INGESTED_DDL = "source_file STRING, file_date DATE, documents INT, load_ts TIMESTAMP_NTZ"
 # Files that could not be loaded.
@@ -75,7 +76,7 @@ class Lake:
         lake = cls(spark, prefix, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.bronze_db} LOCATION '{root}/bronze'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.silver_db} LOCATION '{root}/silver'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.bronze} ({BRONZE_DDL}) USING parquet")
+        lake.create_bronze()
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.ingested} ({INGESTED_DDL}) USING parquet "
                   "PARTITIONED BY (file_date)")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.quarantine} ({QUARANTINE_DDL}) USING parquet")
@@ -105,6 +106,17 @@ class Lake:
         generation = (row[0] if row and row[0] is not None else 0) + 1
         self.spark.createDataFrame([(stream, generation)], "stream string, generation int").write.insertInto(self.streams)
 
+    def create_bronze(self, replace: bool = False) -> None:
+        """Create bronze (``replace`` drops an existing one first)."""
+        if replace:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.bronze}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.bronze} ({BRONZE_DDL}) USING parquet")
+
+    def location(self, table: str) -> str:
+        """Storage folder of a lake table."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"]
+
     def create_silver(self, replace: bool = False) -> None:
         """Create silver empty, typed by the flatten's projection, laid out by date."""
         if replace:

@@ -122,3 +122,26 @@ def test_request_outcomes_stream_ignores_repeated_log_rows(spark, scratch_dir):
     aggregates.request_outcome_changes(stream, os.path.join(scratch_dir, "ck"), changes, lake)
     out = aggregates.latest_outcomes(lake.read(changes)).collect()
     assert [(r["request_id"], r["attempts"], r["final_status"], r["succeeded"]) for r in out] == [(10, 2, 200, True)]
+
+
+def test_full_refresh_loads_then_merges_and_is_idle_when_nothing_is_new(spark, scratch_dir):
+    from stratus.streaming import pipeline
+
+    root = os.path.join(scratch_dir, "landing")
+    lake = Lake.create(spark, os.path.join(scratch_dir, "lake"), "t_pipeline")
+    now = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    _land(root, "date=2024-01-01/a.json", json.dumps(BASE), now)
+    pipeline.refresh_all(lake, root, "2025-01-15 01:00:00", AS_OF)
+    assert lake.read_silver().count() == 4
+    pipeline.refresh_all(lake, root, "2025-01-16 01:00:00", AS_OF)
+    assert lake.read_bronze().count() == 1 and lake.read_silver().count() == 4
+    _land(root, "date=2024-01-05/b.json", json.dumps(payload(location__name="Beta")), now)
+    pipeline.refresh_all(lake, root, "2025-01-17 01:00:00", AS_OF)
+    assert lake.read_silver().count() == 8
+
+
+def test_bronze_load_time_defaults_to_the_insert_time(spark, scratch_dir):
+    lake = Lake.create(spark, scratch_dir, "t_default")
+    lake.create_bronze(replace=True)
+    spark.sql(f"INSERT INTO {lake.bronze} (payload, source_file, doc_index) SELECT parse_json('{{}}'), 'x', 0")
+    assert lake.read_bronze().first()["load_ts"] is not None
