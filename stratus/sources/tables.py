@@ -26,7 +26,8 @@ SILVER = "silver_hourly"
 # Schema of bronze as the load writes it: the document whole, with lineage.
 # The load time defaults to the wall clock of the insert.
 BRONZE_DDL = "payload VARIANT, source_file STRING, doc_index INT, load_ts TIMESTAMP_NTZ DEFAULT localtimestamp()"
-# Files already ingested, one row per file: the load's durable record.
+# Files already ingested, one row per file: the load's durable record. It
+# holds one small row per file, so it is read whole by the load's anti join.
 INGESTED_DDL = "source_file STRING, file_date DATE, documents INT, load_ts TIMESTAMP_NTZ"
 # Files that could not be loaded.
 QUARANTINE_DDL = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP, load_ts TIMESTAMP_NTZ"
@@ -77,8 +78,7 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.bronze_db} LOCATION '{root}/bronze'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.silver_db} LOCATION '{root}/silver'")
         lake.create_bronze()
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.ingested} ({INGESTED_DDL}) USING parquet "
-                  "PARTITIONED BY (file_date)")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.ingested} ({INGESTED_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.quarantine} ({QUARANTINE_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.streams} (stream STRING, generation INT) USING parquet")
         lake.create_silver()
