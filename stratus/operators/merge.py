@@ -7,7 +7,7 @@ not yet in the target. Two forms exist:
   ``(city, country, date, hour)``, compared null-safe, and the source keeps
   one row per key: the earliest load, then the smallest source file, then the
   smallest row. Replaying a batch inserts nothing.
-* ``reference_new_rows`` -- the original single-city merge: key
+* ``reference_new_rows`` -- the single-city merge: key
   ``(date, hour)`` with plain equality, no de-duplication, so rows of a
   second place with the same hours are dropped and NULL keys are inserted on
   every run.
@@ -88,5 +88,5 @@ def new_rows(target: DataFrame, candidates: DataFrame, key: list[str] | None = N
 
 
 def reference_new_rows(target: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The original merge: ``(date, hour)`` key, plain equality, no de-duplication."""
+    """The single-city merge: ``(date, hour)`` key, plain equality, no de-duplication."""
     return new_rows(target, candidates, key=["date", "hour"], order_by=None, null_safe=False)

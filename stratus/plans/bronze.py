@@ -105,7 +105,7 @@ SILVER_FLATTEN_SQL = f"SELECT {_SILVER_COLS_SQL} FROM ({_FLAT_HOURS_SQL})"
 
 
 def merge_reference_semantics(spark: SparkSession, tables: str, as_of=MERGE_AS_OF) -> DataFrame:
-    """The original merge: ``(date, hour)`` key, plain equality, no de-duplication.
+    """The single-city merge: ``(date, hour)`` key, plain equality, no de-duplication.
 
     Computes what that merge inserts into the given silver; nothing is written.
     """

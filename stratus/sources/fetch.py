@@ -100,7 +100,7 @@ def fetch_partition(rows: Iterator[pd.DataFrame], transport_factory: Callable[[]
             {"status_code": "Int32", "attempt": "int32", "elapsed_ms": "int32"})
 
 
-def fetch_history(requests: DataFrame, api_key: str, base_url: str = "https://api.weatherapi.com",
+def fetch_history(requests: DataFrame, api_key: str, base_url: str,
                   transport_factory: Callable[[], object] = UrllibTransport, timeout: float = 10.0,
                   retries: int = 3, backoff: float = 1.0, partitions: int | None = None) -> DataFrame:
     """The attempt log of fetching every request, computed on the executors.
@@ -125,7 +125,7 @@ def run_target_date(run_at, zone: str):
     return local_date(F.lit(str(run_at)).cast("timestamp"), zone)
 
 
-def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_root: str,
+def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_root: str, base_url: str,
                 **fetch_options) -> DataFrame:
     """A scheduled run: fetch every active location for the run's date and land the documents.
 
@@ -140,7 +140,7 @@ def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_r
 
     day = run_target_date(run_at, zone)
     requests = locations.where(F.col("active")).select("location_id", "query", day.alias("target_date"))
-    log = fetch_history(requests, api_key, **fetch_options).checkpoint(eager=True)
+    log = fetch_history(requests, api_key, base_url, **fetch_options).checkpoint(eager=True)
     final = (log.groupBy("location_id", "query", "target_date")
              .agg(F.max_by(F.struct("status_code", "body"), "attempt").alias("f"),
                   F.max("attempt").alias("attempts")))

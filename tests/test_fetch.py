@@ -60,7 +60,7 @@ def test_client_error_is_not_retried_and_key_never_logged():
 def test_missing_key_fails_before_any_task(spark):
     req = spark.createDataFrame([(1, "Alpha", dt.date(2024, 1, 1))], "location_id long, query string, target_date date")
     with pytest.raises(ValueError):
-        fetch.fetch_history(req, "")
+        fetch.fetch_history(req, "", base_url="http://service")
 
 
 class AlwaysOk:
