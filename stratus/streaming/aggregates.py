@@ -49,18 +49,21 @@ def dashboard_figures(state: DataFrame) -> DataFrame:
         "top_condition")
 
 
-def request_outcome_changes(log_stream: DataFrame, checkpoint: str, changes_table: str, lake) -> None:
+def request_outcome_changes(log_stream: DataFrame, checkpoint: str, changes_table: str, lake,
+                            dedup_window: str = "2 days") -> None:
     """Maintain each request's outcome from a stream of fetch attempts.
 
-    Log rows are de-duplicated on ``response_id`` (state store), then
-    aggregated per request in update mode: each batch emits the requests it
-    changed, appended with the batch id to ``changes_table``. The outcome
-    itself is duplicate-proof too (distinct attempt numbers, status of the
-    highest attempt), so a copy that reaches it after its state expired does
-    not change the answer.
+    Log rows are de-duplicated on ``response_id`` within ``dedup_window`` of
+    fetch time (the state store forgets ids older than that, so its size is
+    bounded by the window), then aggregated per request in update mode: each
+    batch emits the requests it changed, appended with the batch id to
+    ``changes_table``. The outcome itself is duplicate-proof too (distinct
+    attempt numbers, status of the highest attempt), so a copy that arrives
+    after its id was forgotten does not change the answer.
     """
     ok = (F.col("status_code") == 200) & has_day_list(body_document(F.col("body")))
-    per_request = (log_stream.dropDuplicates(["response_id"])
+    per_request = (log_stream.withWatermark("fetched_at", dedup_window)
+                   .dropDuplicatesWithinWatermark(["response_id"])
                    .withColumn("_ok", F.coalesce(ok, F.lit(False)))
                    .groupBy("request_id").agg(
                        F.first("location_id").alias("location_id"), F.first("target_date").alias("target_date"),
