@@ -31,21 +31,33 @@ from stratus.operators.flatten import SILVER_KEY, SILVER_NAMES
 MAX_PRUNE_DATES = 20000
 
 
-def keep_first_per_key(rows: DataFrame, key: list[str], order: list[str], cols: list[str]) -> DataFrame:
+KEY_COL = "_key"
+
+
+def key_struct(key: list[str]) -> Column:
+    """The key columns as one struct.
+
+    Struct equality compares fields with NULLs equal, so a join on this one
+    column is a null-safe join on all of them; grouping and joining on the
+    same column lets the join reuse the grouping's hash partitioning.
+    """
+    return F.struct(*[F.col(k) for k in key])
+
+
+def keep_first_per_key(rows: DataFrame, key: list[str], order: list[str], cols: list[str],
+                       keep_key: bool = False) -> DataFrame:
     """One row per ``key`` (NULLs equal): the smallest by ``order`` then ``cols``.
 
     Implemented as ``min(struct(order..., cols...))`` per key, which Spark
     aggregates partially on the map side, so a key held by many rows moves one
     row per task through the shuffle. Struct ordering puts NULL fields first.
+    With ``keep_key`` the key struct stays as column ``_key``.
     """
     ordered = [c for c in order if c not in cols] + cols
     best = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_best")
-    return rows.groupBy(*key).agg(best).select(*[F.col(f"_best.{c}").alias(c) for c in cols])
-
-
-def _key_condition(left: DataFrame, right: DataFrame, key: list[str], null_safe: bool) -> Column:
-    parts = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in key]
-    return reduce(lambda a, b: a & b, parts)
+    out = rows.withColumn(KEY_COL, key_struct(key)).groupBy(KEY_COL).agg(best)
+    picked = [F.col(f"_best.{c}").alias(c) for c in cols]
+    return out.select(*picked, KEY_COL) if keep_key else out.select(*picked)
 
 
 def prune_to_dates(target: DataFrame, source: DataFrame, date_col: str = "date",
@@ -73,18 +85,24 @@ def new_rows(target: DataFrame, candidates: DataFrame, key: list[str] | None = N
 
     ``candidates`` carries the silver columns plus the lineage columns named
     in ``order_by``. With ``order_by=None`` no de-duplication happens and all
-    candidates of a new key are kept.
+    candidates of a new key are kept (candidates already reduced by
+    ``keep_first_per_key(..., keep_key=True)`` keep their ``_key``).
     """
     key = list(key or SILVER_KEY)
     cols = list(cols or SILVER_NAMES)
     if order_by is not None:
-        src = keep_first_per_key(candidates, key, list(order_by), cols)
+        src = keep_first_per_key(candidates, key, list(order_by), cols, keep_key=null_safe)
+    elif null_safe and KEY_COL not in candidates.columns:
+        src = candidates.select(*cols, key_struct(key).alias(KEY_COL))
     else:
-        src = candidates.select(*cols)
+        src = candidates.select(*cols, *([KEY_COL] if null_safe else []))
     tgt = target.select(*key)
     if prune and "date" in key:
         tgt = prune_to_dates(tgt, src, keep_null=null_safe)
-    return src.join(tgt, _key_condition(src, tgt, key, null_safe), "left_anti")
+    if null_safe:
+        return src.join(tgt.select(key_struct(key).alias(KEY_COL)), KEY_COL, "left_anti").select(*cols)
+    cond = reduce(lambda a, b: a & b, [src[k] == tgt[k] for k in key])
+    return src.join(tgt, cond, "left_anti")
 
 
 def reference_new_rows(target: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -28,9 +28,13 @@ def candidates(as_of, *bronzes: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), flat)
 
 
-def dedupe(rows: DataFrame) -> DataFrame:
-    """One row per place-hour key: earliest load, smallest file, smallest row."""
-    return keep_first_per_key(rows, SILVER_KEY, list(LINEAGE), SILVER_NAMES)
+def dedupe(rows: DataFrame, keep_key: bool = False) -> DataFrame:
+    """One row per place-hour key: earliest load, smallest file, smallest row.
+
+    With ``keep_key`` the key struct stays (``_key``), so a following merge
+    joins on it without shuffling the rows again.
+    """
+    return keep_first_per_key(rows, SILVER_KEY, list(LINEAGE), SILVER_NAMES, keep_key=keep_key)
 
 
 def merge(lake, as_of, *bronzes: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -41,7 +45,7 @@ def merge(lake, as_of, *bronzes: DataFrame, target: DataFrame | None = None) ->
     inserted rows, checkpointed so the append and the caller agree.
     """
     target = lake.read_silver() if target is None else target
-    source = dedupe(candidates(as_of, *bronzes)).checkpoint(eager=True)
+    source = dedupe(candidates(as_of, *bronzes), keep_key=True).checkpoint(eager=True)
     inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
     if not inserted.isEmpty():
         lake.append_silver(inserted)

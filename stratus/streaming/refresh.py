@@ -25,7 +25,7 @@ def refresh(lake, bronze_source: DataFrame, as_of, base_silver: DataFrame | None
         target = lake.read_silver()
         if base_silver is not None:
             target = base_silver.unionByName(target)
-        source = silver_jobs.dedupe(silver_jobs.candidates(as_of, batch)).checkpoint(eager=True)
+        source = silver_jobs.dedupe(silver_jobs.candidates(as_of, batch), keep_key=True).checkpoint(eager=True)
         inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
         if not inserted.isEmpty():
             lake.append_silver(inserted)
