@@ -109,6 +109,28 @@ def daily_precipitation(bronze: DataFrame) -> DataFrame:
         F.max("wind_kph").alias("max_wind_kph"))
 
 
+def condition_codes(bronze: DataFrame) -> DataFrame:
+    """Per numeric condition code: hours, distinct normalised texts, and the most frequent text.
+
+    A code named by more than one text (after trimming and lower-casing)
+    is not consistent; such hours are labelled differently for the same
+    weather.
+    """
+    from stratus.functions.text import normalize_condition
+
+    rows = flatten_hours(bronze, hour_fields={"code": ("condition.code", "int")}).where(F.col("code").isNotNull())
+    texts = rows.select("code", normalize_condition(F.col("condition")).alias("text"))
+    per_text = texts.where(F.col("text").isNotNull()).groupBy("code", "text").agg(F.count(F.lit(1)).alias("_n"))
+    named = per_text.groupBy("code").agg(
+        F.count(F.lit(1)).alias("texts"),
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("text").alias("t"))).alias("_top"))
+    hours = texts.groupBy("code").agg(F.count(F.lit(1)).alias("hours"))
+    out = hours.join(named, "code", "left")
+    texts_n = F.coalesce(F.col("texts"), F.lit(0))
+    return out.select("code", "hours", texts_n.alias("texts"), F.col("_top.t").alias("top_text"),
+                      (texts_n == 1).alias("consistent"))
+
+
 def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Incoming hourly temperatures that differ from every value silver holds for the key.
 

@@ -246,3 +246,23 @@ SELECT city, country, date, count(*) AS hours, sum(precip_mm) AS precip_mm,
        count(*) FILTER (WHERE precip_mm > 0) AS wet_hours, max(wind_kph) AS max_wind_kph
 FROM k GROUP BY ALL
 """
+
+
+def condition_code_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per condition code: hours, distinct condition texts and whether the code has one text."""
+    return bronze_checks.condition_codes(_bronze(spark, tables))
+
+
+CONDITION_CODE_CONSISTENCY_SQL = r"""
+WITH h AS (
+  SELECT h.condition.code AS code, lower(regexp_replace(h.condition.text, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'))
+         AS text
+  FROM bronze_payloads b, unnest(b.payload.forecast.forecastday) AS t(fd), unnest(fd.hour) AS u(h)
+  WHERE h.condition.code IS NOT NULL),
+c AS (SELECT code, text, count(*) AS n FROM h WHERE text IS NOT NULL GROUP BY ALL),
+top AS (SELECT code, text FROM c QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, text) = 1),
+agg AS (SELECT code, count(*) AS hours FROM h GROUP BY code),
+k AS (SELECT code, count(*) AS texts FROM c GROUP BY code)
+SELECT agg.code, agg.hours, coalesce(k.texts, 0) AS texts, top.text AS top_text, coalesce(k.texts, 0) = 1 AS consistent
+FROM agg LEFT JOIN k USING (code) LEFT JOIN top USING (code)
+"""
