@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,13 @@ def folder_date(path: Column) -> Column:
 def relative_to_raw(path: Column, prefix: str = RAW_PREFIX) -> Column:
     """A landing path with the leading raw prefix removed (as bronze names it)."""
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
+def relative_to(path: Column, root: str) -> Column:
+    """A file URI (as Spark reports it) relative to the folder ``root``.
+
+    ``root`` may be a plain path or a URI of any file system; only its path
+    part is matched, so ``file:/x`` and ``/x`` or ``s3a://b/x`` all work.
+    """
+    root_path = urlparse(root).path.rstrip("/") + "/"
+    return F.regexp_extract(path, r"^.*?\Q" + root_path + r"\E(.*)$", 1)

@@ -8,13 +8,11 @@ leaves every other day untouched.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.json_docs import INVALID, explode_documents, with_documents
-from stratus.functions.paths import folder_date
+from stratus.functions.paths import folder_date, relative_to
 from stratus.operators.payload import Doc
 
 
@@ -42,8 +40,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     (``wholetext``), so the shape of its content can be judged whole.
     """
     raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    root_path = urlparse(root).path.rstrip("/") + "/"
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + root_path + r"\E(.*)$", 1)
+    rel = relative_to(F.col("_metadata.file_path"), root)
     return raw.select(
         rel.alias("file_path"),
         F.col("value").alias("content"),

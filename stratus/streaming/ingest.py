@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.casts import as_wall_clock
+from stratus.functions.paths import relative_to
 from stratus.sources import bronze as bronze_load
 
 # Files older than this, relative to the newest seen, would be skipped by the
@@ -23,9 +24,7 @@ def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None =
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.text(root, wholetext=True)
-    root_path = root.split(":", 1)[-1] if root.startswith("file:") else root
-    root_path = "/" + root_path.lstrip("/").rstrip("/") + "/"
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + root_path + r"\E(.*)$", 1)
+    rel = relative_to(F.col("_metadata.file_path"), root)
     return raw.select(rel.alias("file_path"), F.col("value").alias("content"),
                       F.col("_metadata.file_modification_time").cast("timestamp").alias("modified_at"),
                       F.col("_metadata.file_size").alias("size_bytes"))

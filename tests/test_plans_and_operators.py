@@ -112,3 +112,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, job):
         assert_same(getattr(mod, job)(spark, tables), duck(tables), getattr(mod, job.upper() + "_SQL"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("root", ["/data/weather/raw", "file:/data/weather/raw/", "s3a://bucket/data/weather/raw"])
+def test_paths_relative_to_a_root_of_any_file_system(spark, root):
+    from stratus.functions.paths import relative_to
+    scheme = root.split(":")[0] + ":" if ":" in root else "file:"
+    full = f"{scheme}//bucket/data/weather/raw/date=2024-01-01/a.json" if scheme == "s3a:" else \
+        "file:/data/weather/raw/date=2024-01-01/a.json"
+    df = spark.createDataFrame([(full,)], "p string")
+    assert df.select(relative_to(F.col("p"), root).alias("r")).first()["r"] == "date=2024-01-01/a.json"
