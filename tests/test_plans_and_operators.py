@@ -1,6 +1,5 @@
 """Plan shapes, text functions, alias groups and approximate statistics."""
 
-import os
 
 import pandas as pd
 import pytest
@@ -12,7 +11,6 @@ from stratus.operators.flatten import flatten_hours
 from stratus.operators.locations import alias_groups
 from stratus.plans import dashboard
 from stratus.sources.tables import SILVER, Lake, read_table
-from tests.builders import BASE, bronze_df
 from tests.compare import data_dir
 
 
