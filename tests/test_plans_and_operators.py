@@ -1,6 +1,5 @@
 """Plan shapes, text functions, alias groups and approximate statistics."""
 
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
