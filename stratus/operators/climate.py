@@ -111,6 +111,20 @@ def coverage_report(silver: DataFrame) -> DataFrame:
                       F.greatest(F.lit(24) - hours, F.lit(0)).cast("int").alias("missing_hours"))
 
 
+def daily_completeness(silver: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Per date: places with rows, places with every hour, and their share.
+
+    A place is complete on a date when it holds ``hours_per_day`` distinct
+    hours there; the share watches the feed's health over time.
+    """
+    rows = _known_place(silver).where(F.col("date").isNotNull())
+    per_place = rows.groupBy(*PLACE, "date").agg(F.countDistinct("hour").alias("_h"))
+    return per_place.groupBy("date").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.sum((F.col("_h") >= hours_per_day).cast("bigint")).alias("complete_places"),
+    ).withColumn("complete_share", F.col("complete_places") / F.col("places"))
+
+
 def silver_duplicate_keys(silver: DataFrame) -> DataFrame:
     """Place-hour keys held more than once, with the number of distinct value sets."""
     values = F.struct("hourly_temp", "hourly_humidity", "condition", "avg_daily_temp")

@@ -131,6 +131,20 @@ FROM days d LEFT JOIN h USING (city, country, date)
 """
 
 
+def daily_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per date: places with data, places with all 24 hours, and the complete share."""
+    return climate.daily_completeness(_silver(spark, tables))
+
+
+DAILY_COMPLETENESS_SQL = """
+WITH p AS (SELECT city, country, date, count(DISTINCT hour) AS h FROM silver_hourly
+           WHERE city IS NOT NULL AND country IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT date, count(*) AS places, count(*) FILTER (WHERE h >= 24) AS complete_places,
+       count(*) FILTER (WHERE h >= 24) / count(*) AS complete_share
+FROM p GROUP BY date
+"""
+
+
 def silver_duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Place-hour keys held more than once, with distinct value sets."""
     return climate.silver_duplicate_keys(_silver(spark, tables))
