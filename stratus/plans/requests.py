@@ -54,8 +54,8 @@ def request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 REQUEST_OUTCOMES_SQL = f"""
 SELECT request_id, any_value(location_id) AS location_id, any_value(target_date) AS target_date,
-       count(DISTINCT attempt)::INT AS attempts, arg_max(status_code, attempt) AS final_status,
-       coalesce(arg_max(status_code = 200 AND {_BODY_OK_SQL}, attempt), false) AS succeeded,
+       count(DISTINCT attempt)::INT AS attempts, arg_max_null(status_code, attempt) AS final_status,
+       coalesce(arg_max_null(status_code = 200 AND {_BODY_OK_SQL}, attempt), false) AS succeeded,
        min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
 FROM {_RESPONSES_SQL} GROUP BY request_id
 """
@@ -203,7 +203,7 @@ WITH r AS {_RESPONSES_SQL},
 per_request AS (
   SELECT request_id, any_value(location_id) AS location_id, any_value(target_date) AS target_date,
          min(fetched_at) FILTER (WHERE attempt = 1) AS t1,
-         arg_max(status_code, attempt) AS status, arg_max(body, attempt) AS body
+         arg_max_null(status_code, attempt) AS status, arg_max_null(body, attempt) AS body
   FROM r GROUP BY request_id),
 latest AS (SELECT * FROM per_request
            QUALIFY row_number() OVER (PARTITION BY location_id, target_date

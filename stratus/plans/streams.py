@@ -59,7 +59,7 @@ def streaming_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 STREAMING_REQUEST_OUTCOMES_SQL = f"""
 SELECT request_id, any_value(location_id) AS location_id, any_value(target_date) AS target_date,
-       count(DISTINCT attempt)::INT AS attempts, arg_max(status_code, attempt) AS final_status,
-       coalesce(arg_max(status_code = 200 AND {_BODY_OK_SQL}, attempt), false) AS succeeded
+       count(DISTINCT attempt)::INT AS attempts, arg_max_null(status_code, attempt) AS final_status,
+       coalesce(arg_max_null(status_code = 200 AND {_BODY_OK_SQL}, attempt), false) AS succeeded
 FROM {_RESPONSES_SQL} GROUP BY request_id
 """

@@ -34,3 +34,14 @@ def test_job_equals_sql(spark, scale, module, job, sql):
 
 def test_every_job_with_sql_is_covered():
     assert len(CASES) >= 60
+
+
+REQUEST_CASES = [c for c in CASES if c[0] == "requests"]
+
+
+@pytest.mark.parametrize("module,job,sql", REQUEST_CASES, ids=[c[1] for c in REQUEST_CASES])
+def test_request_jobs_equal_sql_at_the_larger_scale(spark, module, job, sql):
+    # The larger log holds requests whose last attempt timed out after earlier failures.
+    mod = importlib.import_module(f"stratus.plans.{module}")
+    tables = data_dir("sf0.1")
+    assert_same(getattr(mod, job)(spark, tables), duck(tables), getattr(mod, sql))
