@@ -145,3 +145,17 @@ def test_bronze_load_time_defaults_to_the_insert_time(spark, scratch_dir):
     lake.create_bronze(replace=True)
     spark.sql(f"INSERT INTO {lake.bronze} (payload, source_file, doc_index) SELECT parse_json('{{}}'), 'x', 0")
     assert lake.read_bronze().first()["load_ts"] is not None
+
+
+def test_replay_of_a_batch_that_failed_after_writing_inserts_nothing_twice(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "bronze")
+    _write_bronze_wave(spark, folder, [BASE, payload(location__name="Beta")], "2024-01-03 01:00:00", "w1")
+    schema = spark.read.parquet(folder).schema
+    lake = Lake.create(spark, os.path.join(scratch_dir, "lake"), "t_replay")
+    # A first attempt wrote its rows to silver and died before the stream committed its offset.
+    crashed = silver_jobs.dedupe(silver_jobs.candidates(AS_OF, spark.read.parquet(folder)))
+    lake.append_silver(crashed)
+    refresh.refresh(lake, _bronze_stream(spark, folder, schema), AS_OF)
+    rows = lake.read_silver()
+    assert rows.count() == 8
+    assert rows.groupBy("city", "country", "date", "hour").count().where("count > 1").count() == 0
