@@ -61,3 +61,31 @@ def inventory(paths: DataFrame) -> DataFrame:
     types = (paths.select("path", "json_type").distinct().groupBy("path")
              .agg(F.array_join(F.array_sort(F.collect_list("json_type")), ",").alias("json_types")))
     return docs.join(types, "path")
+
+
+def drift_between_runs(bronze: DataFrame, payload: str = "payload") -> DataFrame:
+    """Field paths that appear or vanish from one load run to the next.
+
+    A path is present in a run when some document of the run holds a
+    non-null value there. Each run is compared with the run loaded just
+    before it (load runs are few, one per schedule slot, so ordering them is
+    cheap); the first run has nothing to compare with.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql.types import VariantType
+
+    col = F.col(payload)
+    doc = col if isinstance(bronze.schema[payload].dataType, VariantType) else F.to_variant_object(col)
+    docs = bronze.select(F.col("load_ts").alias("doc_id"), doc.alias("doc"))
+    present = (field_paths(docs).where(F.col("json_type") != "null")
+               .select(F.col("doc_id").alias("load_ts"), "path").distinct())
+    runs = bronze.select("load_ts").distinct()
+    runs = runs.withColumn("previous_load_ts", F.lag("load_ts").over(Window.orderBy("load_ts"))).where(
+        F.col("previous_load_ts").isNotNull())
+    now = present.join(runs, "load_ts")
+    before = present.withColumnRenamed("load_ts", "previous_load_ts").join(runs, "previous_load_ts")
+    appeared = now.join(present.withColumnRenamed("load_ts", "previous_load_ts"), ["previous_load_ts", "path"],
+                        "left_anti").withColumn("change", F.lit("appeared"))
+    vanished = before.join(present, ["load_ts", "path"], "left_anti").withColumn("change", F.lit("vanished"))
+    cols = ["load_ts", "previous_load_ts", "path", "change"]
+    return appeared.select(*cols).unionByName(vanished.select(*cols))

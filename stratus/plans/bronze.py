@@ -266,3 +266,28 @@ k AS (SELECT code, count(*) AS texts FROM c GROUP BY code)
 SELECT agg.code, agg.hours, coalesce(k.texts, 0) AS texts, top.text AS top_text, coalesce(k.texts, 0) = 1 AS consistent
 FROM agg LEFT JOIN k USING (code) LEFT JOIN top USING (code)
 """
+
+
+def bronze_field_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Field paths that appear or vanish between consecutive bronze load runs."""
+    from stratus.operators.fields import drift_between_runs
+    return drift_between_runs(_bronze(spark, tables))
+
+
+BRONZE_FIELD_DRIFT_SQL = r"""
+WITH t AS (
+  SELECT b.load_ts, regexp_replace(regexp_replace(j.fullkey, '\[\d+\]', '[]', 'g'), '^\$\.?', '') AS path
+  FROM bronze_payloads b, json_tree(to_json(b.payload)) AS j
+  WHERE j.fullkey <> '$' AND j.type <> 'NULL'),
+p AS (SELECT DISTINCT load_ts, path FROM t),
+r AS (SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS previous_load_ts
+      FROM (SELECT DISTINCT load_ts FROM bronze_payloads)),
+r2 AS (SELECT * FROM r WHERE previous_load_ts IS NOT NULL)
+SELECT r2.load_ts, r2.previous_load_ts, p.path, 'appeared' AS change
+FROM r2 JOIN p ON p.load_ts = r2.load_ts
+WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.load_ts = r2.previous_load_ts AND q.path = p.path)
+UNION ALL
+SELECT r2.load_ts, r2.previous_load_ts, q.path, 'vanished' AS change
+FROM r2 JOIN p q ON q.load_ts = r2.previous_load_ts
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.load_ts = r2.load_ts AND p.path = q.path)
+"""
