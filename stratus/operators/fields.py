@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from stratus.functions.json_docs import explode_elements, json_type
 
-# Deepest nesting walked; weather documents nest about six levels.
-MAX_DEPTH = 64
-
-
 def field_paths(docs: DataFrame, doc_id: str = "doc_id", doc: str = "doc") -> DataFrame:
     """One row per value below each document's root: ``doc_id, path, json_type``.
 
@@ -27,7 +23,8 @@ def field_paths(docs: DataFrame, doc_id: str = "doc_id", doc: str = "doc") -> Da
     level = docs.select(F.col(doc_id).alias("doc_id"), F.lit("").alias("path"), F.col(doc).alias("v"))
     child = "struct<path:string,v:variant>"
     found = []
-    for _ in range(MAX_DEPTH):
+    # Documents are finite, so the walk ends after the deepest nesting level.
+    while True:
         path, v = F.col("path"), F.col("v")
         entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
         of_object = F.transform(entries, lambda e: F.struct(

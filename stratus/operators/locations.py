@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from stratus.functions.text import normalize_query
 
-# Most label-propagation rounds before giving up; each round at least halves
-# nothing in the worst case, but real alias chains are short.
-MAX_ROUNDS = 64
-
-
 def _place_dates(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("city").isNotNull() & F.col("country").isNotNull() & F.col("date").isNotNull())
 
@@ -40,15 +35,19 @@ def backfill_requests(locations: DataFrame, silver: DataFrame) -> DataFrame:
         "location_id", "query", F.col("date").alias("target_date"))
 
 
-def alias_groups(locations: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def alias_groups(locations: DataFrame) -> DataFrame:
     """Connected components of locations linked by place, query text or rounded coordinates.
 
     Links are not expanded into pairs: each location points to its link keys
-    (a bipartite graph), and the smallest location id spreads through keys
-    and locations until nothing changes. Each round is two aggregations; the
-    labels are checkpointed each round so the plan stays short. A key shared
-    by a third of all locations is one aggregation group, combined on the map
-    side.
+    (a bipartite graph). Every location starts labelled with its own id;
+    each round, the smallest label spreads through the keys to all their
+    members, and then every location takes its label's label (pointer
+    jumping), which halves the length of any chain of labels. Rounds end
+    when no label changes; labels only decrease and always name a location
+    of the same component, so the final label is the component's smallest
+    id. The labels are checkpointed each round so the plan stays short. A
+    key shared by a third of all locations is one aggregation group,
+    combined on the map side.
     """
     kinds = [
         F.concat(F.lit("p\u0000"), F.col("name"), F.lit("\u0000"), F.col("country")),
@@ -60,12 +59,16 @@ def alias_groups(locations: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         locations.select("location_id", k.alias("key")) for k in kinds
     ]).where(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
     labels = locations.select("location_id", F.col("location_id").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_label = members.join(labels, "location_id").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = members.join(key_label, "key").groupBy("location_id").agg(F.min("klabel").alias("new"))
-        updated = (labels.join(proposed, "location_id", "left")
-                   .select("location_id", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce("new", "label") < F.col("label")).alias("_changed"))
+        spread = labels.join(proposed, "location_id", "left").select(
+            "location_id", F.least("label", F.coalesce("new", "label")).alias("label"))
+        hop = spread.select(F.col("location_id").alias("_at"), F.col("label").alias("_next"))
+        jumped = spread.join(hop, spread["label"] == hop["_at"], "left").select(
+            "location_id", F.least("label", F.coalesce("_next", "label")).alias("label"))
+        updated = (jumped.join(labels.withColumnRenamed("label", "_old"), "location_id")
+                   .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
                    .checkpoint(eager=True))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -119,3 +119,15 @@ def test_paths_relative_to_a_root_of_any_file_system(spark, root):
         "file:/data/weather/raw/date=2024-01-01/a.json"
     df = spark.createDataFrame([(full,)], "p string")
     assert df.select(relative_to(F.col("p"), root).alias("r")).first()["r"] == "date=2024-01-01/a.json"
+
+
+def test_alias_groups_follow_a_long_chain(spark):
+    chain = []
+    for i in range(1, 81):
+        # Location i shares its name with i - 1 (odd i) or its query with i - 1 (even i).
+        name = f"N{i - 1}" if i % 2 and i > 1 else f"N{i}"
+        query = f"Q{i - 1}" if i % 2 == 0 else f"Q{i}"
+        chain.append((i, query, name, "C", None, None))
+    df = spark.createDataFrame(chain, "location_id long, query string, name string, country string, lat double, lon double")
+    got = {(r["group_id"], r["group_size"]) for r in alias_groups(df).collect()}
+    assert got == {(1, 80)}
