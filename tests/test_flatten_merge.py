@@ -159,3 +159,15 @@ def test_rebuild_and_merge_through_the_lake(spark, scratch_dir):
     assert silver_jobs.rebuild(lake, AS_OF, bronze, bronze).count() == 4
     assert lake.read_silver().count() == 4
     assert lake.read_silver().columns == SILVER_NAMES
+
+
+def test_silver_table_is_typed_like_the_flatten_projection(spark, scratch_dir):
+    from stratus.sources.tables import Lake
+    flat = flatten_hours(bronze_df(spark, [BASE]), updated_at=F.lit(AS_OF).cast("timestamp"))
+    lake = Lake.create(spark, scratch_dir, "t_schema")
+    lake.create_silver(replace=True)
+    table = lake.read_silver()
+    assert table.count() == 0
+    assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in flat.schema]
+    assert [(f.name, f.dataType) for f in empty_silver(spark).schema] == [(f.name, f.dataType) for f in flat.schema]
+    assert all(f.nullable for f in table.schema)
