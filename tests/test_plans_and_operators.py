@@ -131,3 +131,35 @@ def test_alias_groups_follow_a_long_chain(spark):
     df = spark.createDataFrame(chain, "location_id long, query string, name string, country string, lat double, lon double")
     got = {(r["group_id"], r["group_size"]) for r in alias_groups(df).collect()}
     assert got == {(1, 80)}
+
+
+def _sorted_nulls_last(values):
+    present = [v for v in values if v is not None]
+    nulls = [v for v in values if v is None]
+    return values == sorted(present) + nulls
+
+
+def test_panels_keep_their_order(spark):
+    tables = data_dir("odd")
+    hours = [r["hour"] for r in dashboard.dashboard_slice(spark, tables).collect()]
+    assert _sorted_nulls_last(hours)
+    series = dashboard.hourly_temp_series(spark, tables).collect()
+    # Places in ascending order (NULL places first), hours ascending with NULL hours last.
+    keys = [(r["city"] is not None, r["city"] or "", r["country"] is not None, r["country"] or "") for r in series]
+    assert keys == sorted(keys)
+    by_place = {}
+    for r in series:
+        by_place.setdefault((r["city"], r["country"]), []).append(r["hour"])
+    assert all(_sorted_nulls_last(v) for v in by_place.values())
+    dates = [r["date"] for r in dashboard.sun_cycle(spark, tables).collect()]
+    assert _sorted_nulls_last(dates)
+
+
+def test_merge_is_an_equi_anti_join_on_a_pruned_target(spark):
+    from stratus.operators.merge import new_rows
+    from stratus.sources import silver as silver_jobs
+    tables = data_dir("sf0.01")
+    src = silver_jobs.dedupe(silver_jobs.candidates("2024-12-02 18:00:00", read_table(spark, tables, "bronze_payloads")))
+    plan = plan_of(new_rows(read_table(spark, tables, SILVER), src, order_by=None))
+    assert "LeftAnti" in plan and "NestedLoopJoin" not in plan
+    assert "date#" in plan and "INSET" in plan
