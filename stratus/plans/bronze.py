@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.functions.casts import as_utc_timestamp
-from stratus.operators import bronze_checks
+from stratus.operators import bronze_audit
 from stratus.operators.flatten import flatten_days as _flatten_days
 from stratus.operators.flatten import flatten_hours
 from stratus.operators.merge import reference_new_rows
@@ -32,7 +32,7 @@ def _silver(spark, tables):
 
 def bronze_inspection(spark: SparkSession, tables: str) -> DataFrame:
     """Each bronze document's place, day and hour counts and lineage."""
-    return bronze_checks.inspect(_bronze(spark, tables))
+    return bronze_audit.inspect(_bronze(spark, tables))
 
 
 BRONZE_INSPECTION_SQL = """
@@ -50,7 +50,7 @@ FROM bronze_payloads
 
 def bronze_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Per source file: target date, rows, loads, first and last load."""
-    return bronze_checks.lineage(_bronze(spark, tables))
+    return bronze_audit.lineage(_bronze(spark, tables))
 
 
 BRONZE_LINEAGE_SQL = """
@@ -161,7 +161,7 @@ def silver_empty_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Places and first dates loaded into bronze more than once."""
-    return bronze_checks.duplicate_documents(_bronze(spark, tables))
+    return bronze_audit.duplicate_documents(_bronze(spark, tables))
 
 
 DUPLICATE_DOCUMENTS_SQL = """
@@ -174,7 +174,7 @@ FROM bronze_payloads GROUP BY ALL HAVING count(*) > 1
 
 def ignored_late_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Incoming hourly temperatures the insert-only merge drops."""
-    return bronze_checks.ignored_late_corrections(_bronze(spark, tables), _silver(spark, tables))
+    return bronze_audit.ignored_late_corrections(_bronze(spark, tables), _silver(spark, tables))
 
 
 IGNORED_LATE_CORRECTIONS_SQL = f"""
@@ -193,7 +193,7 @@ WHERE NOT list_contains(coalesce(s.temps, []), c.incoming_temp)
 
 def bronze_silver_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per place and day: hours in bronze documents versus hours in silver."""
-    return bronze_checks.reconciliation(_bronze(spark, tables), _silver(spark, tables))
+    return bronze_audit.reconciliation(_bronze(spark, tables), _silver(spark, tables))
 
 
 BRONZE_SILVER_RECONCILIATION_SQL = f"""
@@ -214,7 +214,7 @@ FROM bs LEFT JOIN ss USING (city, country, date)
 
 def load_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per bronze load run: files, documents, places, empty documents and dates covered."""
-    return bronze_checks.load_runs(_bronze(spark, tables))
+    return bronze_audit.load_runs(_bronze(spark, tables))
 
 
 LOAD_RUN_SUMMARY_SQL = """
@@ -230,7 +230,7 @@ FROM bronze_payloads GROUP BY load_ts
 
 def daily_precipitation(spark: SparkSession, tables: str) -> DataFrame:
     """Per place and day: precipitation total, wet hours and strongest wind, from bronze."""
-    return bronze_checks.daily_precipitation(_bronze(spark, tables))
+    return bronze_audit.daily_precipitation(_bronze(spark, tables))
 
 
 DAILY_PRECIPITATION_SQL = """
@@ -250,7 +250,7 @@ FROM k GROUP BY ALL
 
 def condition_code_consistency(spark: SparkSession, tables: str) -> DataFrame:
     """Per condition code: hours, distinct condition texts and whether the code has one text."""
-    return bronze_checks.condition_codes(_bronze(spark, tables))
+    return bronze_audit.condition_codes(_bronze(spark, tables))
 
 
 CONDITION_CODE_CONSISTENCY_SQL = r"""
