@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.casts import to_date_text
 from stratus.functions.paths import folder_date
-from stratus.operators.flatten import flatten_hours
+from stratus.operators.flatten import flatten_days, flatten_hours
 from stratus.operators.payload import Doc
 
 
@@ -174,3 +174,34 @@ def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         F.sum(F.col("_s").cast("int")).cast("int").alias("silver_hours"),
         F.sum((F.col("_b") & ~F.col("_s")).cast("int")).cast("int").alias("missing_in_silver"))
     return per_day.where(F.col("bronze_hours") > 0)
+
+
+def pipeline_latency(log: DataFrame, bronze: DataFrame, silver: DataFrame, load_zone: str) -> DataFrame:
+    """Per place and data date: first successful fetch, first bronze load, first silver merge.
+
+    The place of a fetch is the one its document names. Bronze load times
+    are wall clock of ``load_zone`` and are turned into instants.
+    ``fetch_to_merge_hours`` is the time from the first successful fetch to
+    the first merge; NULL when either is missing. One row per place and date
+    that silver holds; each side is reduced to one row per key before the
+    joins.
+    """
+    from stratus.functions.time import wall_clock_instant
+    from stratus.operators.requests import body_document, distinct_responses, has_day_list
+
+    key = ["city", "country", "date"]
+    known = F.col("city").isNotNull() & F.col("country").isNotNull() & F.col("date").isNotNull()
+    responses = distinct_responses(log).where(F.col("status_code") == 200)
+    doc = body_document(F.col("body"))
+    fetched = (responses.where(F.coalesce(has_day_list(doc), F.lit(False)))
+               .select(F.try_variant_get(doc, "$.location.name", "string").alias("city"),
+                       F.try_variant_get(doc, "$.location.country", "string").alias("country"),
+                       F.col("target_date").alias("date"), "fetched_at")
+               .where(known).groupBy(*key).agg(F.min("fetched_at").alias("fetched_at")))
+    loaded = (flatten_days(bronze, keep=("load_ts",)).where(known)
+              .groupBy(*key).agg(F.min("load_ts").alias("_load"))
+              .select(*key, wall_clock_instant(F.col("_load"), load_zone).alias("loaded_at")))
+    merged = silver.where(known).groupBy(*key).agg(F.min("updated_at").alias("merged_at"))
+    out = merged.join(fetched, key, "left").join(loaded, key, "left")
+    hours = (F.unix_micros("merged_at") - F.unix_micros("fetched_at")) / F.lit(3600 * 1000000)
+    return out.select(*key, "fetched_at", "loaded_at", "merged_at", hours.alias("fetch_to_merge_hours"))

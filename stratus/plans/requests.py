@@ -212,3 +212,27 @@ SELECT target_date AS file_date, location_id, request_id,
        body ->> '$.location.name' AS city, body ->> '$.location.country' AS country
 FROM latest WHERE status = 200 AND {_BODY_OK_SQL.replace('body', 'latest.body')}
 """
+
+
+def pipeline_latency(spark: SparkSession, tables: str, load_zone: str = "+07:00") -> DataFrame:
+    """Per place and date in silver: when it was fetched, loaded and merged, and the hours in between."""
+    from stratus.operators.bronze_audit import pipeline_latency as latency
+    return latency(_log(spark, tables), read_table(spark, tables, "bronze_payloads"),
+                   read_table(spark, tables, SILVER), load_zone)
+
+
+PIPELINE_LATENCY_SQL = f"""
+WITH r AS {_RESPONSES_SQL},
+f AS (SELECT body ->> '$.location.name' AS city, body ->> '$.location.country' AS country, target_date AS date,
+             min(fetched_at) AS fetched_at
+      FROM r WHERE status_code = 200 AND {_BODY_OK_SQL} GROUP BY ALL),
+b AS (SELECT b.payload.location.name AS city, b.payload.location.country AS country,
+             try_cast(fd.date AS DATE) AS date, min(b.load_ts) AS load_ts
+      FROM bronze_payloads b, unnest(b.payload.forecast.forecastday) AS t(fd) GROUP BY ALL),
+s AS (SELECT city, country, date, min(updated_at) AS merged_at FROM silver_hourly
+      WHERE city IS NOT NULL AND country IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT s.city, s.country, s.date, f.fetched_at, (b.load_ts - INTERVAL 7 HOUR) AT TIME ZONE 'UTC' AS loaded_at,
+       s.merged_at, (epoch_us(s.merged_at) - epoch_us(f.fetched_at)) / 3600000000.0 AS fetch_to_merge_hours
+FROM s LEFT JOIN f ON f.city = s.city AND f.country = s.country AND f.date = s.date
+       LEFT JOIN b ON b.city = s.city AND b.country = s.country AND b.date = s.date
+"""
