@@ -95,7 +95,7 @@ def test_approximate_statistics_within_bounds(spark):
 
 
 @pytest.mark.parametrize("job", ["hour_gap_fill", "late_arrival_report", "silver_merge", "api_error_summary",
-                                 "fetch_timeliness", "rolling_week_temperature"])
+                                 "fetch_timeliness", "rolling_week_temperature", "pipeline_latency"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, job):
     import importlib
 
