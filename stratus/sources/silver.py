@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from stratus.functions.casts import as_utc_timestamp
@@ -41,12 +42,18 @@ def merge(lake, as_of, *bronzes: DataFrame, target: DataFrame | None = None) ->
     """Insert the new place-hour rows of ``bronzes`` into the lake's silver.
 
     ``target`` is what silver holds (defaults to the lake's silver table).
-    Existing rows never change; a replay inserts nothing. Returns the
-    inserted rows, checkpointed so the append and the caller agree.
+    Existing rows never change; a replay inserts nothing. The de-duplicated
+    source is cached (a lost block is recomputed from bronze): the date
+    pruning and the anti join both read it, and the join keeps its
+    partitioning on the key, so only the target is shuffled. The inserted
+    rows are checkpointed before the append, so they are fixed before the
+    table they were checked against grows, and the caller sees what was
+    written.
     """
     target = lake.read_silver() if target is None else target
-    source = dedupe(candidates(as_of, *bronzes), keep_key=True).checkpoint(eager=True)
+    source = dedupe(candidates(as_of, *bronzes), keep_key=True).persist(StorageLevel.MEMORY_AND_DISK)
     inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
+    source.unpersist()
     if not inserted.isEmpty():
         lake.append_silver(inserted)
     return inserted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from stratus.operators.merge import new_rows
@@ -25,8 +26,10 @@ def refresh(lake, bronze_source: DataFrame, as_of, base_silver: DataFrame | None
         target = lake.read_silver()
         if base_silver is not None:
             target = base_silver.unionByName(target)
-        source = silver_jobs.dedupe(silver_jobs.candidates(as_of, batch), keep_key=True).checkpoint(eager=True)
+        source = silver_jobs.dedupe(silver_jobs.candidates(as_of, batch), keep_key=True).persist(
+            StorageLevel.MEMORY_AND_DISK)
         inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
+        source.unpersist()
         if not inserted.isEmpty():
             lake.append_silver(inserted)
         batch.unpersist()
