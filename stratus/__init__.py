@@ -11,7 +11,7 @@ The library turns nested JSON weather feeds into queryable layers:
 * ``streaming`` -- incremental forms of the load and the merge, and running
   aggregates over growing tables.
 * ``plans``     -- ready-to-run jobs that read the layer tables from a folder
-  and return DataFrames.
+  and return DataFrames (``python -m stratus --list`` lists them).
 """
 
 __version__ = "0.1.0"
