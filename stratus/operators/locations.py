@@ -76,3 +76,34 @@ def alias_groups(locations: DataFrame) -> DataFrame:
             break
     size = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return labels.join(size, "label").select("location_id", F.col("label").alias("group_id"), "group_size")
+
+
+def coordinate_conflicts(locations: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Places whose coordinates differ between configuration, documents and silver.
+
+    A place is ``(name, country)`` with both known; only rows with both
+    coordinates count. For every place holding more than one distinct
+    (lat, lon) pair over the three sources, one row per source and pair
+    with the number of rows carrying it. Each source is first reduced to
+    distinct (place, pair) counts, so the comparison moves little data.
+    """
+    from stratus.operators.payload import Doc
+
+    doc = Doc.of(bronze, "payload")
+    sources = [
+        locations.select(F.col("name").alias("city"), "country", F.lit("config").alias("source"), "lat", "lon"),
+        bronze.select(doc.get("location.name", "string").alias("city"),
+                      doc.get("location.country", "string").alias("country"),
+                      F.lit("document").alias("source"),
+                      doc.get("location.lat", "double").alias("lat"),
+                      doc.get("location.lon", "double").alias("lon")),
+        silver.select("city", "country", F.lit("silver").alias("source"), "lat", "lon"),
+    ]
+    known = (F.col("city").isNotNull() & F.col("country").isNotNull()
+             & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    counts = reduce(lambda a, b: a.unionByName(b), [
+        src.where(known).groupBy("city", "country", "source", "lat", "lon").agg(F.count(F.lit(1)).alias("rows"))
+        for src in sources])
+    pairs = counts.groupBy("city", "country").agg(F.countDistinct("lat", "lon").alias("_pairs"))
+    conflicted = pairs.where(F.col("_pairs") > 1).select("city", "country")
+    return counts.join(conflicted, ["city", "country"]).select("city", "country", "source", "lat", "lon", "rows")

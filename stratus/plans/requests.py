@@ -236,3 +236,22 @@ SELECT s.city, s.country, s.date, f.fetched_at, (b.load_ts - INTERVAL 7 HOUR) AT
 FROM s LEFT JOIN f ON f.city = s.city AND f.country = s.country AND f.date = s.date
        LEFT JOIN b ON b.city = s.city AND b.country = s.country AND b.date = s.date
 """
+
+
+def coordinate_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Places whose coordinates differ between configured locations, documents and silver."""
+    return loc.coordinate_conflicts(read_table(spark, tables, LOCATIONS), read_table(spark, tables, "bronze_payloads"),
+                                    read_table(spark, tables, SILVER))
+
+
+COORDINATE_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT name AS city, country, 'config' AS source, lat, lon FROM weather_locations
+  UNION ALL SELECT payload.location.name, payload.location.country, 'document', payload.location.lat,
+                   payload.location.lon FROM bronze_payloads
+  UNION ALL SELECT city, country, 'silver', lat, lon FROM silver_hourly),
+k AS (SELECT * FROM p WHERE city IS NOT NULL AND country IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+bad AS (SELECT city, country FROM k GROUP BY ALL HAVING count(DISTINCT (lat, lon)) > 1)
+SELECT k.city, k.country, k.source, k.lat, k.lon, count(*) AS rows
+FROM k JOIN bad USING (city, country) GROUP BY ALL
+"""

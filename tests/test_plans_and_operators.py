@@ -163,3 +163,20 @@ def test_merge_is_an_equi_anti_join_on_a_pruned_target(spark):
     plan = plan_of(new_rows(read_table(spark, tables, SILVER), src, order_by=None))
     assert "LeftAnti" in plan and "NestedLoopJoin" not in plan
     assert "date#" in plan and "INSET" in plan
+
+
+def test_coordinate_conflicts_list_every_source_of_a_conflicting_place(spark):
+    from stratus.operators.flatten import SILVER_NAMES
+    from stratus.operators.locations import coordinate_conflicts
+    from stratus.sources import silver as silver_jobs
+    from tests.builders import BASE, bronze_df, payload
+
+    # Alpha is configured at other coordinates than its documents report; Beta agrees everywhere.
+    locations = spark.createDataFrame([("Alpha", "Testland", 10.0, 100.5), ("Beta", "Testland", 10.25, 100.5)],
+                                      "name string, country string, lat double, lon double")
+    docs = [BASE, payload(location__name="Beta")]
+    bronze = bronze_df(spark, docs)
+    silver = silver_jobs.candidates("2024-12-02 18:00:00", bronze).select(*SILVER_NAMES)
+    got = sorted((r["city"], r["source"], r["lat"], r["rows"]) for r in
+                 coordinate_conflicts(locations, bronze, silver).collect())
+    assert got == [("Alpha", "config", 10.0, 1), ("Alpha", "document", 10.25, 1), ("Alpha", "silver", 10.25, 4)]
