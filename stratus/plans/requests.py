@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import locations as loc
 from stratus.operators import requests as req
 from stratus.sources import landing
-from stratus.sources.tables import LOCATIONS, RESPONSES, SILVER, read_table
+from stratus.sources.tables import BRONZE, LOCATIONS, RESPONSES, SILVER, read_table
 from stratus.session import new_run_folder
 
 
@@ -217,7 +217,7 @@ FROM latest WHERE status = 200 AND {_BODY_OK_SQL.replace('body', 'latest.body')}
 def pipeline_latency(spark: SparkSession, tables: str, load_zone: str = "+07:00") -> DataFrame:
     """Per place and date in silver: when it was fetched, loaded and merged, and the hours in between."""
     from stratus.operators.bronze_audit import pipeline_latency as latency
-    return latency(_log(spark, tables), read_table(spark, tables, "bronze_payloads"),
+    return latency(_log(spark, tables), read_table(spark, tables, BRONZE),
                    read_table(spark, tables, SILVER), load_zone)
 
 
@@ -240,7 +240,7 @@ FROM s LEFT JOIN f ON f.city = s.city AND f.country = s.country AND f.date = s.d
 
 def coordinate_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Places whose coordinates differ between configured locations, documents and silver."""
-    return loc.coordinate_conflicts(read_table(spark, tables, LOCATIONS), read_table(spark, tables, "bronze_payloads"),
+    return loc.coordinate_conflicts(read_table(spark, tables, LOCATIONS), read_table(spark, tables, BRONZE),
                                     read_table(spark, tables, SILVER))
 
 
