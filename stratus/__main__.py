@@ -3,7 +3,11 @@
     python -m stratus --list
     python -m stratus JOB TABLES_FOLDER [--show N] [--out PATH] [--master URL]
 
+    python -m stratus refresh LANDING_FOLDER --lake FOLDER [--master URL]
+
 ``--out`` writes the result as Parquet; otherwise the first rows are shown.
+``refresh`` loads the new files of a landing folder into a lasting lake and
+merges them; run again with nothing new, it writes nothing.
 """
 
 from __future__ import annotations
@@ -30,12 +34,25 @@ def jobs() -> dict:
     return found
 
 
+def refresh(landing: str, root: str, master: str | None = None) -> None:
+    """One refresh of the lake under ``root`` at the present time."""
+    import datetime as dt
+
+    from stratus.session import build_session
+    from stratus.sources.tables import Lake
+    from stratus.streaming.pipeline import refresh_all
+
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    refresh_all(Lake.create(build_session(master), root), landing, now, now)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="stratus", description="Run a weather job over a tables folder.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
+    parser.add_argument("--lake", help="folder of the lasting lake that refresh works on")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--master", help="Spark master URL (default: the environment's)")
     args = parser.parse_args(argv)
@@ -45,6 +62,8 @@ def main(argv=None) -> None:
             doc = (inspect.getdoc(available[name]) or "").split("\n")[0]
             print(f"{name:32s} {doc}")
         return
+    if args.job == "refresh" and args.tables and args.lake:
+        return refresh(args.tables, args.lake, args.master)
     if args.job not in available or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")
     from stratus.session import build_session

@@ -1,10 +1,10 @@
 """Shapes of landed JSON text and the documents it holds.
 
 A landed file is one JSON document, one top-level array of documents, or
-JSON lines (one value per line). Spark's JSON parser stops after the first
-complete value, so text with several lines is checked line by line: text is
-JSON lines when every non-blank line parses on its own; a single value that
-spans several lines (pretty-printed) has a first line that does not.
+JSON lines (one value per line). Text is JSON lines when each of several
+non-blank lines parses on its own. Spark's JSON parser stops after the first
+complete value, so every text is parsed inside an array that ends in a marker:
+only text that is one value to its very end gives two elements.
 
 All work stays in JVM expressions on variants, so a file is parsed once per
 shape test and never leaves the executor that reads it.
@@ -20,6 +20,17 @@ EMPTY, ARRAY, OBJECT, LINES, INVALID = "empty", "array", "object", "lines", "inv
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
+_END = "end-of-text"
+
+
+def parse_whole(text: Column) -> Column:
+    """The one JSON value that ``text`` holds from start to end, else NULL."""
+    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END}"]'))), "$", "array<variant>")
+    # A one-element array binds the parsed value, so it is parsed once.
+    return F.transform(F.array(inside), lambda v: F.when(
+        (F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "string") == _END), F.get(v, F.lit(0))))[0]
+
+
 def _is_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
@@ -45,14 +56,11 @@ def with_documents(df: DataFrame, content: str = "content") -> DataFrame:
         .withColumn("_n", F.size("_lines"))
         # One parse of the whole text, used when it is a single line or when
         # its lines do not all parse.
-        .withColumn("_line_vals", F.when(F.col("_n") > 1, F.transform("_lines", lambda l: F.try_parse_json(l))))
+        .withColumn("_line_vals", F.when(F.col("_n") > 1, F.transform("_lines", parse_whole)))
         .withColumn("_lines_ok", F.when(F.col("_n") > 1, F.forall("_line_vals", lambda v: v.isNotNull())))
         .withColumn(
             "_whole",
-            F.when(F.col("_n") == 1, F.try_parse_json("_text")).when(
-                (F.col("_n") > 1) & ~F.col("_lines_ok") & F.get(F.col("_line_vals"), 0).isNull(),
-                F.try_parse_json("_text"),
-            ),
+            F.when((F.col("_n") == 1) | ~F.col("_lines_ok"), parse_whole(F.col("_text"))),
         )
     )
     whole = F.col("_whole")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,8 +26,10 @@ def relative_to_raw(path: Column, prefix: str = RAW_PREFIX) -> Column:
 def relative_to(path: Column, root: str) -> Column:
     """A file URI (as Spark reports it) relative to the folder ``root``.
 
-    ``root`` may be a plain path or a URI of any file system; only its path
+    ``root`` may be a plain path or start with any file system; only its path
     part is matched, so ``file:/x`` and ``/x`` or ``s3a://b/x`` all work.
+    Spark reports paths percent-encoded; they are decoded here.
     """
-    root_path = urlparse(root).path.rstrip("/") + "/"
-    return F.regexp_extract(path, r"^.*?\Q" + root_path + r"\E(.*)$", 1)
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substring(decoded, F.locate(root_path, decoded) + len(root_path), F.length(decoded))

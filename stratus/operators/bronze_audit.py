@@ -46,23 +46,22 @@ def duplicate_documents(bronze: DataFrame, payload: str = "payload") -> DataFram
     """Places and first dates held by more than one bronze row, with distinct versions.
 
     A version is a whole non-null payload; two versions are equal only when
-    every nested field is. Struct payloads are hashed as they are; variant payloads
-    by their canonical JSON text.
+    every nested field is. They are compared by digests of their JSON text, which
+    tells a NULL from an empty list and keeps each NULL in its place.
     """
     doc = Doc.of(bronze, payload)
     first = doc.wrap(F.get(doc.array("forecast.forecastday"), 0))
-    whole = F.to_json(F.col(payload)) if doc.is_variant else F.col(payload)
+    whole = F.to_json(F.col(payload), {"ignoreNullFields": "false"})
     ident = bronze.select(
         doc.get("location.name", "string").alias("city"),
         doc.get("location.country", "string").alias("country"),
         to_date_text(first.get("date", "string")).alias("first_date"),
         "source_file",
-        F.when(F.col(payload).isNotNull(), F.xxhash64(whole)).alias("_v1"),
-        F.when(F.col(payload).isNotNull(), F.hash(whole)).alias("_v2"),
+        F.sha2(whole, 256).alias("_version"),
     )
     return (ident.groupBy("city", "country", "first_date")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files"),
-                 F.countDistinct("_v1", "_v2").alias("versions"))
+                 F.countDistinct("_version").alias("versions"))
             .where(F.col("rows") > 1))
 
 

@@ -240,7 +240,8 @@ def hour_gap_fill(silver: DataFrame) -> DataFrame:
 
     Present hours hold the mean temperature of their rows. Between two
     neighbouring present hours ``a < b`` each whole hour strictly inside gets
-    ``t_a + (t_b - t_a) * (h - a) / (b - a)``. No extrapolation.
+    ``t_a + (t_b - t_a) * (h - a) / (b - a)``. No extrapolation. A row's hour
+    may lie on another day than its date; only hours of the date are filled.
     """
     rows = _known_place(silver).where(
         F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("hourly_temp").isNotNull())
@@ -250,8 +251,9 @@ def hour_gap_fill(silver: DataFrame) -> DataFrame:
              .where(F.col("b").isNotNull()))
     a_s = wall_clock_seconds(F.col("hour"))
     b_s = wall_clock_seconds(F.col("b"))
-    first = (F.floor(a_s / 3600) + 1) * 3600
-    last = F.floor((b_s - 1) / 3600) * 3600
+    midnight = F.unix_date("date").cast("bigint") * 86400
+    first = F.greatest((F.floor(a_s / 3600) + 1) * 3600, midnight)
+    last = F.least(F.floor((b_s - 1) / 3600) * 3600, midnight + 23 * 3600)
     gaps = pairs.select(*PLACE, "date", a_s.alias("a"), b_s.alias("b_s"), F.col("t").alias("ta"), "tb",
                         first.alias("_first"), last.alias("_last"))
     gaps = gaps.where(F.col("_first") <= F.col("_last")).select(

@@ -12,8 +12,8 @@ not yet in the target. Two forms exist:
   second place with the same hours are dropped and NULL keys are inserted on
   every run.
 
-Both are an anti join. The target side is pruned to the dates present in the
-source first, because silver is laid out by date and a batch touches few.
+Both are an anti join. The target side is pruned to the source's span of
+dates first, because silver is laid out by date and a batch touches few.
 """
 
 from __future__ import annotations
@@ -25,12 +25,6 @@ from pyspark.sql import functions as F
 
 from stratus.operators.flatten import SILVER_KEY, SILVER_NAMES
 
-# Upper bound on the number of distinct source dates collected to prune the
-# target. Dates are calendar days, so a batch rarely holds more than a few
-# hundred; above the bound the target is read whole.
-MAX_PRUNE_DATES = 20000
-
-
 KEY_COL = "_key"
 
 
@@ -44,35 +38,29 @@ def key_struct(key: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in key])
 
 
-def keep_first_per_key(rows: DataFrame, key: list[str], order: list[str], cols: list[str],
-                       keep_key: bool = False) -> DataFrame:
+def keep_first_per_key(rows: DataFrame, key: list[str], order: list[str], cols: list[str]) -> DataFrame:
     """One row per ``key`` (NULLs equal): the smallest by ``order`` then ``cols``.
 
     Implemented as ``min(struct(order..., cols...))`` per key, which Spark
     aggregates partially on the map side, so a key held by many rows moves one
     row per task through the shuffle. Struct ordering puts NULL fields first.
-    With ``keep_key`` the key struct stays as column ``_key``.
     """
     ordered = [c for c in order if c not in cols] + cols
     best = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_best")
     out = rows.withColumn(KEY_COL, key_struct(key)).groupBy(KEY_COL).agg(best)
-    picked = [F.col(f"_best.{c}").alias(c) for c in cols]
-    return out.select(*picked, KEY_COL) if keep_key else out.select(*picked)
+    return out.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def prune_to_dates(target: DataFrame, source: DataFrame, date_col: str = "date",
                    keep_null: bool = True) -> DataFrame:
-    """Restrict the target to the dates that occur in the source.
+    """Restrict the target to the span of dates in the source.
 
-    The distinct dates are few (calendar days) and are collected to build a
-    literal filter, which the Parquet scan turns into partition pruning. The
-    NULL-date partition is kept when keys compare null-safe.
+    One row with the first and last date gives a literal filter, which the
+    Parquet scan turns into partition pruning. The NULL-date partition is kept
+    when keys compare null-safe.
     """
-    dates = source.select(date_col).where(F.col(date_col).isNotNull()).distinct().limit(MAX_PRUNE_DATES + 1).collect()
-    if len(dates) > MAX_PRUNE_DATES:
-        return target
-    values = [r[0] for r in dates]
-    cond = F.col(date_col).isin(values) if values else F.lit(False)
+    first, last = source.agg(F.min(date_col), F.max(date_col)).first()
+    cond = F.col(date_col).between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
     if keep_null:
         cond = cond | F.col(date_col).isNull()
     return target.where(cond)
@@ -84,25 +72,24 @@ def new_rows(target: DataFrame, candidates: DataFrame, key: list[str] | None = N
     """Candidate rows whose key is not in ``target``, one per key.
 
     ``candidates`` carries the silver columns plus the lineage columns named
-    in ``order_by``. With ``order_by=None`` no de-duplication happens and all
-    candidates of a new key are kept (candidates already reduced by
-    ``keep_first_per_key(..., keep_key=True)`` keep their ``_key``).
+    in ``order_by``. The anti join comes first: most candidates of a steady
+    refresh are known, so few are left to de-duplicate, on the same key and
+    without another shuffle. With ``order_by=None`` no de-duplication happens
+    and all candidates of a new key are kept.
     """
     key = list(key or SILVER_KEY)
     cols = list(cols or SILVER_NAMES)
-    if order_by is not None:
-        src = keep_first_per_key(candidates, key, list(order_by), cols, keep_key=null_safe)
-    elif null_safe and KEY_COL not in candidates.columns:
-        src = candidates.select(*cols, key_struct(key).alias(KEY_COL))
-    else:
-        src = candidates.select(*cols, *([KEY_COL] if null_safe else []))
-    tgt = target.select(*key)
+    held = target.select(*key)
     if prune and "date" in key:
-        tgt = prune_to_dates(tgt, src, keep_null=null_safe)
+        held = prune_to_dates(held, candidates, keep_null=null_safe)
     if null_safe:
-        return src.join(tgt.select(key_struct(key).alias(KEY_COL)), KEY_COL, "left_anti").select(*cols)
-    cond = reduce(lambda a, b: a & b, [src[k] == tgt[k] for k in key])
-    return src.join(tgt, cond, "left_anti")
+        keyed = candidates.withColumn(KEY_COL, key_struct(key))
+        fresh = keyed.join(held.select(key_struct(key).alias(KEY_COL)), KEY_COL, "left_anti")
+    else:
+        # Many places share an hour; each key is needed once.
+        held = held.distinct()
+        fresh = candidates.join(held, reduce(lambda a, b: a & b, [candidates[k] == held[k] for k in key]), "left_anti")
+    return fresh.select(*cols) if order_by is None else keep_first_per_key(fresh, key, list(order_by), cols)
 
 
 def reference_new_rows(target: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.json_docs import parse_whole
 from stratus.functions.time import days_between, local_date
 
 
@@ -23,9 +24,9 @@ def distinct_responses(log: DataFrame) -> DataFrame:
 def body_document(body: Column) -> Column:
     """The body parsed as JSON, or NULL when it is not a single JSON object.
 
-    A body is a complete single-line document; truncated text does not parse.
+    Truncated text and text after the object make it NULL.
     """
-    v = F.try_parse_json(body)
+    v = parse_whole(body)
     return F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), v)
 
 

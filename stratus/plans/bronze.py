@@ -156,6 +156,7 @@ def silver_empty_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Create silver empty, typed by the flatten projection; returns the empty table."""
     lake = Lake.for_run(spark, "silver_empty_schema")
     lake.create_silver(replace=True)
+    lake.append_silver(silver_jobs.candidates(MERGE_AS_OF, _bronze(spark, tables)).limit(0))
     return lake.read_silver()
 
 

@@ -309,7 +309,7 @@ g AS (SELECT city, country, date, hour AS a, t AS ta, b, tb,
       FROM pairs WHERE b IS NOT NULL)
 SELECT city, country, date, h AS hour,
        ta + (tb - ta) * epoch(h - a) / epoch(b - a) AS filled_temp
-FROM g WHERE h > a
+FROM g WHERE h > a AND CAST(h AS DATE) = date
 """
 
 

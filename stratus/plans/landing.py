@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions.casts import as_wall_clock
 from stratus.functions.json_docs import INVALID, explode_documents, explode_elements, with_documents
 from stratus.operators import fields
 from stratus.operators.flatten import flatten_hours
@@ -28,10 +29,6 @@ def _files(spark, tables):
     return read_table(spark, tables, LANDED)
 
 
-def _spread_files(spark, tables):
-    return landing.spread(_files(spark, tables).select("file_path", "content"))
-
-
 def landing_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Per date folder: files, files with data, bytes and last change."""
     return landing.inventory(_files(spark, tables))
@@ -75,8 +72,13 @@ LANDED_FILE_SHAPES_SQL = _SHAPES_SQL + "SELECT file_path, shape, len(docs)::INT
 
 
 def landing_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed files that cannot be loaded: not empty and not JSON in an accepted shape."""
-    return landing.quarantine(_files(spark, tables))
+    """Landed files that cannot be loaded: not empty and not JSON in an accepted shape.
+
+    The list is kept in the quarantine table of a new lake, as a load keeps it.
+    """
+    lake = Lake.for_run(spark, "landing_quarantine")
+    lake.append(lake.quarantine, landing.quarantine(_files(spark, tables)).withColumn("load_ts", as_wall_clock(LOAD_AS_OF)))
+    return lake.read(lake.quarantine).drop("load_ts")
 
 
 LANDING_QUARANTINE_SQL = _SHAPES_SQL + "SELECT file_path, size_bytes, modified_at FROM d WHERE shape = 'invalid'"
@@ -121,7 +123,7 @@ def bronze_load(spark: SparkSession, tables: str, as_of=LOAD_AS_OF) -> DataFrame
     """
     lake = Lake.for_run(spark, "bronze_load")
     given = read_table(spark, tables, BRONZE).select("source_file").distinct()
-    rows = bronze_load_job.load(lake, _files(spark, tables), as_of, loaded_sources=given)
+    rows = bronze_load_job.load(lake, _files(spark, tables), as_of, loaded_before=given)
     return bronze_load_job.summarize(rows)
 
 
@@ -131,10 +133,11 @@ WHERE NOT EXISTS (SELECT 1 FROM bronze_payloads b WHERE b.source_file = x.source
 
 
 def bronze_reload(spark: SparkSession, tables: str, as_of=LOAD_AS_OF) -> DataFrame:
-    """Empty bronze and its ingest record, then load every landed file again."""
+    """Empty bronze and its load records, then load every landed file again."""
     lake = Lake.for_run(spark, "bronze_reload")
     lake.truncate(lake.bronze)
     lake.truncate(lake.ingested)
+    lake.truncate(lake.quarantine)
     lake.reset_stream("bronze_ingest")
     lake.reset_stream("silver_refresh")
     rows = bronze_load_job.load(lake, _files(spark, tables), as_of)
@@ -150,7 +153,7 @@ def lenient_json_flatten(spark: SparkSession, tables: str) -> DataFrame:
     Files that parse in no accepted shape give no rows; their paths are
     written apart, as Parquet under a fresh folder (``unparsable/``).
     """
-    shaped = with_documents(_spread_files(spark, tables)).drop("content").checkpoint(eager=True)
+    shaped = with_documents(_files(spark, tables).select("file_path", "content")).drop("content").checkpoint(eager=True)
     shaped.where(F.col("shape") == INVALID).select("file_path").write.parquet(
         new_run_folder(spark, "lenient_json_flatten") + "/unparsable")
     docs = explode_elements(shaped, F.col("docs"), "doc_index", "doc", "file_path")
@@ -178,7 +181,7 @@ FROM hours
 
 def payload_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Every field path of the landed documents, with document counts and JSON types."""
-    docs = explode_documents(_spread_files(spark, tables))
+    docs = explode_documents(_files(spark, tables).select("file_path", "content"))
     ids = docs.select(F.concat_ws("#", "file_path", F.col("doc_index").cast("string")).alias("doc_id"), "doc")
     return fields.inventory(fields.field_paths(ids))
 
@@ -204,7 +207,7 @@ def load_and_merge_refresh(spark: SparkSession, tables: str, as_of=LOAD_AS_OF,
     lake = Lake.for_run(spark, "load_and_merge_refresh")
     given_bronze = read_table(spark, tables, BRONZE)
     new_rows = bronze_load_job.load(lake, _files(spark, tables), as_of,
-                                    loaded_sources=given_bronze.select("source_file").distinct())
+                                    loaded_before=given_bronze.select("source_file").distinct())
     target = read_table(spark, tables, SILVER).unionByName(lake.read_silver())
     return silver_jobs.merge(lake, merge_as_of, given_bronze, new_rows, target=target)
 

@@ -1,7 +1,7 @@
 """Streaming jobs over the given tables, each in a fresh lake.
 
-The tables are read as file streams (``maxFilesPerTrigger`` bounds a
-batch), so the same jobs keep up with tables that grow by appended files.
+The tables are read as file streams, so the same jobs keep up with tables that
+grow by appended files.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from stratus.sources.tables import BRONZE, RESPONSES, SILVER, Lake, read_table
 from stratus.streaming import aggregates, refresh
 
 
-def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of the folder read as a stream of its Parquet files."""
+def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table, stored as one Parquet file or as a folder of them, read as a stream."""
     schema = read_table(spark, tables, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(tables))
+    # A file stream takes a single file only by pattern; this one matches just the table's own name.
+    return spark.readStream.schema(schema).parquet(f"{tables.rstrip('/')}/{name}.parque[t]")
 
 
 def silver_stream_refresh(spark: SparkSession, tables: str, as_of=MERGE_AS_OF) -> DataFrame:
@@ -53,7 +53,8 @@ def streaming_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {changes} (request_id BIGINT, location_id BIGINT, target_date DATE, "
               "attempts INT, final_status INT, succeeded BOOLEAN, batch_id BIGINT) USING parquet")
     aggregates.request_outcome_changes(table_stream(spark, tables, RESPONSES),
-                                       lake.stream_checkpoint("request_outcomes"), changes, lake)
+                                       lake.stream_checkpoint("request_outcomes"), changes, lake,
+                                       lake.stream_generation("request_outcomes"))
     return aggregates.latest_outcomes(lake.read(changes))
 
 

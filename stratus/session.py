@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,14 +37,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
     It is ``spark.checkpoint.dir`` when the cluster names one. Otherwise the
-    warehouse folder, which holds managed tables and so is shared as well, is
-    taken and registered as the checkpoint folder.
+    warehouse folder is taken and registered as the checkpoint folder. On a
+    cluster that folder must not be a local one, which executors do not share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         root = warehouse.rstrip("/") + "/_stratus_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -1,9 +1,11 @@
 """Bronze load: landed files to one row per document, kept whole, with lineage.
 
 A file is loaded once: its path relative to the landing root is its
-``source_file``, and files whose ``source_file`` bronze (or the ingest record)
-already holds are skipped. A file that parses in no accepted shape is
-quarantined and the others still load. Documents are stored as VARIANT, so
+``source_file``, and what is loaded is read from where the file's content went:
+bronze for documents, the quarantine for files that parse in no accepted
+shape, the ingest record for files without documents. Each is one append, so a
+load that stops between them leaves no file that counts as loaded but is not,
+or the other way round. Documents are stored as VARIANT, so
 every field is kept, including those silver ignores.
 """
 
@@ -16,7 +18,6 @@ from stratus.functions.casts import as_wall_clock
 from stratus.functions.json_docs import INVALID, explode_elements, with_documents
 from stratus.functions.paths import folder_date, relative_to_raw
 from stratus.operators.payload import Doc
-from stratus.sources.landing import spread
 
 
 def new_files(files: DataFrame, loaded_sources: DataFrame | None) -> DataFrame:
@@ -32,22 +33,31 @@ def new_files(files: DataFrame, loaded_sources: DataFrame | None) -> DataFrame:
     return staged.join(known, "source_file", "left_anti")
 
 
+def shape_files(files: DataFrame) -> DataFrame:
+    """Files with their shape and documents, parsed once into a checkpoint that all outputs read."""
+    return with_documents(files.select("file_path", "source_file", "content", "size_bytes", "modified_at")).drop(
+        "content").checkpoint(eager=True)
+
+
+def _documents(shaped: DataFrame, load_ts: Column) -> DataFrame:
+    good = shaped.where(F.col("shape") != INVALID)
+    return explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file").select(
+        "payload", "source_file", F.col("doc_index").cast("int"), load_ts.alias("load_ts"))
+
+
+def _rejected(shaped: DataFrame, load_ts: Column) -> DataFrame:
+    return shaped.where(F.col("shape") == INVALID).select(
+        "file_path", "size_bytes", "modified_at", load_ts.alias("load_ts"))
+
+
 def parse_files(files: DataFrame, load_ts: Column) -> tuple[DataFrame, DataFrame]:
     """Split files into bronze rows and quarantined files.
 
     Returns ``(rows, rejected)``: rows are ``payload, source_file, doc_index,
     load_ts``; rejected are ``file_path, size_bytes, modified_at, load_ts``.
-    Files are parsed once: the parsed documents are checkpointed and both
-    outputs read the checkpoint.
     """
-    shaped = with_documents(spread(files.select("file_path", "source_file", "content", "size_bytes", "modified_at")))
-    shaped = shaped.drop("content").checkpoint(eager=True)
-    good = shaped.where(F.col("shape") != INVALID)
-    rows = explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file").select(
-        "payload", "source_file", F.col("doc_index").cast("int"), load_ts.alias("load_ts"))
-    rejected = shaped.where(F.col("shape") == INVALID).select(
-        "file_path", "size_bytes", "modified_at", load_ts.alias("load_ts"))
-    return rows, rejected
+    shaped = shape_files(files)
+    return _documents(shaped, load_ts), _rejected(shaped, load_ts)
 
 
 def summarize(rows: DataFrame, payload: str = "payload") -> DataFrame:
@@ -62,27 +72,37 @@ def summarize(rows: DataFrame, payload: str = "payload") -> DataFrame:
         "load_ts")
 
 
-def ingest_record(rows: DataFrame) -> DataFrame:
-    """One record row per loaded file: the durable list of ingested files."""
-    return rows.groupBy("source_file", "load_ts").agg(F.count(F.lit(1)).cast("int").alias("documents")).select(
-        "source_file", folder_date(F.col("source_file")).alias("file_date"), "documents", "load_ts")
+def ingest_record(shaped: DataFrame, load_ts: Column) -> DataFrame:
+    """One record row per file that was looked at, with its number of documents."""
+    return shaped.select("source_file", folder_date(F.col("source_file")).alias("file_date"),
+                         F.size("docs").cast("int").alias("documents"), load_ts.alias("load_ts"))
 
 
-def load(lake, files: DataFrame, as_of, loaded_sources: DataFrame | None = None) -> DataFrame:
+def loaded_sources(lake) -> DataFrame:
+    """``source_file`` of every file the lake has dealt with."""
+    bad = lake.read(lake.quarantine).select(relative_to_raw(F.col("file_path")).alias("source_file"))
+    without_documents = lake.read(lake.ingested).where("documents = 0").select("source_file")
+    return lake.read_bronze().select("source_file").unionByName(bad).unionByName(without_documents).distinct()
+
+
+def load(lake, files: DataFrame, as_of, loaded_before: DataFrame | None = None) -> DataFrame:
     """Append not-yet-loaded files to the lake's bronze table; return the new rows.
 
-    ``loaded_sources`` defaults to the lake's ingest record. The files are
-    parsed once into a checkpoint, so the append, the record and the caller
-    see the same rows. Quarantined files go to the quarantine table. With
-    nothing new, nothing is written.
+    ``loaded_before`` lists ``source_file`` values loaded elsewhere; they are
+    skipped along with the lake's own. The files are parsed once, so the
+    tables and the caller see the same rows. With nothing new, nothing is
+    written.
     """
-    if loaded_sources is None:
-        loaded_sources = lake.read(lake.ingested)
-    todo = new_files(files, loaded_sources)
-    rows, rejected = parse_files(todo, as_wall_clock(as_of))
+    known = loaded_sources(lake)
+    if loaded_before is not None:
+        known = known.unionByName(loaded_before.select("source_file"))
+    load_ts = as_wall_clock(as_of)
+    shaped = shape_files(new_files(files, known))
+    rows, rejected = _documents(shaped, load_ts), _rejected(shaped, load_ts)
     if not rows.isEmpty():
         lake.append(lake.bronze, rows)
-        lake.append(lake.ingested, ingest_record(rows))
     if not rejected.isEmpty():
         lake.append(lake.quarantine, rejected)
+    if not shaped.isEmpty():
+        lake.append(lake.ingested, ingest_record(shaped, load_ts))
     return rows

@@ -19,17 +19,18 @@ keep speculation off.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import sys
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.casts import as_utc_timestamp
 from stratus.functions.time import local_date
 from stratus.session import ship_with_tasks
 
@@ -37,8 +38,10 @@ from stratus.session import ship_with_tasks
 HISTORY_PATH = "/v1/history.json"
 # Status codes that are retried.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+# Log rows handed on at once, so that a partition's responses are never held together.
+ROWS_PER_CHUNK = 100
 
-LOG_SCHEMA = ("location_id bigint, query string, target_date date, attempt int, status_code int, "
+LOG_SCHEMA = ("response_id bigint, request_id bigint, location_id bigint, query string, target_date date, attempt int, status_code int, "
               "body string, error string, fetched_at timestamp, elapsed_ms int")
 
 
@@ -50,16 +53,25 @@ class Response:
         self.text = text
 
 
-class UrllibTransport:
-    """Plain HTTP(S) GET with the standard library."""
+class HttpTransport:
+    """HTTP(S) GET over one connection that stays open between requests."""
+
+    def __init__(self):
+        self.connection = None
 
     def get(self, url: str, params: dict, timeout: float) -> Response:
-        full = url + "?" + urllib.parse.urlencode(params)
+        parts = urllib.parse.urlsplit(url)
+        if self.connection is None:
+            kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+            self.connection = kind(parts.netloc, timeout=timeout)
         try:
-            with urllib.request.urlopen(full, timeout=timeout) as r:
-                return Response(r.status, r.read().decode("utf-8"))
-        except urllib.error.HTTPError as e:
-            return Response(e.code, e.read().decode("utf-8", "replace"))
+            self.connection.request("GET", f"{parts.path}?{urllib.parse.urlencode(params)}")
+            answer = self.connection.getresponse()
+            return Response(answer.status, answer.read().decode("utf-8"))
+        except Exception:
+            self.connection.close()
+            self.connection = None
+            raise
 
 
 def _redact(text: str, secret: str) -> str:
@@ -72,8 +84,11 @@ def fetch_partition(rows: Iterator[pd.DataFrame], transport_factory: Callable[[]
     """Fetch every request of one partition; yield the attempt log."""
     transport = transport_factory()
     url = base_url.rstrip("/") + HISTORY_PATH
+    columns = [column.split()[0] for column in LOG_SCHEMA.split(", ")]
+    log = lambda out: pd.DataFrame(out, columns=columns).astype(
+        {"status_code": "Int32", "attempt": "int32", "elapsed_ms": "int32"})
+    out = []
     for batch in rows:
-        out = []
         for rec in batch.itertuples(index=False):
             day = pd.Timestamp(rec.target_date).date()
             params = {"key": api_key, "q": rec.query, "dt": day.isoformat(), "aqi": "no"}
@@ -86,32 +101,36 @@ def fetch_partition(rows: Iterator[pd.DataFrame], transport_factory: Callable[[]
                     status, body = int(resp.status), resp.text
                 except TimeoutError as e:
                     error = _redact(f"timeout: {e}", api_key)
-                except OSError as e:
+                except (OSError, http.client.HTTPException, UnicodeDecodeError) as e:
                     error = _redact(f"transport error: {type(e).__name__}", api_key)
                 elapsed = int((time.monotonic() - started) * 1000)
-                out.append((rec.location_id, rec.query, day, attempt, status, body, error,
+                out.append((rec.request_id + attempt, rec.request_id, rec.location_id, rec.query, day, attempt, status, body, error,
                             pd.Timestamp(fetched_at), elapsed))
                 retry = status is None or status in RETRY_STATUSES
                 if not retry or attempt > retries:
                     break
                 sleep(backoff * (2 ** (attempt - 1)))
-        yield pd.DataFrame(out, columns=["location_id", "query", "target_date", "attempt", "status_code",
-                                         "body", "error", "fetched_at", "elapsed_ms"]).astype(
-            {"status_code": "Int32", "attempt": "int32", "elapsed_ms": "int32"})
+            if len(out) >= ROWS_PER_CHUNK:
+                yield log(out)
+                out = []
+    yield log(out)
 
 
 def fetch_history(requests: DataFrame, api_key: str, base_url: str,
-                  transport_factory: Callable[[], object] = UrllibTransport, timeout: float = 10.0,
+                  transport_factory: Callable[[], object] = HttpTransport, timeout: float = 10.0,
                   retries: int = 3, backoff: float = 1.0, partitions: int | None = None) -> DataFrame:
     """The attempt log of fetching every request, computed on the executors.
 
-    Fails early, before any task starts, when the key is missing.
+    Each request of each call has its own ``request_id``, each attempt its
+    ``response_id``. Fails early, before any task starts, when the key is
+    missing.
     """
     if not api_key:
         raise ValueError("the weather service access key is missing")
     if partitions:
         requests = requests.repartition(partitions)
-    cols = requests.select("location_id", "query", "target_date")
+    request_id = F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), "location_id", "query", "target_date"), 1)
+    cols = requests.select(request_id.alias("request_id"), "location_id", "query", "target_date")
     ship_with_tasks(sys.modules[__name__], sys.modules[getattr(transport_factory, "__module__", __name__)])
 
     def run(rows):
@@ -121,8 +140,8 @@ def fetch_history(requests: DataFrame, api_key: str, base_url: str,
 
 
 def run_target_date(run_at, zone: str):
-    """The date a scheduled run fetches: the calendar date of its run time in ``zone``."""
-    return local_date(F.lit(str(run_at)).cast("timestamp"), zone)
+    """The date a scheduled run fetches: the calendar date of its run time (UTC unless it has an offset) in ``zone``."""
+    return local_date(as_utc_timestamp(run_at), zone)
 
 
 def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_root: str, base_url: str,
@@ -131,9 +150,9 @@ def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_r
 
     Returns the manifest: one row per location with the final status and,
     when its document was landed, its folder. The run lands every successful
-    document of the date into that date's folder, replacing it whole, so a
-    rerun (which fetches every location again) leaves no stale document; a
-    run without any success writes nothing.
+    document into new files of that date's folder. What earlier runs landed
+    there stays, so a place that fails in a rerun keeps its document; of
+    repeated ones the merge takes the first. A run without success writes nothing.
     """
     from stratus.operators.requests import body_document, has_day_list
     from stratus.sources.landing import write_documents
@@ -151,7 +170,7 @@ def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_r
     good = manifest.where(F.col("succeeded"))
     landed = not good.isEmpty()
     if landed:
-        write_documents(good.withColumnRenamed("target_date", "file_date"), landing_root)
+        write_documents(good.withColumnRenamed("target_date", "file_date"), landing_root, replace=False)
     return manifest.select(
         "location_id", "query", "target_date", "attempts", "status_code", "succeeded",
         F.when(F.lit(landed) & F.col("succeeded"),

@@ -16,11 +16,12 @@ from stratus.functions.paths import folder_date, relative_to
 from stratus.operators.payload import Doc
 
 
-def write_documents(docs: DataFrame, root: str, day: str = "file_date", body: str = "body") -> None:
+def write_documents(docs: DataFrame, root: str, day: str = "file_date", body: str = "body", replace: bool = True) -> None:
     """Land documents as JSON lines under ``<root>/date=<day>/``.
 
     Each document is re-serialised compactly so it fits on one line. Dates
-    without a document get no folder; dates in ``docs`` are replaced whole.
+    without a document get no folder. Dates in ``docs`` are replaced whole, or
+    with ``replace=False`` get further files beside those they have.
     The body is written as data only: no request parameter (such as the
     access key) is part of a path.
     """
@@ -29,17 +30,19 @@ def write_documents(docs: DataFrame, root: str, day: str = "file_date", body: st
     # date a contiguous run of tasks: few files per date, and a large date
     # is still written by several tasks.
     clustered = lines.withColumn("_h", F.xxhash64("value")).repartitionByRange("date", "_h").drop("_h")
-    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered.write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").text(root))
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
+def read_files(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Every file under ``root`` as ``file_path, content, modified_at, size_bytes``.
 
     ``file_path`` is relative to ``root``. Each file is one row
-    (``wholetext``), so the shape of its content can be judged whole.
+    (``wholetext``), so the shape of its content can be judged whole. With
+    ``day`` only that date's folder is listed and read.
     """
-    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    folder = root if day is None else f"{root.rstrip('/')}/date={day}"
+    raw = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     rel = relative_to(F.col("_metadata.file_path"), root)
     return raw.select(
         rel.alias("file_path"),
@@ -80,17 +83,3 @@ def preview(files: DataFrame, day) -> DataFrame:
         doc.get("location.name", "string").alias("city"),
         doc.get("location.country", "string").alias("country"),
         first.get("date", "string").try_cast("date").alias("first_date"))
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Spread whole-file rows over every core before parsing them.
-
-    A file table stored in few row groups scans as few partitions, and
-    parsing JSON is CPU work per row; a round-robin repartition (the text
-    moves once) lets every core parse. Tables with enough partitions are
-    left as they are.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores)

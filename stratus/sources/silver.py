@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from stratus.functions.casts import as_utc_timestamp
 from stratus.operators.flatten import flatten_hours
 from stratus.operators.merge import keep_first_per_key, new_rows
-from stratus.sources.landing import spread
 from stratus.operators.flatten import SILVER_KEY, SILVER_NAMES
 
 LINEAGE = ("load_ts", "source_file")
@@ -20,40 +18,28 @@ def candidates(as_of, *bronzes: DataFrame) -> DataFrame:
     """Flattened hourly rows of one or more bronze tables, with their lineage.
 
     Bronze tables may hold documents as structs or variants; each is
-    flattened on its own and the rows are unioned. A document yields about
-    24 rows, so a bronze scan with fewer partitions than cores is spread
-    first.
+    flattened on its own and the rows are unioned.
     """
     updated_at = as_utc_timestamp(as_of)
-    flat = [flatten_hours(spread(b), updated_at=updated_at, keep=LINEAGE) for b in bronzes]
+    flat = [flatten_hours(b, updated_at=updated_at, keep=LINEAGE) for b in bronzes]
     return reduce(lambda a, b: a.unionByName(b), flat)
 
 
-def dedupe(rows: DataFrame, keep_key: bool = False) -> DataFrame:
-    """One row per place-hour key: earliest load, smallest file, smallest row.
-
-    With ``keep_key`` the key struct stays (``_key``), so a following merge
-    joins on it without shuffling the rows again.
-    """
-    return keep_first_per_key(rows, SILVER_KEY, list(LINEAGE), SILVER_NAMES, keep_key=keep_key)
+def dedupe(rows: DataFrame) -> DataFrame:
+    """One row per place-hour key: earliest load, smallest file, smallest row."""
+    return keep_first_per_key(rows, SILVER_KEY, list(LINEAGE), SILVER_NAMES)
 
 
 def merge(lake, as_of, *bronzes: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Insert the new place-hour rows of ``bronzes`` into the lake's silver.
 
     ``target`` is what silver holds (defaults to the lake's silver table).
-    Existing rows never change; a replay inserts nothing. The de-duplicated
-    source is cached (a lost block is recomputed from bronze): the date
-    pruning and the anti join both read it, and the join keeps its
-    partitioning on the key, so only the target is shuffled. The inserted
-    rows are checkpointed before the append, so they are fixed before the
-    table they were checked against grows, and the caller sees what was
-    written.
+    Existing rows never change; a replay inserts nothing. The inserted rows
+    are checkpointed before the append, so they are fixed before the table
+    they were checked against grows, and the caller sees what was written.
     """
     target = lake.read_silver() if target is None else target
-    source = dedupe(candidates(as_of, *bronzes), keep_key=True).persist(StorageLevel.MEMORY_AND_DISK)
-    inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
-    source.unpersist()
+    inserted = new_rows(target, candidates(as_of, *bronzes)).checkpoint(eager=True)
     if not inserted.isEmpty():
         lake.append_silver(inserted)
     return inserted

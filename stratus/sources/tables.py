@@ -94,16 +94,17 @@ class Lake:
     def streams(self) -> str:
         return f"{self.bronze_db}.stream_generations"
 
+    def stream_generation(self, stream: str) -> int:
+        """How often a stream was started over."""
+        return self.read(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()[0] or 0
+
     def stream_checkpoint(self, stream: str) -> str:
         """Checkpoint folder of a stream's current generation."""
-        row = self.read(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()
-        generation = row[0] if row and row[0] is not None else 0
-        return f"{self.root}/_checkpoints/{stream}/gen={generation}"
+        return f"{self.root}/_checkpoints/{stream}/gen={self.stream_generation(stream)}"
 
     def reset_stream(self, stream: str) -> None:
         """Start the stream over: the next run consumes its source from the beginning."""
-        row = self.read(self.streams).where(f"stream = '{stream}'").agg({"generation": "max"}).first()
-        generation = (row[0] if row and row[0] is not None else 0) + 1
+        generation = self.stream_generation(stream) + 1
         self.spark.createDataFrame([(stream, generation)], "stream string, generation int").write.insertInto(self.streams)
 
     def create_bronze(self, replace: bool = False) -> None:

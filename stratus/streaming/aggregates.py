@@ -50,20 +50,17 @@ def dashboard_figures(state: DataFrame) -> DataFrame:
 
 
 def request_outcome_changes(log_stream: DataFrame, checkpoint: str, changes_table: str, lake,
-                            dedup_window: str = "2 days") -> None:
+                            generation: int = 0) -> None:
     """Maintain each request's outcome from a stream of fetch attempts.
 
-    Log rows are de-duplicated on ``response_id`` within ``dedup_window`` of
-    fetch time (the state store forgets ids older than that, so its size is
-    bounded by the window), then aggregated per request in update mode: each
-    batch emits the requests it changed, appended with the batch id to
-    ``changes_table``. The outcome itself is duplicate-proof too (distinct
-    attempt numbers, status of the highest attempt), so a copy that arrives
-    after its id was forgotten does not change the answer.
+    Log rows are de-duplicated on ``response_id``, however late they come,
+    then aggregated per request in update mode: each batch emits the requests
+    it changed, appended to ``changes_table``. Its ``batch_id`` also holds the
+    stream's ``generation``, so that results of a stream that was started over
+    count as newer. A replayed batch appends equal rows, which change nothing.
     """
     ok = (F.col("status_code") == 200) & has_day_list(body_document(F.col("body")))
-    per_request = (log_stream.withWatermark("fetched_at", dedup_window)
-                   .dropDuplicatesWithinWatermark(["response_id"])
+    per_request = (log_stream.dropDuplicates(["response_id"])
                    .withColumn("_ok", F.coalesce(ok, F.lit(False)))
                    .groupBy("request_id").agg(
                        F.first("location_id").alias("location_id"), F.first("target_date").alias("target_date"),
@@ -75,10 +72,8 @@ def request_outcome_changes(log_stream: DataFrame, checkpoint: str, changes_tabl
         out = batch.select("request_id", "location_id", "target_date",
                            F.size("_attempts").cast("int").alias("attempts"),
                            F.col("_final.status").alias("final_status"), F.col("_final.ok").alias("succeeded"),
-                           F.lit(batch_id).cast("bigint").alias("batch_id"))
-        existing = lake.read(changes_table).where(F.col("batch_id") == batch_id).limit(1).count()
-        if existing == 0:
-            lake.append(changes_table, out)
+                           F.lit((generation << 40) + batch_id).cast("bigint").alias("batch_id"))
+        lake.append(changes_table, out)
 
     _state_sink(per_request, "update", checkpoint, write_changes)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.casts import as_wall_clock
 from stratus.functions.paths import relative_to
 from stratus.sources import bronze as bronze_load
 
@@ -35,26 +34,14 @@ def ingest(lake, root: str, as_of, loaded_before: DataFrame | None = None,
     """Run the landing-to-bronze stream until no new file is left.
 
     ``loaded_before`` lists ``source_file`` values bronze held before the
-    stream (for example from an earlier batch load); they are skipped along
-    with the lake's own ingest record. Each micro-batch parses its files,
-    appends the documents to bronze, records the files and quarantines the
-    invalid ones. A replayed batch finds its files in the record and adds
-    nothing, so ingestion is exactly once across stops and restarts.
+    stream (for example from an earlier batch load). Each micro-batch is one
+    bronze load, which skips what the lake holds, so a replayed batch adds
+    nothing and ingestion is exactly once across stops and restarts.
     """
     spark = lake.spark
-    load_ts = as_wall_clock(as_of)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        known = lake.read(lake.ingested).select("source_file")
-        if loaded_before is not None:
-            known = known.unionByName(loaded_before.select("source_file"))
-        todo = bronze_load.new_files(batch, known)
-        rows, rejected = bronze_load.parse_files(todo, load_ts)
-        if not rows.isEmpty():
-            lake.append(lake.bronze, rows)
-            lake.append(lake.ingested, bronze_load.ingest_record(rows))
-        if not rejected.isEmpty():
-            lake.append(lake.quarantine, rejected)
+        bronze_load.load(lake, batch, as_of, loaded_before)
 
     query = (landing_stream(spark, root, files_per_batch).writeStream
              .foreachBatch(load_batch)

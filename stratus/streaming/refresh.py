@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from stratus.operators.merge import new_rows
 from stratus.sources import silver as silver_jobs
 
 
@@ -13,26 +11,18 @@ def refresh(lake, bronze_source: DataFrame, as_of, base_silver: DataFrame | None
     """Merge new bronze rows into the lake's silver until the stream is drained.
 
     ``bronze_source`` is a streaming DataFrame of bronze rows (documents
-    with ``source_file`` and ``load_ts``), read in load order. Each batch is
-    flattened, reduced to one row per place-hour key and anti-joined with
-    silver (``base_silver`` plus the lake's silver), so keys inserted by
-    earlier batches or by a replay of the same batch are not inserted again.
-    An empty batch writes nothing.
+    with ``source_file`` and ``load_ts``). Of one key's rows the earliest load
+    wins, whatever order the files arrive in, so leave the source without a
+    file limit: all that is available is then one batch, ordered by load time
+    within. Keys that silver (``base_silver`` plus the lake's) holds already,
+    also from a replay of the same batch, are not inserted again. An empty
+    batch writes nothing.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
         target = lake.read_silver()
-        if base_silver is not None:
-            target = base_silver.unionByName(target)
-        source = silver_jobs.dedupe(silver_jobs.candidates(as_of, batch), keep_key=True).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        inserted = new_rows(target, source, order_by=None).checkpoint(eager=True)
-        source.unpersist()
-        if not inserted.isEmpty():
-            lake.append_silver(inserted)
-        batch.unpersist()
+        silver_jobs.merge(lake, as_of, batch, target=target if base_silver is None else base_silver.unionByName(target))
 
     query = (bronze_source.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", lake.stream_checkpoint("silver_refresh"))

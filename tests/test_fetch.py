@@ -31,7 +31,7 @@ class Scripted:
 
 def run(statuses, retries=3):
     transport = Scripted(statuses)
-    req = pd.DataFrame({"location_id": [1], "query": ["Alpha"], "target_date": [dt.date(2024, 1, 1)]})
+    req = pd.DataFrame({"request_id": [100], "location_id": [1], "query": ["Alpha"], "target_date": [dt.date(2024, 1, 1)]})
     out = list(fetch.fetch_partition(iter([req]), lambda: transport, "http://service", KEY, 10.0, retries, 1.0,
                                      sleep=lambda s: None))
     return pd.concat(out), transport

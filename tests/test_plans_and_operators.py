@@ -159,10 +159,12 @@ def test_merge_is_an_equi_anti_join_on_a_pruned_target(spark):
     from stratus.operators.merge import new_rows
     from stratus.sources import silver as silver_jobs
     tables = data_dir("sf0.01")
-    src = silver_jobs.dedupe(silver_jobs.candidates("2024-12-02 18:00:00", read_table(spark, tables, "bronze_payloads")))
-    plan = plan_of(new_rows(read_table(spark, tables, SILVER), src, order_by=None))
+    src = silver_jobs.candidates("2024-12-02 18:00:00", read_table(spark, tables, "bronze_payloads"))
+    plan = plan_of(new_rows(read_table(spark, tables, SILVER), src))
     assert "LeftAnti" in plan and "NestedLoopJoin" not in plan
-    assert "date#" in plan and "INSET" in plan
+    # Only the rows that survive the anti join are de-duplicated, on the join's own partitioning.
+    assert plan.index("Aggregate") < plan.index("LeftAnti")
+    assert "GreaterThanOrEqual(date," in plan and "LessThanOrEqual(date," in plan
 
 
 def test_coordinate_conflicts_list_every_source_of_a_conflicting_place(spark):
