@@ -56,8 +56,10 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_role: str =
     ``messages`` has ``tree_id``, ``message_id`` (unique), ``parent_id``,
     ``role``, ``text`` and ``score`` (NULL: 0). NULL roles and texts count as
     empty. Spans hold start and length in characters and cover the texts of
-    ``trained_role`` alone. Ties in score go to the smaller leaf id.
+    ``trained_role`` alone. Ties in score go to the smaller leaf id. Other
+    columns are ignored.
     """
+    messages = messages.select("tree_id", "message_id", "parent_id", "role", "text", "score")
     steps = leaf_paths(messages).select("leaf", F.posexplode("path").alias("at", "id"))
     rows = stage(steps.join(messages, F.col("id") == F.col("message_id")).select(
         "tree_id", "leaf", "at", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),

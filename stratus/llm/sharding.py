@@ -22,8 +22,10 @@ def shard_by_bytes(sized: DataFrame, order: list[str], shards: int) -> DataFrame
 
     Shards are contiguous in ``order`` (NULLs first) and their summed sizes
     differ by at most the size of a row or two. Equal rows are
-    interchangeable; an empty table stays empty.
+    interchangeable; an empty table stays empty. Columns named ``shard`` or
+    ``slot`` are replaced.
     """
+    sized = sized.drop("shard", "slot")
     partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = stage(sized.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
                    .withColumn("_at", F.monotonically_increasing_id()), "shard-rows")

@@ -88,10 +88,11 @@ def compare(rows: DataFrame, text: str, others: list[str], at_least: float = 0.0
     """``rows`` with the fingerprint of ``text`` and, for each other text column, its fingerprint and likeness.
 
     New columns are ``fingerprint``, ``<other>_fingerprint`` and
-    ``near_<other>``; the texts themselves are dropped. A likeness below
-    ``at_least`` is given as 0.
+    ``near_<other>``, which replace columns of these names; the texts
+    themselves are dropped. A likeness below ``at_least`` is given as 0.
     """
-    kept = [c for c in rows.columns if c not in (text, *others)]
+    made = {"fingerprint", *(n for o in others for n in (f"{o}_fingerprint", f"near_{o}"))}
+    kept = [c for c in rows.columns if c not in (text, *others) and c not in made]
     new = "".join(f", {o}_fingerprint string, near_{o} double" for o in others)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*kept).schema)
 

@@ -30,9 +30,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     without a day are ignored.
     """
     later = Window.partitionBy("list", "domain").orderBy("changed_on", F.desc("listed"))
-    spans = changes.where("changed_on is not null").withColumn("valid_to", F.lead("changed_on").over(later))
+    dated = changes.where("changed_on is not null").withColumn("domain", F.lower("domain"))
+    spans = dated.withColumn("valid_to", F.lead("changed_on").over(later))
     return spans.where(F.col("listed") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_on")))).select(
-        "list", F.lower("domain").alias("domain"), F.col("changed_on").alias("valid_from"), "valid_to")
+        "list", "domain", F.col("changed_on").alias("valid_from"), "valid_to")
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``captures`` has ``url`` and ``fetched_at``. An entry covers its domain and
     all subdomains. Captures without a host or a fetch time match no entry.
+    Columns with the names of the results are replaced.
     """
+    captures = captures.drop("lists", "blocked", "_day")
     rows = captures.withColumns({"host": host_of(captures["url"]), "_day": F.to_date("fetched_at")})
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))

@@ -102,37 +102,43 @@ def parse_record(data: bytes) -> tuple:
 
 
 def unpack(data: bytes) -> tuple[str, bytes]:
-    """``('record', content)`` of a whole member, ``('part', data)`` of one that goes on, ``('other', data)`` if it is none."""
+    """What ``data`` is: a whole ``record`` (with its content), the ``start`` of one, too ``short`` to tell, or ``other``."""
     stream = zlib.decompressobj(31)
     try:
         content = stream.decompress(data)
     except zlib.error:
         return "other", data
-    if stream.eof:
-        return ("record", content) if content.startswith(b"WARC/") else ("other", data)
-    return ("part", data) if content[:5] == b"WARC/"[:len(content)] else ("other", data)
+    if len(content) < 5 and not stream.eof:
+        return "short", data
+    if not content.startswith(b"WARC/"):
+        return "other", data
+    return ("record", content) if stream.eof else ("start", data)
 
 
-def join_pieces(pieces: Iterator[bytes]) -> Iterator[tuple[str, bytes]]:
+def join_pieces(pieces: Iterator[bytes], file_start: bool) -> Iterator[tuple[str, bytes]]:
     """Records of a byte range from the pieces between its magics; at its ends, parts of records that reach beyond.
 
-    Damaged members are skipped.
+    What comes before the first record is the rest (``lead``) of one of the
+    range before, and a record without an end is a ``tail``. Damaged members
+    are skipped.
     """
-    held, started = b"", False
+    if file_start:
+        next(pieces, None)  # nothing, or what stands before the first magic of a file
+    held, begun = b"", file_start
     for piece in pieces:
-        if not piece and not held:
-            continue
         kind, data = unpack(held + MAGIC + piece)
         if kind == "other" and held:
+            if not begun:
+                yield "lead", held
             kind, data = unpack(MAGIC + piece)
-        held = data if kind == "part" else b""
+        if kind == "other" and not begun:
+            yield "lead", data
         if kind == "record":
             yield kind, data
-        elif kind == "other" and not started:
-            yield "lead", data  # the rest of a record of the range before
-        started = started or kind != "other"
+        held = data if kind in ("start", "short") else b""
+        begun = begun or kind in ("start", "record")
     if held:
-        yield "tail", held
+        yield ("tail" if begun else "lead"), held
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -149,7 +155,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         rows = (row for batch in batches for row in zip(batch["file"], batch["start"], batch["piece"]))
         out = []
         for (file, start), own in groupby(rows, key=lambda row: row[:2]):
-            for nth, (kind, data) in enumerate(join_pieces(row[2] for row in own)):
+            for nth, (kind, data) in enumerate(join_pieces((row[2] for row in own), start == 0)):
                 out.append((kind, file, start, nth, None, *parse_record(data)) if kind == "record"
                            else (kind, file, start, nth, data, *[None] * 7))
                 if len(out) == 500:
@@ -164,9 +170,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         held, out = b"", []
         for kind, part in zip(parts["kind"], parts["part"]):
             held = part if kind == "tail" else held + part
-            if unpack(held)[0] == "record":
-                out.append(parse_record(unpack(held)[1]))
-                held = b""
+            while held and unpack(held)[0] == "record":
+                stream = zlib.decompressobj(31)
+                out.append(parse_record(stream.decompress(held)))
+                held = stream.unused_data  # a start that looked like the rest of the record before
         return pd.DataFrame(out, columns=names[5:])
 
     # Records cut where a chance magic met the edge of a range: very few, joined per file.
