@@ -42,11 +42,13 @@ def leaf_paths(messages: DataFrame) -> DataFrame:
         "id", "up", F.array("id").alias("path"), F.col("replied").isNull().alias("leaf")), "chat-paths")
     waiting, before = paths.where("up is not null").count(), -1
     while waiting and waiting != before:
+        # Only messages still short of their root are joined; the others stay where they were written.
         above = paths.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("path").alias("_path"))
-        paths = stage(paths.join(above, F.col("up") == F.col("_id"), "left").select(
-            "id", F.col("_up").alias("up"), "leaf",
-            F.concat(F.coalesce("_path", F.array().cast(paths.schema["path"].dataType)), "path").alias("path")), "chat-paths")
-        before, waiting = waiting, paths.where("up is not null").count()
+        moved = stage(paths.where("up is not null").join(above, F.col("up") == F.col("_id"), "left").select(
+            "id", F.col("_up").alias("up"), F.concat(
+                F.coalesce("_path", F.array().cast(paths.schema["path"].dataType)), "path").alias("path"), "leaf"), "chat-paths")
+        paths = paths.where("up is null").unionByName(moved)
+        before, waiting = waiting, moved.where("up is not null").count()
     return paths.where("leaf and up is null").select(F.col("id").alias("leaf"), "path")
 
 
