@@ -29,6 +29,7 @@ THRESHOLD = 0.8
 RECALL = 0.999
 SMALL_BUCKET = 24
 MAX_SPLITS = 3
+PROFILE = 32
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -61,17 +62,22 @@ def runs_for(recall: float) -> int:
 
 
 def _sets(docs: DataFrame, runs: int) -> DataFrame:
-    """Every document with the key of its exact text, its shingles and its first buckets in all runs."""
+    """Every document with the key of its exact text, its shingles and its first buckets in all runs.
+
+    ``profile`` counts the shingles by the last bits of their hash.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["tokens"] = batch.pop("text").map(shingles)
             batch["buckets"] = batch["tokens"].map(
                 lambda t: np.unique(np.concatenate([sampled_buckets(t, (r + 1) << 40) for r in range(runs)])))
+            batch["profile"] = batch["tokens"].map(lambda t: np.bincount(t & (PROFILE - 1), minlength=PROFILE).astype("int32"))
             batch["doc_id"] = batch["doc_id"].astype("Int64")
             yield batch
 
     return docs.select(F.col("doc_id").cast("long"), text_key(docs).alias("node"), "text").mapInPandas(
-        run, "doc_id long, node long, tokens array<int>, buckets array<long>")
+        run, "doc_id long, node long, tokens array<int>, buckets array<long>, profile array<int>").withColumn(
+        "row", F.monotonically_increasing_id())
 
 
 def text_key(docs: DataFrame):
@@ -79,14 +85,18 @@ def text_key(docs: DataFrame):
     return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
 
 
-def _split(members: DataFrame) -> DataFrame:
+def _split(large: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of large buckets in the smaller buckets that their further tokens choose."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["bucket"] = [sampled_buckets(t, b) for t, b in zip(batch.pop("tokens"), batch["bucket"])]
+            batch["bucket"] = [np.unique(np.concatenate([sampled_buckets(t, int(path)) for path in paths]))
+                               for t, paths in zip(batch.pop("tokens"), batch.pop("paths"))]
             yield batch.explode("bucket").dropna().astype("int64")
 
-    return members.select("bucket", "node", "size", "tokens").mapInPandas(run, "bucket long, node long, size long")
+    # A text is in a few large buckets of each run at most, so its paths travel to its tokens.
+    paths = stage(large.groupBy(F.col("node").alias("_node")).agg(F.collect_set("bucket").alias("paths")), "join-paths")
+    members = with_lookup(sets, paths, {"node": "_node"}, max_rows=200_000).where("paths is not null")
+    return members.select("node", "size", "tokens", "paths").mapInPandas(run, "node long, size long, bucket long")
 
 
 def _similar_sizes(a, b, threshold: float):
@@ -111,30 +121,40 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: float) -> DataFr
             F.least("node", leader).alias("a"), F.greatest("node", leader).alias("b")))
         if split == MAX_SPLITS or large.isEmpty():
             break
-        members = stage(_split(large.join(sets.drop("size"), "node")), "join-splits").distinct()
+        members = stage(_split(large, sets), "join-splits")
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
     return pairs.distinct()
 
 
+def _rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row with its whole set for each of ``nodes``, without moving the sets as long as the nodes are few."""
+    chosen = rows.select("node", "row").join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("_row"))
+    chosen = stage(chosen.select("_row", F.lit(True).alias("wanted")), "join-rows")
+    found = with_lookup(rows.select("row", "node", "tokens", "profile"), chosen, {"row": "_row"}, max_rows=1_000_000)
+    return found.where("wanted").select("node", "tokens", "profile", F.size("tokens").cast("long").alias("size"))
+
+
 def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
     """``(documents, links)``: each document with its text's key, and the verified links between different texts."""
     rows = stage(_sets(docs, runs_for(recall)), "join-sets")
     members = rows.select("node", F.size("tokens").cast("long").alias("size"), F.explode("buckets").alias("bucket")).distinct()
     met = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stage(members.join(met, "bucket"), "join-members")
-    # Only texts that share a bucket with another one are looked at again.
-    wanted = stage(members.select(F.col("node").alias("_node")).distinct().withColumn("wanted", F.lit(True)), "join-nodes")
-    sets = stage(with_lookup(rows.select("node", "tokens"), wanted, {"node": "_node"}, max_rows=1_000_000).where("wanted")
-                 .groupBy("node").agg(F.first("tokens").alias("tokens")).withColumn("size", F.size("tokens").cast("long")),
-                 "join-candidates")
-    pairs = _candidates(members, sets, threshold)
-    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("ta"), F.col("size").alias("na"))
-    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("tb"), F.col("size").alias("nb"))
+    # Only texts that share a bucket with another one are looked at again, each in one of its rows.
+    sets = _rows_of(rows, members.select("node"))
+    pairs = stage(_candidates(members, sets, threshold), "join-pairs")
+    # Two sets share at most the smaller count of each part of their profiles. That rules out most pairs cheaply.
+    a, b = (sets.select(F.col("node").alias(x), F.col("profile").alias("p" + x), F.col("size").alias("n" + x)) for x in "ab")
+    most = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    both = F.col("na") + F.col("nb")
+    close = stage(pairs.join(a, "a").join(b, "b").where(most >= threshold * (both - most)).select("a", "b"), "join-close")
+    wanted = _rows_of(rows, close.select(F.col("a").alias("node")).unionAll(close.select("b")))
+    a, b = (wanted.select(F.col("node").alias(x), F.col("tokens").alias("t" + x)) for x in "ab")
     common = F.size(F.array_intersect("ta", "tb"))
-    verified = pairs.join(left, "a").join(right, "b").where(_similar_sizes(F.col("na"), F.col("nb"), threshold)).where(
-        common >= threshold * (F.col("na") + F.col("nb") - common))
+    verified = close.join(a, "a").join(b, "b").where(
+        common >= threshold * (F.size("ta") + F.size("tb") - common))
     return rows.select("doc_id", "node"), stage(verified.select("a", "b"), "join-links")
 
 
