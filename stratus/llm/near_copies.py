@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from math import ceil, exp, log
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ RECALL = 0.999
 SMALL_BUCKET = 24
 MAX_SPLITS = 3
 PROFILE = 32
+ROWS_AT_ONCE = 250
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -61,21 +62,28 @@ def runs_for(recall: float) -> int:
     return ceil(log(1 - recall) / log(1 - twice))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that a worker holds the Python objects of few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _sets(docs: DataFrame, runs: int) -> DataFrame:
     """Every document with the key of its exact text, its shingles and its first buckets in all runs.
 
     ``profile`` counts the shingles by the last bits of their hash.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["tokens"] = batch.pop("text").map(shingles)
-            batch["buckets"] = batch["tokens"].map(
-                lambda t: np.unique(np.concatenate([sampled_buckets(t, (r + 1) << 40) for r in range(runs)])))
-            batch["profile"] = batch["tokens"].map(lambda t: np.bincount(t & (PROFILE - 1), minlength=PROFILE).astype("int32"))
-            batch["doc_id"] = batch["doc_id"].astype("Int64")
-            yield batch
-
-    return docs.select(F.col("doc_id").cast("long"), text_key(docs).alias("node"), "text").mapInPandas(
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            tokens = [shingles(text) for text in batch["text"].to_pylist()]
+            buckets = [np.unique(np.concatenate([sampled_buckets(t, (r + 1) << 40) for r in range(runs)])) for t in tokens]
+            profile = [np.bincount(t & (PROFILE - 1), minlength=PROFILE) for t in tokens]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "node": batch["node"], "tokens": pa.array(tokens, pa.list_(pa.int32())),
+                "buckets": pa.array(buckets, pa.list_(pa.int64())), "profile": pa.array(profile, pa.list_(pa.int32()))})
+
+    return docs.select(F.col("doc_id").cast("long"), text_key(docs).alias("node"), "text").mapInArrow(
         run, "doc_id long, node long, tokens array<int>, buckets array<long>, profile array<int>").withColumn(
         "row", F.monotonically_increasing_id())
 
@@ -87,16 +95,19 @@ def text_key(docs: DataFrame):
 
 def _split(large: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of large buckets in the smaller buckets that their further tokens choose."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["bucket"] = [np.unique(np.concatenate([sampled_buckets(t, int(path)) for path in paths]))
-                               for t, paths in zip(batch.pop("tokens"), batch.pop("paths"))]
-            yield batch.explode("bucket").dropna().astype("int64")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            chosen = [np.unique(np.concatenate([sampled_buckets(t, int(path)) for path in paths])) for t, paths in zip(
+                batch["tokens"].to_numpy(zero_copy_only=False), batch["paths"].to_numpy(zero_copy_only=False))]
+            times = [len(buckets) for buckets in chosen]
+            yield pa.RecordBatch.from_pydict({
+                "node": np.repeat(batch["node"].to_numpy(), times), "size": np.repeat(batch["size"].to_numpy(), times),
+                "bucket": np.concatenate(chosen)})
 
     # A text is in a few large buckets of each run at most, so its paths travel to its tokens.
     paths = stage(large.groupBy(F.col("node").alias("_node")).agg(F.collect_set("bucket").alias("paths")), "join-paths")
     members = with_lookup(sets, paths, {"node": "_node"}, max_rows=200_000).where("paths is not null")
-    return members.select("node", "size", "tokens", "paths").mapInPandas(run, "node long, size long, bucket long")
+    return members.select("node", "size", "tokens", "paths").mapInArrow(run, "node long, size long, bucket long")
 
 
 def _similar_sizes(a, b, threshold: float):
