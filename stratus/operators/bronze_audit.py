@@ -119,15 +119,11 @@ def condition_codes(bronze: DataFrame) -> DataFrame:
 
     rows = flatten_hours(bronze, hour_fields={"code": ("condition.code", "int")}).where(F.col("code").isNotNull())
     texts = rows.select("code", normalize_condition(F.col("condition")).alias("text"))
-    per_text = texts.where(F.col("text").isNotNull()).groupBy("code", "text").agg(F.count(F.lit(1)).alias("_n"))
-    named = per_text.groupBy("code").agg(
-        F.count(F.lit(1)).alias("texts"),
-        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("text").alias("t"))).alias("_top"))
-    hours = texts.groupBy("code").agg(F.count(F.lit(1)).alias("hours"))
-    out = hours.join(named, "code", "left")
-    texts_n = F.coalesce(F.col("texts"), F.lit(0))
-    return out.select("code", "hours", texts_n.alias("texts"), F.col("_top.t").alias("top_text"),
-                      (texts_n == 1).alias("consistent"))
+    per_text = texts.groupBy("code", "text").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = F.when(F.col("text").isNotNull(), F.struct((-F.col("_n")).alias("neg"), F.col("text").alias("t")))
+    return per_text.groupBy("code").agg(
+        F.sum("_n").alias("hours"), F.count("text").alias("texts"), F.min(ranked).alias("_top")).select(
+        "code", "hours", "texts", F.col("_top.t").alias("top_text"), (F.col("texts") == 1).alias("consistent"))
 
 
 def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:

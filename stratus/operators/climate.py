@@ -98,16 +98,17 @@ def monthly_climate(silver: DataFrame) -> DataFrame:
 def coverage_report(silver: DataFrame) -> DataFrame:
     """Per place and calendar day of its span: hours held and hours missing of 24.
 
-    Silver is scanned once: the per-day hour counts also give each place's
-    span, which is expanded to every calendar day and joined back.
+    Silver is scanned once: each day held also stands for the missing days up
+    to the place's next one.
     """
     rows = _known_place(silver).where(F.col("date").isNotNull())
     per_day = rows.groupBy(*PLACE, "date").agg(F.countDistinct("hour").alias("hours"))
-    span = per_day.groupBy(*PLACE).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = span.select(*PLACE, F.explode(F.sequence("lo", "hi")).alias("date"))
-    out = days.join(per_day, [*PLACE, "date"], "left")
-    hours = F.coalesce(F.col("hours"), F.lit(0)).cast("int")
-    return out.select(*PLACE, "date", hours.alias("hours"),
+    following = F.lead("date").over(Window.partitionBy(*PLACE).orderBy("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = per_day.select(*PLACE, F.col("date").alias("held"), "hours", last.alias("last")).select(
+        *PLACE, "held", "hours", F.explode(F.sequence("held", "last")).alias("date"))
+    hours = F.when(F.col("date") == F.col("held"), F.col("hours")).otherwise(0).cast("int")
+    return days.select(*PLACE, "date", hours.alias("hours"),
                       F.greatest(F.lit(24) - hours, F.lit(0)).cast("int").alias("missing_hours"))
 
 

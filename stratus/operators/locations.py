@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.text import normalize_query
@@ -25,11 +25,15 @@ def stale_locations(locations: DataFrame, silver: DataFrame, as_of, max_age_days
 
 
 def backfill_requests(locations: DataFrame, silver: DataFrame) -> DataFrame:
-    """Requests for the dates missing inside each active location's silver history."""
+    """Requests for the dates missing inside each active location's silver history.
+
+    Silver is scanned once: missing dates lie between a date held and the place's next one.
+    """
     present = _place_dates(silver).select(F.col("city").alias("name"), "country", "date").distinct()
-    span = present.groupBy("name", "country").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    every_day = span.select("name", "country", F.explode(F.sequence("lo", "hi")).alias("date"))
-    missing = every_day.join(present, ["name", "country", "date"], "left_anti")
+    following = F.lead("date").over(Window.partitionBy("name", "country").orderBy("date"))
+    gaps = present.withColumn("next", following).where(F.datediff("next", "date") > 1)
+    missing = gaps.select("name", "country", F.explode(
+        F.sequence(F.date_add("date", 1), F.date_sub("next", 1))).alias("date"))
     active = locations.where(F.col("active")).select("location_id", "query", "name", "country")
     return active.join(missing, ["name", "country"], "inner").select(
         "location_id", "query", F.col("date").alias("target_date"))
@@ -84,8 +88,8 @@ def coordinate_conflicts(locations: DataFrame, bronze: DataFrame, silver: DataFr
     A place is ``(name, country)`` with both known; only rows with both
     coordinates count. For every place holding more than one distinct
     (lat, lon) pair over the three sources, one row per source and pair
-    with the number of rows carrying it. Each source is first reduced to
-    distinct (place, pair) counts, so the comparison moves little data.
+    with the number of rows carrying it. Each source is scanned once and
+    reduced to distinct (place, pair) counts, so the comparison moves little data.
     """
     from stratus.operators.payload import Doc
 
@@ -104,6 +108,7 @@ def coordinate_conflicts(locations: DataFrame, bronze: DataFrame, silver: DataFr
     counts = reduce(lambda a, b: a.unionByName(b), [
         src.where(known).groupBy("city", "country", "source", "lat", "lon").agg(F.count(F.lit(1)).alias("rows"))
         for src in sources])
-    pairs = counts.groupBy("city", "country").agg(F.countDistinct("lat", "lon").alias("_pairs"))
-    conflicted = pairs.where(F.col("_pairs") > 1).select("city", "country")
-    return counts.join(conflicted, ["city", "country"]).select("city", "country", "source", "lat", "lon", "rows")
+    place = Window.partitionBy("city", "country")
+    pair = F.struct("lat", "lon")
+    differ = counts.withColumn("_differ", F.min(pair).over(place) != F.max(pair).over(place))
+    return differ.where("_differ").select("city", "country", "source", "lat", "lon", "rows")

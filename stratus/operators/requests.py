@@ -68,7 +68,7 @@ def validate_responses(log: DataFrame) -> DataFrame:
 
     Reasons in order: ``timeout``, ``http_<code>``, ``invalid_json``,
     ``bad_shape`` (no non-empty ``location.name`` text or no day array),
-    else ``ok``.
+    else ``ok``. Every log column is kept, ``accepted`` and ``reason`` are added.
     """
     rows = distinct_responses(log)
     doc = body_document(F.col("body"))
@@ -81,20 +81,7 @@ def validate_responses(log: DataFrame) -> DataFrame:
         .when(~F.coalesce(name_ok, F.lit(False)) | ~has_day_list(doc), F.lit("bad_shape"))
         .otherwise(F.lit("ok"))
     )
-    return rows.select("response_id", "request_id", "status_code", reason.alias("reason")).select(
-        "response_id", "request_id", "status_code", (F.col("reason") == "ok").alias("accepted"), "reason")
-
-
-def split_responses(log: DataFrame, verdicts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Responses that may be landed and those that may not, each with its reason.
-
-    Both outputs carry every log column plus ``reason``; they come from one
-    classification (``verdicts``, computed when not given), so a response is
-    in exactly one of them.
-    """
-    verdicts = (validate_responses(log) if verdicts is None else verdicts).select("response_id", "reason", "accepted")
-    rows = distinct_responses(log).join(verdicts, "response_id")
-    return rows.where(F.col("accepted")).drop("accepted"), rows.where(~F.col("accepted")).drop("accepted")
+    return rows.withColumn("reason", reason).withColumn("accepted", F.col("reason") == "ok")
 
 
 def latest_successful_documents(log: DataFrame) -> DataFrame:

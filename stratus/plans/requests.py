@@ -64,16 +64,15 @@ FROM {_RESPONSES_SQL} GROUP BY request_id
 def response_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Each response accepted or rejected, with a reason.
 
-    The accepted and the rejected responses are also written apart, as
-    Parquet under a fresh folder (``accepted/`` and ``rejected/``), the
-    accepted ones being what may be landed.
+    The whole responses are written apart in one pass, as Parquet under a
+    fresh folder (``accepted=true/`` and ``accepted=false/``), the accepted
+    ones being what may be landed.
     """
     folder = new_run_folder(spark, "response_validation")
-    verdicts = req.validate_responses(_log(spark, tables)).checkpoint(eager=True)
-    accepted, rejected = req.split_responses(_log(spark, tables), verdicts)
-    accepted.write.parquet(folder + "/accepted")
-    rejected.write.parquet(folder + "/rejected")
-    return verdicts
+    responses = req.validate_responses(_log(spark, tables))
+    responses.write.partitionBy("accepted").parquet(folder)
+    return spark.read.schema(responses.schema).parquet(folder).select(
+        "response_id", "request_id", "status_code", "accepted", "reason")
 
 
 RESPONSE_VALIDATION_SQL = f"""
