@@ -141,14 +141,13 @@ def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
                 .distinct())
     known = (F.col("city").isNotNull() & F.col("country").isNotNull()
              & F.col("date").isNotNull() & F.col("hour").isNotNull())
-    held = silver.where(known)
-    keys = held.groupBy(*key).agg(F.min("hourly_temp").alias("silver_temp"))
-    values = (held.where(F.col("hourly_temp").isNotNull())
-              .select(*key, F.col("hourly_temp").alias("incoming_temp")).distinct())
-    # Joins and an anti join, never a list of a key's values: a key held by
-    # very many rows stays a matter of partitioning, not of one row's size.
-    return (incoming.join(keys, key, "inner").join(values, [*key, "incoming_temp"], "left_anti")
-            .select(*key, "source_file", "incoming_temp", "silver_temp"))
+    held = silver.where(known).select(*key, F.col("hourly_temp").alias("_held")).distinct()
+    # A key has few distinct temperatures however often it repeats, so the join
+    # stays near the size of its input, and grouping needs no further shuffle.
+    seen = F.coalesce(F.col("_held") == F.col("incoming_temp"), F.lit(False))
+    return (incoming.join(held, key).groupBy(*key, "source_file", "incoming_temp")
+            .agg(F.min("_held").alias("silver_temp"), F.max(seen).alias("_seen"))
+            .where(~F.col("_seen")).drop("_seen"))
 
 
 def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:

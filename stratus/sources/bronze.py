@@ -18,6 +18,7 @@ from stratus.functions.casts import as_wall_clock
 from stratus.functions.json_docs import INVALID, explode_elements, with_documents
 from stratus.functions.paths import folder_date, relative_to_raw
 from stratus.operators.payload import Doc
+from stratus.sources.landing import list_files, read_files
 
 
 def new_files(files: DataFrame, loaded_sources: DataFrame | None) -> DataFrame:
@@ -106,3 +107,18 @@ def load(lake, files: DataFrame, as_of, loaded_before: DataFrame | None = None)
     if not shaped.isEmpty():
         lake.append(lake.ingested, ingest_record(shaped, load_ts))
     return rows
+
+
+def read_new_files(lake, root: str) -> DataFrame:
+    """The files under the landing folder ``root`` that may be new to the lake, with their content.
+
+    The folder is listed first; empty files, which hold nothing to load and are
+    never read, do not count as new. Files last changed before the oldest new one
+    are then left out of the scan, so a refresh does not open what earlier
+    loads have read. ``load`` still skips the known files among the rest.
+    """
+    spark = lake.spark
+    fresh = new_files(list_files(spark, root).where("size_bytes > 0"), loaded_sources(lake))
+    oldest = fresh.agg(F.min(F.unix_micros("modified_at"))).first()[0]
+    files = read_files(spark, root)
+    return files.where(F.lit(False) if oldest is None else F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))

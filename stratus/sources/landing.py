@@ -52,6 +52,13 @@ def read_files(spark: SparkSession, root: str, day=None) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as ``file_path, modified_at, size_bytes``, without opening any."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return listed.select(relative_to(F.col("path"), root).alias("file_path"),
+                         F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"))
+
+
 def file_shapes(files: DataFrame) -> DataFrame:
     """Per file: shape (empty, array, object, lines, invalid) and document count."""
     return with_documents(files).select("file_path", "shape", F.size("docs").cast("int").alias("documents"))

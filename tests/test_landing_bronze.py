@@ -86,3 +86,33 @@ def test_parse_files_sets_load_time(spark):
     rows, rejected = bronze_load.parse_files(files, as_wall_clock("2025-01-15 01:00:00"))
     assert rows.first()["load_ts"].isoformat() == "2025-01-15T01:00:00"
     assert rejected.count() == 0
+
+
+def test_later_loads_leave_files_of_earlier_ones_closed(spark, scratch_dir):
+    root, lake = os.path.join(scratch_dir, "raw"), Lake.create(spark, os.path.join(scratch_dir, "lake"), "t_new")
+
+    def land(name, text, changed_at):
+        path = os.path.join(root, "date=2024-01-01", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write(text)
+        os.utime(path, (changed_at, changed_at))
+
+    def names():
+        files = bronze_load.read_new_files(lake, root)
+        found = sorted(r["file_path"].split("/")[-1] for r in files.collect())
+        bronze_load.load(lake, files, "2025-01-15 01:00:00")
+        return found
+
+    land("a.json", DOC, 1_700_000_000)
+    land("empty.json", "", 1_700_000_001)
+    land("bad.json", DOC[:50], 1_700_000_002)
+    assert names() == ["a.json", "bad.json"]
+    assert names() == []
+    land("c.json", OTHER, 1_700_000_100)
+    assert names() == ["c.json"]
+    # A file that arrives with an old change time is loaded too.
+    land("late.json", OTHER, 1_699_999_000)
+    assert "late.json" in names()
+    assert lake.read_bronze().count() == 3
+    assert lake.read(lake.quarantine).count() == 1
