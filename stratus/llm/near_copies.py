@@ -1,23 +1,22 @@
-"""Near copies by a chosen-path join on five-word shingles.
-
-Texts are sets of shingles. In each run a text samples some of its shingles by
-a shared hash, about ``1 / threshold`` of them, and goes to one bucket for
-each: two similar texts probably sample a common shingle, two others share
-none. Buckets that are still large are split again on further shingles, small
-ones are compared pair by pair. Runs repeat until the chance to miss a similar
-pair falls below the target recall. All candidates are verified on their whole
-sets, so no link is false.
+"""Near copies by an exact Jaccard join on five-word shingles.
+
+Texts are sets of shingles. All sets are sorted in one order, common shingles
+last, and two sets that are similar enough must share one of their first few
+shingles. Each of those is a bucket. Texts of small buckets are compared pair
+by pair. Those of large ones lie in blocks, and whole blocks are compared in
+tasks of their own, which give counts and classes instead of pairs. No similar
+pair is missed, and each one is counted once.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from math import ceil, exp, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
@@ -26,11 +25,13 @@ from stratus.sources.tables import read_table
 
 WORDS = 5
 THRESHOLD = 0.8
-RECALL = 0.999
 SMALL_BUCKET = 24
-MAX_SPLITS = 3
+BLOCK = 256
+COLUMNS_AT_ONCE = 4096
 PROFILE = 32
 ROWS_AT_ONCE = 250
+SAMPLED_TEXTS = 20_000
+COMMON_SHINGLES = 1_000_000
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -47,21 +48,6 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique((mixed >> np.uint64(32)).astype("uint32").view("int32"))
 
 
-def sampled_buckets(tokens: np.ndarray, path: int, threshold: float = THRESHOLD) -> np.ndarray:
-    """Buckets below ``path`` for a set: one per token whose hash is under ``1 / (threshold * size)``."""
-    mixed = (tokens.view("uint32").astype("uint64") + np.uint64(path & (2**64 - 1))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed[mixed <= np.uint64(min(1.0, 1 / (threshold * max(1, len(tokens)))) * (2**64 - 2048))].view("int64")
-
-
-def runs_for(recall: float) -> int:
-    """Runs after which a pair at the threshold has met with probability ``recall``, also in buckets split once."""
-    once = 1 - exp(-1)
-    twice = 1 - exp(-once)
-    return ceil(log(1 - recall) / log(1 - twice))
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in short batches, so that a worker holds the Python objects of few texts at a time."""
     for batch in batches:
@@ -69,22 +55,21 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
-def _sets(docs: DataFrame, runs: int) -> DataFrame:
-    """Every document with the key of its exact text, its shingles and its first buckets in all runs.
+def _sets(docs: DataFrame) -> DataFrame:
+    """Every document with the key of its exact text and its shingles.
 
     ``profile`` counts the shingles by the last bits of their hash.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             tokens = [shingles(text) for text in batch["text"].to_pylist()]
-            buckets = [np.unique(np.concatenate([sampled_buckets(t, (r + 1) << 40) for r in range(runs)])) for t in tokens]
             profile = [np.bincount(t & (PROFILE - 1), minlength=PROFILE) for t in tokens]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "node": batch["node"], "tokens": pa.array(tokens, pa.list_(pa.int32())),
-                "buckets": pa.array(buckets, pa.list_(pa.int64())), "profile": pa.array(profile, pa.list_(pa.int32()))})
+                "profile": pa.array(profile, pa.list_(pa.int32()))})
 
     return docs.select(F.col("doc_id").cast("long"), text_key(docs).alias("node"), "text").mapInArrow(
-        run, "doc_id long, node long, tokens array<int>, buckets array<long>, profile array<int>").withColumn(
+        run, "doc_id long, node long, tokens array<int>, profile array<int>").withColumn(
         "row", F.monotonically_increasing_id())
 
 
@@ -93,50 +78,143 @@ def text_key(docs: DataFrame):
     return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
 
 
-def _split(large: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members of large buckets in the smaller buckets that their further tokens choose."""
+def _common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts hold, sorted, and their counts in a sample of the texts.
+
+    They only set the order of shingles: any order finds all similar pairs, this one with few comparisons.
+    """
+    share = max(1, rows.count() // SAMPLED_TEXTS)
+    sample = rows.where(F.pmod("node", F.lit(share)) == 0).select(F.explode("tokens").alias("token"))
+    counts = sample.groupBy("token").agg(F.count("*").cast("int").alias("n")).where("n > 2")
+    found = counts.orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).toArrow()
+    tokens, n = found["token"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(tokens)
+    return tokens[order], n[order]
+
+
+def first_shingles(tokens: np.ndarray, common: np.ndarray, counts: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
+    """The shingles of a set, rare ones first, of which every set similar to it shares at least one."""
+    rank = np.zeros(len(tokens), "int32")
+    if len(common):
+        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+        rank = np.where(common[at] == tokens, counts[at], 0)
+    n = len(tokens) - ceil(threshold * len(tokens) - 1e-9) + 1 if len(tokens) else 0
+    return tokens[np.lexsort((tokens, rank))[:n]]
+
+
+def _buckets(rows: DataFrame, threshold: float) -> DataFrame:
+    """Texts by their first shingles, as far as another text shares them; ``rest`` counts the shingles from there on."""
+    common, counts = _common_shingles(rows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            chosen = [np.unique(np.concatenate([sampled_buckets(t, int(path)) for path in paths])) for t, paths in zip(
-                batch["tokens"].to_numpy(zero_copy_only=False), batch["paths"].to_numpy(zero_copy_only=False))]
-            times = [len(buckets) for buckets in chosen]
-            yield pa.RecordBatch.from_pydict({
-                "node": np.repeat(batch["node"].to_numpy(), times), "size": np.repeat(batch["size"].to_numpy(), times),
-                "bucket": np.concatenate(chosen)})
-
-    # A text is in a few large buckets of each run at most, so its paths travel to its tokens.
-    paths = stage(large.groupBy(F.col("node").alias("_node")).agg(F.collect_set("bucket").alias("paths")), "join-paths")
-    members = with_lookup(sets, paths, {"node": "_node"}, max_rows=200_000).where("paths is not null")
-    return members.select("node", "size", "tokens", "paths").mapInArrow(run, "node long, size long, bucket long")
-
-
-def _similar_sizes(a, b, threshold: float):
-    return (a >= threshold * b) & (b >= threshold * a)
-
-
-def _candidates(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs of texts that share a small bucket, or a large one with its leader."""
-    found = []
-    for split in range(MAX_SPLITS + 1):
-        # The leader is a member chosen by the bucket's own order of nodes.
-        sizes = members.groupBy(F.col("bucket").alias("_bucket")).agg(
-            F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(F.col("bucket"))).alias("least")).where("n > 1")
-        shared = stage(members.join(sizes, F.col("bucket") == F.col("_bucket")).drop("_bucket"), "join-buckets")
-        small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
-        a, b = small.select("bucket", F.col("node").alias("a"), F.col("size").alias("_a")), small.select(
-            F.col("bucket").alias("_b"), F.col("node").alias("b"), F.col("size").alias("_s"))
-        found.append(a.join(b, (a["bucket"] == b["_b"]) & (a["a"] < b["b"]) & _similar_sizes(
-            F.col("_a"), F.col("_s"), threshold)).select("a", "b"))
-        leader = F.col("least").bitwiseXOR(F.col("bucket"))
-        found.append(large.where(F.col("node") != leader).select(
-            F.least("node", leader).alias("a"), F.greatest("node", leader).alias("b")))
-        if split == MAX_SPLITS or large.isEmpty():
-            break
-        members = stage(_split(large, sets), "join-splits")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
+            sets = batch["tokens"].to_numpy(zero_copy_only=False)
+            first = [first_shingles(t, common, counts, threshold) for t in sets]
+            times, sizes = [len(f) for f in first], np.array([len(t) for t in sets], "int32")
+            if sum(times):
+                size = np.repeat(sizes, times)
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": np.concatenate(first), "node": np.repeat(batch["node"].to_numpy(), times), "size": size,
+                    "rest": size - np.concatenate([np.arange(n, dtype="int32") for n in times])})
+
+    members = rows.select("node", "tokens").mapInArrow(run, "bucket int, node long, size int, rest int")
+    return members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+
+
+def _may_be_similar(rest_a, rest_b, size_a, size_b, threshold: float):
+    """Whether sets of these sizes can be similar if they share nothing before their last ``rest`` shingles."""
+    return F.least(rest_a, rest_b) * (1 + threshold) + 1e-6 >= threshold * (size_a + size_b)
+
+
+def _pairs(small: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs of texts that share a small bucket."""
+    a, b = (small.select(F.col("bucket").alias("k" + x), F.col("node").alias(x), F.col("size").alias("n" + x),
+                         F.col("rest").alias("r" + x)) for x in "ab")
+    return a.join(b, (F.col("ka") == F.col("kb")) & (F.col("a") < F.col("b")) & _may_be_similar(
+        F.col("ra"), F.col("rb"), F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
+
+
+def _blocks(large: DataFrame) -> DataFrame:
+    """The texts of large buckets in blocks of equal length, near copies side by side."""
+    texts = large.groupBy("node").agg(F.min("bucket").alias("key"), F.first("size").alias("size"))
+    texts = stage(texts.orderBy("key", "size", "node").select(
+        "node", F.monotonically_increasing_id().alias("at")), "join-order")
+    part = F.shiftright("at", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = texts.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return stage(texts.join(F.broadcast(parts), part == F.col("part")).select(
+        "node", F.floor(place / BLOCK).cast("long").alias("block")), "join-blocks")
+
+
+def _block_pairs(large: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs of blocks that may hold similar texts, each block also with itself."""
+    ends = large.join(blocks, "node").groupBy("bucket", "block").agg(
+        F.min("size").alias("size"), F.max("rest").alias("rest"))
+    a, b = (ends.select(F.col("bucket").alias("k" + x), F.col("block").alias(x), F.col("size").alias("n" + x),
+                        F.col("rest").alias("r" + x)) for x in "ab")
+    return a.join(b, (F.col("ka") == F.col("kb")) & (F.col("a") <= F.col("b")) & _may_be_similar(
+        F.col("ra"), F.col("rb"), F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
+
+
+def similar_matrix(left: list[np.ndarray], right: list[np.ndarray], threshold: float = THRESHOLD) -> np.ndarray:
+    """For each set of ``left`` and each of ``right``, whether they are similar."""
+    sizes = [np.array([len(t) for t in side]) for side in (left, right)]
+    flat = [np.concatenate(side) for side in (left, right)]
+    owner = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    shared = np.intersect1d(*flat)
+    common = np.zeros((len(left), len(right)), "float32")
+    for start in range(0, len(shared), COLUMNS_AT_ONCE):
+        some = shared[start:start + COLUMNS_AT_ONCE]
+        holds = []
+        for tokens, of, n in zip(flat, owner, sizes):
+            at = np.minimum(np.searchsorted(some, tokens), len(some) - 1)
+            hit = some[at] == tokens
+            matrix = np.zeros((len(n), len(some)), "float32")
+            matrix[of[hit], at[hit]] = 1
+            holds.append(matrix)
+        common += holds[0] @ holds[1].T
+    common = common.astype("float64")
+    return common >= threshold * (sizes[0][:, None] + sizes[1][None, :] - common)
+
+
+def linked_texts(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text of a symmetric matrix its number of links and the first text of its class."""
+    label, before = np.arange(len(similar)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.minimum(label, np.where(similar, label[None, :], len(similar)).min(axis=1))
+        label = label[label]
+    return similar.sum(axis=1), label
+
+
+def _compare_blocks(sets: DataFrame, blocks: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Per pair of blocks and text with links there: their number ``n`` and another text ``b`` of its class, or itself."""
+    def run(table: pa.Table) -> pa.Table:
+        right = table["right"].to_numpy()
+        order = np.argsort(right, kind="stable")
+        nodes, cut = table["node"].to_numpy()[order], int((~right).sum())
+        tokens = table["tokens"].to_numpy()[order]
+        similar = np.zeros((len(nodes), len(nodes)), bool)
+        if cut == len(nodes):
+            similar = similar_matrix(tokens, tokens, threshold)
+            np.fill_diagonal(similar, False)
+        else:
+            similar[:cut, cut:] = similar_matrix(tokens[:cut], tokens[cut:], threshold)
+            similar |= similar.T
+        n, label = linked_texts(similar)
+        return pa.table({"a": nodes[n > 0], "b": nodes[label[n > 0]], "n": n[n > 0].astype("int64")})
+
+    # A block's tasks travel to its texts, so the sets move only once, to the tasks.
+    task = F.struct("a", "b")
+    tasks = pairs.select(F.col("a").alias("_block"), F.struct(task.alias("task"), F.lit(False).alias("right")).alias("t")).unionAll(
+        pairs.where("a < b").select(F.col("b"), F.struct(task.alias("task"), F.lit(True).alias("right"))))
+    tasks = stage(tasks.groupBy("_block").agg(F.collect_list("t").alias("tasks")), "join-tasks")
+    placed = with_lookup(sets.select("node", "tokens"), blocks.withColumnRenamed("node", "_node"), {"node": "_node"}, 1_000_000)
+    dealt = with_lookup(placed.where("block is not null"), tasks, {"block": "_block"}).select(
+        "node", "tokens", F.explode("tasks").alias("t")).select("node", "tokens", "t.task", "t.right")
+    return dealt.groupBy("task").applyInArrow(run, "a long, b long, n long")
 
 
 def _rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -147,15 +225,8 @@ def _rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.where("wanted").select("node", "tokens", "profile", F.size("tokens").cast("long").alias("size"))
 
 
-def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
-    """``(documents, links)``: each document with its text's key, and the verified links between different texts."""
-    rows = stage(_sets(docs, runs_for(recall)), "join-sets")
-    members = rows.select("node", F.size("tokens").cast("long").alias("size"), F.explode("buckets").alias("bucket")).distinct()
-    met = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stage(members.join(met, "bucket"), "join-members")
-    # Only texts that share a bucket with another one are looked at again, each in one of its rows.
-    sets = _rows_of(rows, members.select("node"))
-    pairs = stage(_candidates(members, sets, threshold), "join-pairs")
+def _verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar."""
     # Two sets share at most the smaller count of each part of their profiles. That rules out most pairs cheaply.
     a, b = (sets.select(F.col("node").alias(x), F.col("profile").alias("p" + x), F.col("size").alias("n" + x)) for x in "ab")
     most = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
@@ -164,23 +235,43 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     wanted = _rows_of(rows, close.select(F.col("a").alias("node")).unionAll(close.select("b")))
     a, b = (wanted.select(F.col("node").alias(x), F.col("tokens").alias("t" + x)) for x in "ab")
     common = F.size(F.array_intersect("ta", "tb"))
-    verified = close.join(a, "a").join(b, "b").where(
-        common >= threshold * (F.size("ta") + F.size("tb") - common))
-    return rows.select("doc_id", "node"), stage(verified.select("a", "b"), "join-links")
-
-
-def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    return close.join(a, "a").join(b, "b").where(
+        common >= threshold * (F.size("ta") + F.size("tb") - common)).select("a", "b")
+
+
+def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(documents, degrees, links)``: documents with their text's key, similar texts per text, and links that join each class."""
+    rows = stage(_sets(docs), "join-sets")
+    copies = rows.groupBy(F.col("node").alias("_node")).agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    texts = with_lookup(rows, stage(copies.drop("n"), "join-copies"), {"node": "_node"}, max_rows=1_000_000).where(
+        "first is null or first = row")
+    members = stage(_buckets(texts, threshold), "join-buckets")
+    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+    pairs = stage(_pairs(small, threshold), "join-pairs")
+    sets = _rows_of(rows, pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")))
+    links = _verified(pairs, rows, sets, threshold)
+    blocks = _blocks(large)
+    compared = stage(_block_pairs(large, blocks, threshold), "join-block-pairs")
+    grouped = stage(_compare_blocks(_rows_of(rows, blocks.select("node")), blocks, compared, threshold), "join-groups")
+    # Pairs whose blocks are compared are counted there.
+    a, b = (blocks.select(F.col("node").alias(x), F.col("block").alias("b" + x)) for x in "ab")
+    done = compared.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
+    links = stage(links.join(a, "a", "left").join(b, "b", "left").join(
+        done, (F.least("ba", "bb") == F.col("_a")) & (F.greatest("ba", "bb") == F.col("_b")), "left_anti").select("a", "b"), "join-links")
+    degrees = links.select("a", F.lit(1).alias("n")).unionAll(links.select("b", F.lit(1))).unionAll(grouped.select("a", "n")).groupBy(
+        F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
+    return rows.select("doc_id", "node"), degrees, links.unionAll(grouped.where("a != b").select("a", "b")).distinct()
+
+
+def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every document with its class: texts linked directly or through others, and exact copies.
 
     ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` the number
-    of different texts found similar to this one. In groups of more than
-    ``SMALL_BUCKET`` near copies that no further shingle separates, texts are
-    linked through leaders sampled anew in each run, not to every other one.
+    of different texts similar to this one.
     NULL texts count as empty; all empty texts are copies of each other.
     ``node`` is the key of the exact text, ``label`` that of the whole class.
     """
-    rows, links = similar_texts(docs, threshold, recall)
-    degrees = links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
+    rows, degrees, links = similar_texts(docs, threshold)
     linked = connected_components(links).join(degrees, "node")
     texts = rows.groupBy("node").agg(F.min("doc_id").alias("first")).join(linked, "node", "left").select(
         "node", "first", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -97,6 +97,28 @@ def test_near_copies_equal_brute_force(spark):
     assert kept.count() == len(set(label)) and kept.columns == frame(spark, rows).columns
 
 
+def test_every_link_counts_in_large_groups_and_below_templates(spark):
+    base, rows = prose(77, 300).split(), []
+    for i in range(600):  # all alike, in more than one block
+        edited = list(base)
+        edited[(7 * i) % 290] = f"edit{i}"
+        rows.append((i, " ".join(edited), "en", "a"))
+    template = prose(78, 262)
+    for i in range(150):  # pairs at the threshold, all other texts of the template just below it
+        own = [f"own{i}x{k}" for k in range(42)]
+        rows += [(1000 + 2 * i + j, " ".join([template, *own[:9], *(f"part{i}x{j}x{k}" for k in range(33))]), "en", "a") for j in (0, 1)]
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_copies.near_copy_classes(frame(spark, rows)).collect()}
+    sets = [near_copies.shingles(r[1]) for r in rows]
+    holds = np.zeros((len(rows), len(tokens := np.unique(np.concatenate(sets)))), "float32")
+    for i, own in enumerate(sets):
+        holds[i, np.searchsorted(tokens, own)] = 1
+    common, size = (holds @ holds.T).astype(int), np.array([len(s) for s in sets])
+    similar = common >= 0.8 * (size[:, None] + size - common)
+    assert similar[600:, 600:].sum() == 600 and similar[:600, :600].all()
+    assert {i: n for i, (_, n) in got.items()} == {r[0]: n - 1 for r, n in zip(rows, similar.sum(axis=1).tolist())}
+    assert {i: c for i, (c, _) in got.items()} == {r[0]: rows[j][0] for r, j in zip(rows, similar.argmax(axis=1).tolist())}
+
+
 def test_mix_reaches_its_targets_and_repeats(spark):
     rows = odd_rows() + [(i, prose(i, 50), "en", "big") for i in range(5000, 5200)]
     docs = frame(spark, rows)
