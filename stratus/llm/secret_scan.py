@@ -43,14 +43,20 @@ CLASSES = (
                    (re.compile("[0-9]"), re.compile("[A-Fa-f]")), 20, 3.0),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"),
                    (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 20, 3.8),
+    # Smaller alphabets repeat characters sooner, so their keys reach less.
+    CharacterClass(re.compile(r"(?<![0-9A-Za-z])[0-9a-z]{20,}(?![0-9A-Za-z])"),
+                   (re.compile("[0-9]"), re.compile("[a-z]")), 20, 3.5),
+    CharacterClass(re.compile(r"(?<![0-9A-Za-z])[0-9A-Z]{20,}(?![0-9A-Za-z])"),
+                   (re.compile("[0-9]"), re.compile("[A-Z]")), 20, 3.4),
 )
 
-# Strings that look random and are no secrets.
+# Strings that look random and are no secrets. Only they are left out, not what is joined to them by / = _ or -.
 ALLOWED = (
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUID
-    r"(?i:.*(example|placeholder|changeme|your[_-]?key|xxxxxx).*)",
-    r"(?i:.*(0123456789|abcdefghij).*)",
-    r"sha(1|256|384|512)-.*",  # integrity digest of a public file
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",  # the sample key of public manuals
+    r"(?<![0-9A-Za-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9A-Za-z])",  # UUID
+    # Integrity digest of a public file
+    r"(?<![0-9A-Za-z])sha(?:1-[0-9A-Za-z+/]{27}=|256-[0-9A-Za-z+/]{43}=|384-[0-9A-Za-z+/]{64}|512-[0-9A-Za-z+/]{86}==)",
+    r"(?i:[0-9a-z]*(?:example|placeholder|changeme|your[_-]?key|xxxxxx|0123456789|abcdefghij)[0-9a-z]*)",
 )
 
 
@@ -78,6 +84,15 @@ def entropic_spans(text: str, window: int, bits: float) -> Iterator[tuple[int, i
         yield start, end
 
 
+def _parts_between(allowed: re.Pattern, text: str) -> Iterator[tuple[int, str]]:
+    """What ``text`` holds outside its allowed strings, with the place of each part."""
+    at = 0
+    for m in allowed.finditer(text):
+        yield at, text[at:m.start()]
+        at = m.end()
+    yield at, text[at:]
+
+
 def find_secrets(text: str | None, allowed: re.Pattern = re.compile("|".join(f"(?:{a})" for a in ALLOWED))
                  ) -> list[tuple[int, int, int]]:
     """Spans ``(start, kind index, end)`` in code points, by start and kind; NULL and empty texts have none.
@@ -96,14 +111,16 @@ def find_secrets(text: str | None, allowed: re.Pattern = re.compile("|".join(f"(
     covered = list(spans)
     for kind in CLASSES:
         for m in kind.candidates.finditer(text):
-            found = m.group()
-            if not all(p.search(found) for p in kind.parts) or allowed.fullmatch(found):
+            if not all(p.search(m.group()) for p in kind.parts):
                 continue
-            for a, b in entropic_spans(found, kind.window, kind.bits):
-                a, b = a + m.start(), b + m.start()
-                if not any(s <= a and b <= e for s, _, e in covered):
-                    spans.append((a, 3, b))
-                    covered.append((a, 3, b))
+            for at, found in _parts_between(allowed, m.group()):
+                if not all(p.search(found) for p in kind.parts):
+                    continue
+                for a, b in entropic_spans(found, kind.window, kind.bits):
+                    a, b = a + m.start() + at, b + m.start() + at
+                    if not any(s <= a and b <= e for s, _, e in covered):
+                        spans.append((a, 3, b))
+                        covered.append((a, 3, b))
     return sorted(spans)
 
 

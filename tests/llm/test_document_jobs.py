@@ -51,6 +51,16 @@ def test_secret_formats_entropy_and_allow_list():
     assert kinds("") == kinds(None) == []
 
 
+def test_keys_of_one_letter_case_and_beside_allowed_words_are_found():
+    # Made-up credentials.
+    lower, upper, mixed = "k3v9x0qz7m2p8w4tj6rb5n1c", "K3VXQZ7M2PWTJ6RB5NCHYA4D", "q7Zp2LxV9dKf3RtY8mNbW4sH"
+    for key in (lower, upper, mixed):
+        for text in (f"see {key} here", f"get /example/{key}", f"your_key={key}"):
+            found = [text[a:b] for a, _, b in secret_scan.find_secrets(text)]
+            assert len(found) == 1 and key in found[0]
+    assert secret_scan.find_secrets("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY") == []
+
+
 def test_incremental_entropy_equals_entropy_of_each_window():
     text, window, bits = "aaaaabcdefghijklmnopaaaaaaaabbbbbzyxwvutsrqponmlk", 12, 3.0
 
