@@ -2,7 +2,9 @@
 
 Common words (the, der, les ...) run through all prose but not through menus
 and advertisements. Each one anchors a short chain of the content words that
-follow it; the set of all chains is the document's fingerprint. Two
+follow it. Long stretches without common words (tables, code, other languages)
+are cut at words chosen by their hash, and each piece counts as a chain, so
+every word there has an effect. The set of all chains is the fingerprint. Two
 fingerprints are compared by Jaccard similarity. Sets whose lengths lie too far
 apart cannot be similar, so lengths are divided into partitions of which only
 equal and neighbouring ones are compared, and a comparison ends as soon as the
@@ -29,10 +31,17 @@ ANCHORS = frozenset("""
     al como con de del el ella en es la las lo los más no para por que se su un una y
 """.split())
 CHAIN = 2
+LONG_STRETCH = 8
 WORD = re.compile(r"\w+")
 BLOCKS = 4
 
 
+def _pieces(words: list[str], hashes: np.ndarray) -> list[int]:
+    """Hashes of the pieces of a stretch; a quarter of all words begin one, wherever they stand."""
+    cuts = [0, *(np.flatnonzero(hashes[1:] % 4 == 0) + 1).tolist(), len(words)]
+    return [zlib.crc32(" ".join(words[a:b]).encode()) for a, b in zip(cuts, cuts[1:])]
+
+
 def signatures(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the anchored chains of a text; equal texts give equal sets.
 
@@ -51,13 +60,17 @@ def signatures(text: str | None) -> np.ndarray:
     if not content:
         return np.array([zlib.crc32(text.encode())], dtype="uint32")
     hashes = np.fromiter((zlib.crc32(w.encode()) for w in content), "uint64", len(content))
+    ends = [*starts[1:], len(content)]
+    pieces = [p for a, b in zip(starts, ends) if b - a >= LONG_STRETCH or b - a == len(content)
+              for p in _pieces(content[a:b], hashes[a:b])]
     hashes = np.append(hashes, np.zeros(CHAIN, "uint64"))
     spots = np.array(starts)
     mixed = np.array(anchors, dtype="uint64")
     for i in range(CHAIN):
         mixed = (mixed ^ hashes[spots + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique((mixed[spots < len(content)] >> np.uint64(32)).astype("uint32"))
+    chains = (mixed[spots < len(content)] >> np.uint64(32)).astype("uint32")
+    return np.unique(np.concatenate([chains, np.array(pieces, dtype="uint32")]))
 
 
 def length_partition(length: int, at_least: float) -> int:

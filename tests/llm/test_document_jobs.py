@@ -214,6 +214,17 @@ def test_fingerprints_compare_like_sets(spark):
     assert got[3]["fingerprint"] == got[3]["same_fingerprint"] != got[3]["other_fingerprint"]
 
 
+def test_texts_without_common_words_are_fingerprinted_whole():
+    words = [f"item{i}" for i in range(90)]
+    table = spot_signatures.signatures(" ".join(words))
+    other = spot_signatures.signatures(" ".join(words[:2] + [f"cell{i}" for i in range(88)]))
+    edited = spot_signatures.signatures(" ".join(words[:60] + [f"cell{i}" for i in range(30)]))
+    assert spot_signatures.likeness(table, other, 0.05) < 0.1
+    assert 0.3 < spot_signatures.likeness(table, edited, 0.05) < 0.8
+    assert (len(spot_signatures.signatures("red green blue")) and
+            set(spot_signatures.signatures("red green blue")) != set(spot_signatures.signatures("red green black")))
+
+
 def test_all_stages_bear_odd_and_empty_tables(spark):
     for rows in (odd_rows(), []):
         docs = frame(spark, rows)
