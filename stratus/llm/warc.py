@@ -7,14 +7,15 @@ so a candidate counts only if it decodes to a WARC header; otherwise it
 belongs to the member before it.
 
 Reading and writing go through Spark's own text source with a byte separator,
-so archives may lie in any store that Spark reaches. Names must not end in
-``.gz``, since Spark would then unpack a file as a whole before splitting it.
+so archives may lie in any store that Spark reaches. Spark unpacks files named
+``.gz`` as a whole, so those are read under other names, as links of a view.
 """
 
 from __future__ import annotations
 
 import gzip
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -141,9 +142,21 @@ def join_pieces(pieces: Iterator[bytes], file_start: bool) -> Iterator[tuple[str
         yield ("tail" if begun else "lead"), held
 
 
+def _packed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text source over the files of ``path`` as they are stored, also those named ``.gz``."""
+    reader = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1"))
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    if not any(f.lower().endswith(".gz") for f in files):
+        return reader.text(path)
+    view = f"archives-{uuid.uuid4().hex}"
+    for i, file in enumerate(files):
+        reader = reader.option(f"fs.viewfs.mounttable.{view}.link./{i}.warc", file)
+    return reader.text([f"viewfs://{view}/{i}.warc" for i in range(len(files))])
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under ``path``, see ``RECORD_COLUMNS``; revisit records have no payload."""
-    pieces = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path).select(
+    pieces = _packed_files(spark, path).select(
         F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"))
     schema = f"kind string, file string, start long, nth int, part binary, {RECORD_COLUMNS}"

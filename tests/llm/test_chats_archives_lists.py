@@ -52,6 +52,18 @@ def test_archives_are_read_back_and_hold_equal_payloads_once(spark, scratch_dir)
                 assert gzip.decompress(f.read()).startswith(b"WARC/1.1")
 
 
+def test_archives_named_gz_are_read(spark, scratch_dir):
+    rows = [(i, f"http://a/{i}", os.urandom(2000), "x") for i in range(20)]
+    warc.write_warc(captures(spark, rows), scratch_dir + "/w")
+    os.mkdir(scratch_dir + "/named")
+    for name in os.listdir(scratch_dir + "/w"):
+        if name.startswith("part"):
+            with open(f"{scratch_dir}/w/{name}", "rb") as made, open(f"{scratch_dir}/named/{name}.warc.gz", "wb") as f:
+                f.write(made.read())
+    got = warc.read_warc(spark, scratch_dir + "/named").collect()
+    assert sorted(bytes(r["payload"]) for r in got) == sorted(r[2] for r in rows)
+
+
 def test_records_reach_over_range_ends_and_chance_magics(spark, scratch_dir):
     # Payloads of bare magics, stored without compression, so that candidates abound; ranges far smaller than records.
     members = []
