@@ -66,68 +66,71 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class DoubleArrayTrie:
     """Phrases of equal length, each a row of word codes, below a root for each language.
 
-    The state after word ``w`` in state ``s`` is the slot ``base[s] + w`` if ``owner`` of that slot is ``s``.
+    A word is spelled in digits of one byte. The state after digit ``d`` in
+    state ``s`` is the slot ``base[s] + d``, if ``owner`` of that slot is ``s``.
     """
 
     def __init__(self, langs: np.ndarray, phrases: np.ndarray, ids: np.ndarray):
         self.words = np.unique(phrases)
+        self.digits = range(max(1, (len(self.words).bit_length() + 7) // 8))
         self.roots = {lang: i for i, lang in enumerate(np.unique(langs))}
+        self.base, self.owner = np.zeros(len(self.roots), "int64"), np.full(len(self.roots), 1 << 40)
         labels = np.searchsorted(self.words, phrases) + 1
         state = np.array([self.roots[lang] for lang in langs], dtype="int64")
-        size = len(self.roots) + len(self.words) + 2 + 3 * phrases.size
-        self.base, self.owner = np.zeros(size, "int64"), np.full(size, -1)
-        self.owner[:len(self.roots)] = len(self.owner)
-        for level in range(phrases.shape[1]):
-            state = self._add(state, labels[:, level])
+        for word in range(phrases.shape[1]):
+            for digit in self.digits:
+                state = self._add(state, labels[:, word] >> 8 * digit & 255)
         self.ids = np.full(len(self.base), -1)
         self.ids[state] = ids
 
-    def _add(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Place the distinct transitions of one level; return the new state of each phrase."""
-        arcs, of = np.unique((states << 32) + labels, return_inverse=True)
-        source, label = arcs >> 32, arcs & 0xFFFFFFFF
-        parents, first, n = np.unique(source, return_index=True, return_counts=True)
-        slots, low = np.empty(len(arcs), "int64"), 1
-        for p in np.flatnonzero(n > 1)[np.argsort(-n[n > 1], kind="stable")]:
-            own = label[first[p]:first[p] + n[p]]
-            base = low - int(own[0])
-            while True:
-                if base + own[-1] >= len(self.owner):
-                    self._grow()
-                taken = self.owner[base + own] >= 0
-                if not taken.any():
-                    break
-                base += 1 + int(taken.argmax())
-            self.base[parents[p]] = base
-            self.owner[base + own] = parents[p]
-            slots[first[p]:first[p] + n[p]] = base + own
-            if n[p] < 8:
-                low += 1
-        # A single transition fits wherever a slot is free.
-        single = np.flatnonzero(n == 1)
-        while (free := np.flatnonzero(self.owner < 0)).size < len(single):
-            self._grow()
-        free = free[:len(single)]
-        self.base[parents[single]] = free - label[first[single]]
-        self.owner[free] = parents[single]
-        slots[first[single]] = free
-        return slots[of]
-
-    def _grow(self) -> None:
-        self.base = np.concatenate([self.base, np.zeros_like(self.base)])
-        self.owner = np.concatenate([self.owner, np.full_like(self.owner, -1)])
-
-    def labels(self, codes: np.ndarray) -> np.ndarray:
-        """The label of each word, 0 for words in no phrase."""
+    def _add(self, states: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """Place the distinct transitions of one step; return the new state of each phrase.
+
+        States with many transitions get 256 slots of their own. The others try
+        places by chance, all at once, until none collides.
+        """
+        arcs, of = np.unique((states << 8) + digits, return_inverse=True)
+        digit = arcs & 255
+        parents, parent, n = np.unique(arcs >> 8, return_inverse=True, return_counts=True)
+        base = np.zeros(len(parents), "int64")
+        wide = n > 32
+        base[wide] = len(self.owner) + 256 * np.arange(wide.sum())
+        self._grow(256 * int(wide.sum()))
+        own = wide[parent]
+        self.owner[base[parent[own]] + digit[own]] = parents[parent[own]]
+        self._grow(256 + 3 * int((~own).sum()))
+        draw, open_ = np.random.default_rng(0), np.flatnonzero(~own)
+        while len(open_):
+            base[parent[open_]] = draw.integers(0, len(self.owner) - 255, len(parents))[parent[open_]]
+            slot = base[parent[open_]] + digit[open_]
+            _, same, times = np.unique(slot, return_inverse=True, return_counts=True)
+            collides = np.zeros(len(parents), bool)
+            collides[parent[open_[(self.owner[slot] >= 0) | (times[same] > 1)]]] = True
+            fits = ~collides[parent[open_]]
+            self.owner[slot[fits]] = parents[parent[open_[fits]]]
+            open_ = open_[~fits]
+        self.base[parents] = base
+        return (base[parent] + digit)[of]
+
+    def _grow(self, more: int) -> None:
+        self.base = np.concatenate([self.base, np.zeros(more, "int64")])
+        self.owner = np.concatenate([self.owner, np.full(more, -1)])
+
+    def accept(self, roots: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
+        """The id of the phrase that starts at each word, or -1; all positions move on together."""
         at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[at] == codes, at + 1, 0)
-
-    def advance(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The next state of every position; -1 where there is none."""
-        slot = self.base[states] + labels
-        fits = (states >= 0) & (labels > 0) & (slot >= 0) & (slot < len(self.owner))
-        slot = np.where(fits, slot, 0)
-        return np.where(fits & (self.owner[slot] == states), slot, -1)
+        labels = np.where(self.words[at] == codes, at + 1, 0)
+        live = np.flatnonzero((roots >= 0) & (labels > 0))
+        live = live[live <= len(codes) - length]
+        state = roots[live]
+        for word in range(length):
+            for digit in self.digits:
+                slot = self.base[state] + (labels[live + word] >> 8 * digit & 255)
+                fits = self.owner[slot] == state
+                live, state = live[fits], slot[fits]
+        ids = np.full(len(codes), -1)
+        ids[live] = self.ids[state]
+        return ids
 
 
 def _extensions(texts: DataFrame, trie, length: int, complete: bool) -> DataFrame:
@@ -141,16 +144,14 @@ def _extensions(texts: DataFrame, trie, length: int, complete: bool) -> DataFram
         piece = np.cumsum(_ENDS[data])[starts] if len(starts) else starts
         codes = codes.view("int64")
         root = np.array([t.roots.get(lang, -1) for lang in batch["lang"].to_pylist()])
-        states, labels = root[np.searchsorted(ends, starts, side="right")], t.labels(codes)
-        for k in range(length):
-            states = t.advance(states[:len(labels) - k], labels[k:])
+        ids = t.accept(root[np.searchsorted(ends, starts, side="right")], codes, length)
         # The phrase and the word after it lie in one piece.
         n = max(0, len(codes) - length)
-        found = (states[:n] >= 0) & (piece[:n] == piece[length:])
+        found = (ids[:n] >= 0) & (piece[:n] == piece[length:])
         if complete:
-            found &= states[1:n + 1] >= 0
+            found &= ids[1:n + 1] >= 0
         found = np.flatnonzero(found)
-        return t.ids[states[found]], codes[found + length]
+        return ids[found], codes[found + length]
 
     def counted(made: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, following = (np.concatenate(c) for c in zip(*made))
