@@ -6,8 +6,9 @@ non-blank lines parses on its own. Spark's JSON parser stops after the first
 complete value, so every text is parsed inside an array that ends in a marker:
 only text that is one value to its very end gives two elements.
 
-All work stays in JVM expressions on variants, so a file is parsed once per
-shape test and never leaves the executor that reads it.
+Parsing stays in JVM expressions on variants. Only arrays too long to be one
+value are cut into shorter ones first, which are then parsed in parallel. A key that a
+document repeats holds its last value.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.json_arrays import array_pieces
+
 EMPTY, ARRAY, OBJECT, LINES, INVALID = "empty", "array", "object", "lines", "invalid"
 
 _EDGE_SPACE = r"^\s+|\s+$"
-
-
 _END = "end-of-text"
+#: Longer texts are cut if they are arrays.
+LONG_TEXT = 16_000_000
 
 
 def parse_whole(text: Column) -> Column:
@@ -39,13 +42,34 @@ def _is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def with_documents(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``shape`` (string) and ``docs`` (array<variant>) for a text column.
+def cut_long_arrays(df: DataFrame, content: str, long_text: int) -> DataFrame:
+    """Rows whose text is a long JSON array become several with shorter ones.
+
+    ``first_doc`` is the position of a row's first element in its file. Without
+    long texts, rows stay where they are.
+    """
+    size = F.octet_length(content)
+    listed = F.col("size_bytes") if "size_bytes" in df.columns else size
+    if df.where(listed > long_text).isEmpty():
+        return df.withColumn("first_doc", F.lit(0).cast("long"))
+    pieces = df.withColumn("_pieces", array_pieces(F.when(size > long_text, F.col(content))))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col(content).alias("text")))
+    rows = pieces.withColumn("_piece", F.explode(F.coalesce("_pieces", whole)))
+    # The pieces of a file come from one task and are parsed by many.
+    return rows.withColumns({content: F.col("_piece.text"), "first_doc": F.col("_piece.first")}).drop("_pieces", "_piece").repartition(
+        2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
+def with_documents(df: DataFrame, content: str = "content", long_text: int = LONG_TEXT) -> DataFrame:
+    """Add ``shape`` (string), ``docs`` (array<variant>) and ``first_doc`` for a text column.
 
     ``docs`` holds the file's documents in order: the elements of an outer
     array, the one object, or the value of each non-blank line. It is empty
-    for empty and invalid files.
+    for empty and invalid files. An array longer than ``long_text`` bytes gives several rows;
+    ``first_doc`` says where in the file each one's documents begin.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = cut_long_arrays(df, content, long_text)
     text = F.regexp_replace(F.col(content), _EDGE_SPACE, "")
     staged = (
         df.withColumn("_text", text)
@@ -102,7 +126,13 @@ def explode_elements(df: DataFrame, array, pos: str, value: str, *keep) -> DataF
 
 def explode_documents(df: DataFrame, content: str = "content") -> DataFrame:
     """One row per document with ``doc_index`` (0-based) and ``doc`` (variant)."""
-    return explode_elements(with_documents(df, content), F.col("docs"), "doc_index", "doc").drop("docs")
+    docs = explode_elements(with_documents(df, content), F.col("docs"), "doc_index", "doc").drop("docs")
+    return docs.withColumn("doc_index", F.col("doc_index") + F.col("first_doc")).drop("first_doc")
+
+
+def count_documents(shaped: DataFrame, *file: str) -> DataFrame:
+    """Shape and number of ``documents`` of each ``file`` in the rows of ``with_documents``."""
+    return shaped.groupBy(*file).agg(F.max("shape").alias("shape"), F.sum(F.size("docs")).cast("int").alias("documents"))
 
 
 def json_type(v: Column) -> Column:

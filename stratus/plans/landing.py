@@ -153,7 +153,7 @@ def lenient_json_flatten(spark: SparkSession, tables: str) -> DataFrame:
     Files that parse in no accepted shape give no rows; their paths are
     written apart, as Parquet under a fresh folder (``unparsable/``).
     """
-    shaped = with_documents(_files(spark, tables).select("file_path", "content")).drop("content").checkpoint(eager=True)
+    shaped = with_documents(_files(spark, tables).select("file_path", "content", "size_bytes")).drop("content").checkpoint(eager=True)
     shaped.where(F.col("shape") == INVALID).select("file_path").write.parquet(
         new_run_folder(spark, "lenient_json_flatten") + "/unparsable")
     docs = explode_elements(shaped, F.col("docs"), "doc_index", "doc", "file_path")
@@ -181,7 +181,7 @@ FROM hours
 
 def payload_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Every field path of the landed documents, with document counts and JSON types."""
-    docs = explode_documents(_files(spark, tables).select("file_path", "content"))
+    docs = explode_documents(_files(spark, tables).select("file_path", "content", "size_bytes"))
     ids = docs.select(F.concat_ws("#", "file_path", F.col("doc_index").cast("string")).alias("doc_id"), "doc")
     return fields.inventory(fields.field_paths(ids))
 

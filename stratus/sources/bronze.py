@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.casts import as_wall_clock
-from stratus.functions.json_docs import INVALID, explode_elements, with_documents
+from stratus.functions.json_docs import INVALID, count_documents, explode_elements, with_documents
 from stratus.functions.paths import folder_date, relative_to_raw
 from stratus.operators.payload import Doc
 from stratus.sources.landing import list_files, read_files
@@ -42,8 +42,8 @@ def shape_files(files: DataFrame) -> DataFrame:
 
 def _documents(shaped: DataFrame, load_ts: Column) -> DataFrame:
     good = shaped.where(F.col("shape") != INVALID)
-    return explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file").select(
-        "payload", "source_file", F.col("doc_index").cast("int"), load_ts.alias("load_ts"))
+    return explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file", "first_doc").select(
+        "payload", "source_file", (F.col("doc_index") + F.col("first_doc")).cast("int").alias("doc_index"), load_ts.alias("load_ts"))
 
 
 def _rejected(shaped: DataFrame, load_ts: Column) -> DataFrame:
@@ -75,8 +75,8 @@ def summarize(rows: DataFrame, payload: str = "payload") -> DataFrame:
 
 def ingest_record(shaped: DataFrame, load_ts: Column) -> DataFrame:
     """One record row per file that was looked at, with its number of documents."""
-    return shaped.select("source_file", folder_date(F.col("source_file")).alias("file_date"),
-                         F.size("docs").cast("int").alias("documents"), load_ts.alias("load_ts"))
+    return count_documents(shaped, "source_file").select(
+        "source_file", folder_date(F.col("source_file")).alias("file_date"), "documents", load_ts.alias("load_ts"))
 
 
 def loaded_sources(lake) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.json_docs import INVALID, explode_documents, with_documents
+from stratus.functions.json_docs import INVALID, count_documents, explode_documents, with_documents
 from stratus.functions.paths import folder_date, relative_to
 from stratus.operators.payload import Doc
 
@@ -61,7 +61,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def file_shapes(files: DataFrame) -> DataFrame:
     """Per file: shape (empty, array, object, lines, invalid) and document count."""
-    return with_documents(files).select("file_path", "shape", F.size("docs").cast("int").alias("documents"))
+    return count_documents(with_documents(files), "file_path")
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def inventory(files: DataFrame) -> DataFrame:
 def preview(files: DataFrame, day) -> DataFrame:
     """Documents of one date folder, read in place without loading them."""
     one_day = files.where(F.col("file_path").contains(f"date={day}/"))
-    docs = explode_documents(one_day.select("file_path", "content"))
+    docs = explode_documents(one_day.select("file_path", "content", "size_bytes"))
     doc = Doc(F.col("doc"), is_variant=True)
     first = doc.wrap(F.get(doc.array("forecast.forecastday"), 0))
     return docs.select(
