@@ -15,6 +15,12 @@ def normalize_condition(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, _EDGE_SPACE, ""))
 
 
+def tidy(text: Column) -> Column:
+    """Text without white space around it and with one space for each run of it inside; all of Unicode's white space counts."""
+    # Java's class lacks none of the characters that have the property White_Space.
+    return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), "^ | $", "")
+
+
 def normalize_query(text: Column) -> Column:
     """Query text trimmed, inner runs of white space made one space, lower-cased."""
     squeezed = F.regexp_replace(text, r"\s+", " ")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.text import clock12_minutes, normalize_condition
+from stratus.functions.text import clock12_minutes, normalize_condition, tidy
 from stratus.functions.time import day_number, days_between, from_wall_clock_seconds, wall_clock_seconds
 from stratus.operators.dashboard import per_condition_figures
 
@@ -262,3 +262,15 @@ def hour_gap_fill(silver: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.col("_first"), F.col("_last"), F.lit(3600).cast("bigint"))).alias("h"))
     filled = F.col("ta") + (F.col("tb") - F.col("ta")) * (F.col("h") - F.col("a")) / (F.col("b_s") - F.col("a"))
     return gaps.select(*PLACE, "date", from_wall_clock_seconds(F.col("h")).alias("hour"), filled.alias("filled_temp"))
+
+
+def condition_map(silver: DataFrame) -> DataFrame:
+    """Each raw condition text with the tidy spelling that most rows of the same condition have, and its rows.
+
+    Texts are the same condition if they differ in white space and case alone.
+    """
+    raw = silver.where(F.col("condition").isNotNull()).groupBy(F.col("condition").alias("raw_condition")).agg(
+        F.count(F.lit(1)).alias("rows")).withColumn("_tidy", tidy(F.col("raw_condition")))
+    spellings = raw.groupBy(F.lower("_tidy").alias("_same"), "_tidy").agg(F.sum("rows").alias("n"))
+    chosen = spellings.groupBy("_same").agg(F.min(F.struct((-F.col("n")).alias("n"), F.col("_tidy").alias("t")))["t"].alias("condition"))
+    return raw.join(chosen, F.lower("_tidy") == F.col("_same")).select("raw_condition", "condition", "rows")

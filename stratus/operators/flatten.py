@@ -80,6 +80,12 @@ def flatten_days(df: DataFrame, payload: str = "payload", keep: tuple[str, ...]
     )
 
 
+def document_dates(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``date`` of every forecast day of every document; nothing else is read of them."""
+    days, doc = explode_days(df, payload)
+    return days.select(to_date_text(doc.wrap(F.col("_fd")).get("date", "string")).alias("date"))
+
+
 def flatten_hours(df: DataFrame, updated_at: Column | None = None, payload: str = "payload",
                   keep: tuple[str, ...] = (), strict: bool = False,
                   hour_fields: dict[str, tuple[str, str]] | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from stratus.functions.casts import as_utc_timestamp
-from stratus.operators.flatten import flatten_hours
-from stratus.operators.merge import keep_first_per_key, new_rows
+from stratus.operators.corrections import hours_with_lineage, repaired
+from stratus.operators.flatten import document_dates, flatten_hours
+from stratus.operators.merge import keep_first_per_key, new_rows, prune_to_dates
 from stratus.operators.flatten import SILVER_KEY, SILVER_NAMES
 
 LINEAGE = ("load_ts", "source_file")
@@ -39,15 +40,22 @@ def merge(lake, as_of, *bronzes: DataFrame, target: DataFrame | None = None) ->
     they were checked against grows, and the caller sees what was written.
     """
     target = lake.read_silver() if target is None else target
-    inserted = new_rows(target, candidates(as_of, *bronzes)).checkpoint(eager=True)
+    # The span of dates comes from the day lists, so hours are flattened once.
+    held = prune_to_dates(target, reduce(DataFrame.unionByName, map(document_dates, bronzes)))
+    inserted = new_rows(held, candidates(as_of, *bronzes), prune=False).checkpoint(eager=True)
     if not inserted.isEmpty():
         lake.append_silver(inserted)
     return inserted
 
 
 def rebuild(lake, as_of, *bronzes: DataFrame) -> DataFrame:
-    """Empty silver (schema kept) and rebuild it from all of bronze."""
-    lake.truncate(lake.silver)
-    rows = dedupe(candidates(as_of, *bronzes)).checkpoint(eager=True)
-    lake.append_silver(rows)
-    return rows
+    """Replace all of silver by what a merge of all of bronze into an empty table gives."""
+    lake.replace_silver(dedupe(candidates(as_of, *bronzes)))
+    return lake.read_silver()
+
+
+def repair(lake, as_of, *bronzes: DataFrame) -> DataFrame:
+    """Replace silver by its repaired rows: one per place and hour, with late corrections. A second repair changes nothing."""
+    flat = reduce(DataFrame.unionByName, map(hours_with_lineage, bronzes))
+    lake.replace_silver(repaired(lake.read_silver(), flat, as_of))
+    return lake.read_silver()

@@ -9,9 +9,11 @@ catalog while keeping their schema.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.operators.flatten import SILVER_DDL, SILVER_NAMES
 from stratus.session import new_run_folder
@@ -66,9 +68,18 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.bronze_db}.quarantined_files"
 
+    @property
+    def silver_versions(self) -> str:
+        return f"{self.silver_db}.silver_versions"
+
+    def silver_version(self) -> tuple[int, str]:
+        """Number and table of the silver that holds now; each replacement is the next number."""
+        rows = self.read(self.silver_versions).agg(F.max(F.struct("version", "name")).alias("v")).first()
+        return tuple(rows["v"]) if rows["v"] else (0, f"{self.silver_db}.weather_silver")
+
     @property
     def silver(self) -> str:
-        return f"{self.silver_db}.weather_silver"
+        return self.silver_version()[1]
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, prefix: str = "weather") -> "Lake":
@@ -81,6 +92,7 @@ class Lake:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.ingested} ({INGESTED_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.quarantine} ({QUARANTINE_DDL}) USING parquet")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.streams} (stream STRING, generation INT) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.silver_versions} (version INT, name STRING) USING parquet")
         lake.create_silver()
         return lake
 
@@ -154,6 +166,19 @@ class Lake:
         """
         self.append(self.silver, rows.repartitionByRange("date", "city", "country", "hour"))
 
+    def replace_silver(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of silver's.
+
+        They are written to a table of their own. One row in the list of versions, written
+        last, makes that table silver, so readers find the old rows or the new ones, whenever the
+        job may stop. The old table is kept. ``rows`` may read silver itself. Only one job may write silver at a time.
+        """
+        version, _ = self.silver_version()
+        name = f"{self.silver_db}.weather_silver_{uuid.uuid4().hex[:12]}"
+        self.spark.sql(f"CREATE TABLE {name} ({SILVER_DDL}) USING parquet PARTITIONED BY (date)")
+        self.append(name, rows.repartitionByRange("date", "city", "country", "hour"))
+        self.spark.createDataFrame([(version + 1, name)], "version int, name string").coalesce(1).write.insertInto(self.silver_versions)
+
     def truncate(self, table: str) -> None:
         """Empty a table and keep its schema."""
         self.spark.sql(f"TRUNCATE TABLE {table}")
