@@ -1,51 +1,80 @@
-"""Near copies by an exact Jaccard join on five-word shingles.
-
-Texts are sets of shingles. All sets are sorted in one order, common shingles
-last, and two sets that are similar enough must share one of their first few
-shingles. Each of those is a bucket. Texts of small buckets are compared pair
-by pair. Those of large ones lie in blocks, and whole blocks are compared in
-tasks of their own, which give counts and classes instead of pairs. No similar
-pair is missed, and each one is counted once.
+"""Near copies by a chosen-path join on five-word shingles.
+
+Texts are sets of shingles. A run splits them on a sampled shingle, each part
+on the next one, and so on: texts that still share a part after PATH splits may
+be similar. A similar pair stays together in one run with a known chance at
+least, so runs are repeated until the recall asked for is reached. Texts that ever
+met, directly or through others, form a group. Within groups all sets are compared
+exactly, in tasks of bounded size that return counts and classes, not pairs.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
 from stratus.llm.staging import stage, with_lookup
+from stratus.llm.words import run_codes, word_codes
 from stratus.sources.tables import read_table
 
 WORDS = 5
 THRESHOLD = 0.8
-SMALL_BUCKET = 24
-BLOCK = 256
+RECALL = 0.999
+PATH = 6
+SHORT = 64
+TEXTS_PER_SIDE = 768
 COLUMNS_AT_ONCE = 4096
-PROFILE = 32
 ROWS_AT_ONCE = 250
-SAMPLED_TEXTS = 20_000
-COMMON_SHINGLES = 1_000_000
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words; a shorter text is one run, an empty one none."""
-    tokens = (text or "").encode().split()
-    if not tokens:
-        return np.empty(0, dtype="int32")
-    hashes = np.fromiter(map(zlib.crc32, tokens), dtype="uint64", count=len(tokens))
-    n = max(1, len(tokens) - words + 1)
-    mixed = np.zeros(n, dtype="uint64")
-    for i in range(min(words, len(tokens))):
-        mixed = (mixed ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique((mixed >> np.uint64(32)).astype("uint32").view("int32"))
+    tokens, _ = word_codes(text)
+    return _distinct(run_codes(tokens, min(words, max(1, len(tokens))))) if len(tokens) else np.empty(0, dtype="int32")
+
+
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort((codes >> 32).astype("int32"))
+    return codes[np.append(True, codes[1:] != codes[:-1])] if len(codes) else codes
+
+
+def runs_for(recall: float, threshold: float = THRESHOLD, path: int = PATH) -> int:
+    """How many runs find a pair at the threshold with the chance ``recall``."""
+    return ceil(log(1 - recall) / log(1 - threshold ** path))
+
+
+def _ranks(tokens: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    """A random rank of every shingle for each of the ``odd`` numbers."""
+    rank = tokens.view("uint32").astype("uint64")[:, None] * odd[None, :]
+    rank ^= rank >> np.uint64(32)
+    return rank
+
+
+def chosen_paths(tokens: np.ndarray, runs: int, path: int = PATH) -> np.ndarray:
+    """The code of the path that a set takes in each run.
+
+    A run gives every shingle a random rank and splits on the lowest one of a set, then on
+    the next, so the path is the set of its lowest ones. In short sets the next ones depend on those
+    before, which parts similar sets more often. They get new ranks for each split. Sets
+    of middling size take both kinds of paths, since a similar set may be short or long.
+    """
+    odd = np.random.default_rng(runs).integers(0, 1 << 63, runs * path, dtype="uint64") * np.uint64(2) + np.uint64(1)
+    chosen = []
+    if len(tokens) > SHORT:
+        chosen.append(np.partition(_ranks(tokens, odd[:runs]), path - 1, axis=0)[:path])
+    if 0 < len(tokens) <= SHORT / THRESHOLD:
+        chosen.append(_ranks(tokens, odd).min(axis=0).reshape(path, runs) + np.arange(1, path + 1, dtype="uint64")[:, None])
+    for lowest in chosen:
+        lowest *= np.uint64(0x9E3779B97F4A7C15)
+        lowest ^= lowest >> np.uint64(29)
+    codes = [lowest.sum(axis=0, dtype="uint64") * odd[:runs] for lowest in chosen]
+    return np.concatenate(codes).view("int64") if codes else np.empty(0, "int64")
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,22 +84,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """Every document with the key of its exact text and its shingles.
-
-    ``profile`` counts the shingles by the last bits of their hash.
-    """
+def _sets(docs: DataFrame, runs: int) -> DataFrame:
+    """Every document with the key of its exact text, its shingles and the paths they take."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             tokens = [shingles(text) for text in batch["text"].to_pylist()]
-            profile = [np.bincount(t & (PROFILE - 1), minlength=PROFILE) for t in tokens]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "node": batch["node"], "tokens": pa.array(tokens, pa.list_(pa.int32())),
-                "profile": pa.array(profile, pa.list_(pa.int32()))})
+                "paths": pa.array([chosen_paths(t, runs) for t in tokens], pa.list_(pa.int64()))})
 
     return docs.select(F.col("doc_id").cast("long"), text_key(docs).alias("node"), "text").mapInArrow(
-        run, "doc_id long, node long, tokens array<int>, profile array<int>").withColumn(
-        "row", F.monotonically_increasing_id())
+        run, "doc_id long, node long, tokens array<int>, paths array<long>").withColumn("row", F.monotonically_increasing_id())
 
 
 def text_key(docs: DataFrame):
@@ -78,84 +102,16 @@ def text_key(docs: DataFrame):
     return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
 
 
-def _common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many texts hold, sorted, and their counts in a sample of the texts.
-
-    They only set the order of shingles: any order finds all similar pairs, this one with few comparisons.
-    """
-    share = max(1, rows.count() // SAMPLED_TEXTS)
-    sample = rows.where(F.pmod("node", F.lit(share)) == 0).select(F.explode("tokens").alias("token"))
-    counts = sample.groupBy("token").agg(F.count("*").cast("int").alias("n")).where("n > 2")
-    found = counts.orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).toArrow()
-    tokens, n = found["token"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(tokens)
-    return tokens[order], n[order]
-
-
-def first_shingles(tokens: np.ndarray, common: np.ndarray, counts: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
-    """The shingles of a set, rare ones first, of which every set similar to it shares at least one."""
-    rank = np.zeros(len(tokens), "int32")
-    if len(common):
-        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        rank = np.where(common[at] == tokens, counts[at], 0)
-    n = len(tokens) - ceil(threshold * len(tokens) - 1e-9) + 1 if len(tokens) else 0
-    return tokens[np.lexsort((tokens, rank))[:n]]
-
-
-def _buckets(rows: DataFrame, threshold: float) -> DataFrame:
-    """Texts by their first shingles, as far as another text shares them; ``rest`` counts the shingles from there on."""
-    common, counts = _common_shingles(rows)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            sets = batch["tokens"].to_numpy(zero_copy_only=False)
-            first = [first_shingles(t, common, counts, threshold) for t in sets]
-            times, sizes = [len(f) for f in first], np.array([len(t) for t in sets], "int32")
-            if sum(times):
-                size = np.repeat(sizes, times)
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": np.concatenate(first), "node": np.repeat(batch["node"].to_numpy(), times), "size": size,
-                    "rest": size - np.concatenate([np.arange(n, dtype="int32") for n in times])})
-
-    members = rows.select("node", "tokens").mapInArrow(run, "bucket int, node long, size int, rest int")
-    return members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
-
-
-def _may_be_similar(rest_a, rest_b, size_a, size_b, threshold: float):
-    """Whether sets of these sizes can be similar if they share nothing before their last ``rest`` shingles."""
-    return F.least(rest_a, rest_b) * (1 + threshold) + 1e-6 >= threshold * (size_a + size_b)
-
-
-def _pairs(small: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs of texts that share a small bucket."""
-    a, b = (small.select(F.col("bucket").alias("k" + x), F.col("node").alias(x), F.col("size").alias("n" + x),
-                         F.col("rest").alias("r" + x)) for x in "ab")
-    return a.join(b, (F.col("ka") == F.col("kb")) & (F.col("a") < F.col("b")) & _may_be_similar(
-        F.col("ra"), F.col("rb"), F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
-
-
-def _blocks(large: DataFrame) -> DataFrame:
-    """The texts of large buckets in blocks of equal length, near copies side by side."""
-    texts = large.groupBy("node").agg(F.min("bucket").alias("key"), F.first("size").alias("size"))
-    texts = stage(texts.orderBy("key", "size", "node").select(
-        "node", F.monotonically_increasing_id().alias("at")), "join-order")
-    part = F.shiftright("at", 33)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = texts.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    place = F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    return stage(texts.join(F.broadcast(parts), part == F.col("part")).select(
-        "node", F.floor(place / BLOCK).cast("long").alias("block")), "join-blocks")
-
-
-def _block_pairs(large: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs of blocks that may hold similar texts, each block also with itself."""
-    ends = large.join(blocks, "node").groupBy("bucket", "block").agg(
-        F.min("size").alias("size"), F.max("rest").alias("rest"))
-    a, b = (ends.select(F.col("bucket").alias("k" + x), F.col("block").alias(x), F.col("size").alias("n" + x),
-                        F.col("rest").alias("r" + x)) for x in "ab")
-    return a.join(b, (F.col("ka") == F.col("kb")) & (F.col("a") <= F.col("b")) & _may_be_similar(
-        F.col("ra"), F.col("rb"), F.col("na"), F.col("nb"), threshold)).select("a", "b").distinct()
+def _groups(texts: DataFrame) -> DataFrame:
+    """``(node, label, size)`` of texts that share a path with others, directly or through them."""
+    paths = texts.select("node", F.explode("paths").alias("path"))
+    # Each part is joined through its first text, so a large part gives as many links as it has texts.
+    shared = paths.groupBy("path").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    links = paths.join(stage(shared.drop("last"), "join-parts"), "path").where("node != first").select(
+        F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    groups = stage(connected_components(links), "join-groups")
+    sizes = groups.groupBy(F.col("label").alias("_label")).agg(F.count("*").alias("size"))
+    return stage(groups.join(sizes, F.col("label") == F.col("_label")).select("node", "label", "size"), "join-members")
 
 
 def similar_matrix(left: list[np.ndarray], right: list[np.ndarray], threshold: float = THRESHOLD) -> np.ndarray:
@@ -163,7 +119,8 @@ def similar_matrix(left: list[np.ndarray], right: list[np.ndarray], threshold: f
     sizes = [np.array([len(t) for t in side]) for side in (left, right)]
     flat = [np.concatenate(side) for side in (left, right)]
     owner = [np.repeat(np.arange(len(n)), n) for n in sizes]
-    shared = np.intersect1d(*flat)
+    held = np.sort(np.concatenate(flat[:1] if left is right else flat))
+    shared = np.unique(held[1:][held[1:] == held[:-1]])
     common = np.zeros((len(left), len(right)), "float32")
     for start in range(0, len(shared), COLUMNS_AT_ONCE):
         some = shared[start:start + COLUMNS_AT_ONCE]
@@ -189,78 +146,52 @@ def linked_texts(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return similar.sum(axis=1), label
 
 
-def _compare_blocks(sets: DataFrame, blocks: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of blocks and text with links there: their number ``n`` and another text ``b`` of its class, or itself."""
+def _compare(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Per text with links its number ``n`` and another text ``b`` of its class, or itself, from each task that found some.
+
+    Small groups share a task. The texts of a large one are dealt into sides, and each two sides
+    meet in a task.
+    """
     def run(table: pa.Table) -> pa.Table:
-        right = table["right"].to_numpy()
-        order = np.argsort(right, kind="stable")
-        nodes, cut = table["node"].to_numpy()[order], int((~right).sum())
-        tokens = table["tokens"].to_numpy()[order]
-        similar = np.zeros((len(nodes), len(nodes)), bool)
-        if cut == len(nodes):
-            similar = similar_matrix(tokens, tokens, threshold)
-            np.fill_diagonal(similar, False)
-        else:
-            similar[:cut, cut:] = similar_matrix(tokens[:cut], tokens[cut:], threshold)
-            similar |= similar.T
-        n, label = linked_texts(similar)
-        return pa.table({"a": nodes[n > 0], "b": nodes[label[n > 0]], "n": n[n > 0].astype("int64")})
-
-    # A block's tasks travel to its texts, so the sets move only once, to the tasks.
-    task = F.struct("a", "b")
-    tasks = pairs.select(F.col("a").alias("_block"), F.struct(task.alias("task"), F.lit(False).alias("right")).alias("t")).unionAll(
-        pairs.where("a < b").select(F.col("b"), F.struct(task.alias("task"), F.lit(True).alias("right"))))
-    tasks = stage(tasks.groupBy("_block").agg(F.collect_list("t").alias("tasks")), "join-tasks")
-    placed = with_lookup(sets.select("node", "tokens"), blocks.withColumnRenamed("node", "_node"), {"node": "_node"}, 1_000_000)
-    dealt = with_lookup(placed.where("block is not null"), tasks, {"block": "_block"}).select(
-        "node", "tokens", F.explode("tasks").alias("t")).select("node", "tokens", "t.task", "t.right")
-    return dealt.groupBy("task").applyInArrow(run, "a long, b long, n long")
-
-
-def _rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row with its whole set for each of ``nodes``, without moving the sets as long as the nodes are few."""
-    chosen = rows.select("node", "row").join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("_row"))
-    chosen = stage(chosen.select("_row", F.lit(True).alias("wanted")), "join-rows")
-    found = with_lookup(rows.select("row", "node", "tokens", "profile"), chosen, {"row": "_row"}, max_rows=1_000_000)
-    return found.where("wanted").select("node", "tokens", "profile", F.size("tokens").cast("long").alias("size"))
-
-
-def _verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` whose whole sets are similar."""
-    # Two sets share at most the smaller count of each part of their profiles. That rules out most pairs cheaply.
-    a, b = (sets.select(F.col("node").alias(x), F.col("profile").alias("p" + x), F.col("size").alias("n" + x)) for x in "ab")
-    most = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    both = F.col("na") + F.col("nb")
-    close = stage(pairs.join(a, "a").join(b, "b").where(most >= threshold * (both - most)).select("a", "b"), "join-close")
-    wanted = _rows_of(rows, close.select(F.col("a").alias("node")).unionAll(close.select("b")))
-    a, b = (wanted.select(F.col("node").alias(x), F.col("tokens").alias("t" + x)) for x in "ab")
-    common = F.size(F.array_intersect("ta", "tb"))
-    return close.join(a, "a").join(b, "b").where(
-        common >= threshold * (F.size("ta") + F.size("tb") - common)).select("a", "b")
-
-
-def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame, DataFrame]:
+        node, label, right = (table[c].to_numpy() for c in ("node", "label", "right"))
+        tokens, found = table["tokens"].to_numpy(), []
+        order = np.lexsort((right, label))
+        for part in np.split(order, np.flatnonzero(np.diff(label[order])) + 1):
+            cut, sets = int((~right[part]).sum()), tokens[part]
+            similar = np.zeros((len(part), len(part)), bool)
+            if cut == len(part):
+                similar = similar_matrix(sets, sets, threshold)
+                np.fill_diagonal(similar, False)
+            elif cut:
+                similar[:cut, cut:] = similar_matrix(sets[:cut], sets[cut:], threshold)
+                similar |= similar.T
+            n, first = linked_texts(similar)
+            found.append((node[part][n > 0], node[part][first[n > 0]], n[n > 0].astype("int64")))
+        return pa.table(dict(zip("abn", map(np.concatenate, zip(*found)))))
+
+    small = F.col("size") <= TEXTS_PER_SIDE
+    tasks = max(1, members.where(small).count() // TEXTS_PER_SIDE)
+    sides = F.when(small, 1).otherwise(F.ceil(F.col("size") / TEXTS_PER_SIDE)).cast("int")
+    dealt = members.select(F.col("node").alias("_node"), "label", sides.alias("sides"), F.when(
+        small, F.pmod(F.xxhash64("label"), F.lit(tasks))).otherwise(F.col("label")).alias("task"), small.alias("small"))
+    placed = with_lookup(texts.select("node", "tokens"), stage(dealt, "join-tasks"), {"node": "_node"}, 1_000_000).where("label is not null")
+    own = F.pmod(F.xxhash64("node"), "sides").cast("int")
+    met = placed.select("node", "tokens", "label", "task", "small", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
+    return met.select("node", "tokens", "label", (F.col("other") < F.col("own")).alias("right"), F.struct(
+        "small", "task", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("pair")).groupBy(
+        "pair").applyInArrow(run, "a long, b long, n long")
+
+
+def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(documents, degrees, links)``: documents with their text's key, similar texts per text, and links that join each class."""
-    rows = stage(_sets(docs), "join-sets")
+    rows = stage(_sets(docs, runs_for(recall, threshold)), "join-sets")
     copies = rows.groupBy(F.col("node").alias("_node")).agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     texts = with_lookup(rows, stage(copies.drop("n"), "join-copies"), {"node": "_node"}, max_rows=1_000_000).where(
         "first is null or first = row")
-    members = stage(_buckets(texts, threshold), "join-buckets")
-    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
-    pairs = stage(_pairs(small, threshold), "join-pairs")
-    sets = _rows_of(rows, pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")))
-    links = _verified(pairs, rows, sets, threshold)
-    blocks = _blocks(large)
-    compared = stage(_block_pairs(large, blocks, threshold), "join-block-pairs")
-    grouped = stage(_compare_blocks(_rows_of(rows, blocks.select("node")), blocks, compared, threshold), "join-groups")
-    # Pairs whose blocks are compared are counted there.
-    a, b = (blocks.select(F.col("node").alias(x), F.col("block").alias("b" + x)) for x in "ab")
-    done = compared.select(F.col("a").alias("_a"), F.col("b").alias("_b"))
-    links = stage(links.join(a, "a", "left").join(b, "b", "left").join(
-        done, (F.least("ba", "bb") == F.col("_a")) & (F.greatest("ba", "bb") == F.col("_b")), "left_anti").select("a", "b"), "join-links")
-    degrees = links.select("a", F.lit(1).alias("n")).unionAll(links.select("b", F.lit(1))).unionAll(grouped.select("a", "n")).groupBy(
-        F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
-    return rows.select("doc_id", "node"), degrees, links.unionAll(grouped.where("a != b").select("a", "b")).distinct()
+    found = stage(_compare(_groups(texts), texts, threshold), "join-found")
+    degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
+    return rows.select("doc_id", "node"), degrees, found.where("a != b").select("a", "b").distinct()
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -129,17 +129,18 @@ def test_every_link_counts_in_large_groups_and_below_templates(spark):
     assert {i: c for i, (c, _) in got.items()} == {r[0]: rows[j][0] for r, j in zip(rows, similar.argmax(axis=1).tolist())}
 
 
-def test_sets_at_the_threshold_share_a_first_shingle():
-    draw = np.random.default_rng(5)
-    for size in (1, 5, 9, 45, 300):
-        for _ in range(200):
-            drop = int(size * 0.2 / 1.8)  # the most that both may lack of each other
-            a = np.unique(draw.integers(-2**31, 2**31, size, dtype="int32"))
-            b = np.unique(np.concatenate([draw.permutation(a)[drop:], draw.integers(-2**31, 2**31, drop, dtype="int32")]))
-            common = np.unique(draw.permutation(a)[:size // 2])
-            counts = draw.integers(3, 99, len(common), dtype="int32")
-            first = [near_copies.first_shingles(t, common, counts) for t in (a, b)]
-            assert len(np.intersect1d(a, b)) < 0.8 * len(np.union1d(a, b)) or len(np.intersect1d(*first))
+@pytest.mark.parametrize("size", [9, 45, 70, 300])
+def test_runs_find_pairs_at_the_threshold(size):
+    """Random pairs as far apart as similar texts can be; below one in a hundred may be missed."""
+    draw, runs, found = np.random.default_rng(5), near_copies.runs_for(near_copies.RECALL), []
+    for _ in range(1000):
+        own = np.unique(draw.integers(-2**31, 2**31, 2 * size, dtype="int32"))
+        drop = int(size * 0.2 / 1.8)  # the most that both may lack of each other
+        order = draw.permutation(own)
+        a, b = order[:size], order[drop:size + drop]
+        assert len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b))
+        found.append(len(np.intersect1d(*(near_copies.chosen_paths(x, runs) for x in (a, b)))) > 0)
+    assert np.mean(found) > 0.99
 
 
 def test_mix_reaches_its_targets_and_repeats(spark):
