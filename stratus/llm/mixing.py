@@ -49,7 +49,7 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     state = stage(targets.select(
         F.col("source").alias("_source"), "source_size", "target", copies.alias("copies"),
         (F.col("target") - copies * F.col("source_size")).alias("left"),
-        F.lit(0).cast("long").alias("below"), F.lit(True).alias("open")), "mix-budgets")
+        F.lit(0).cast("long").alias("below"), (F.col("target") > copies * F.col("source_size")).alias("open")), "mix-budgets")
     for shift in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         above = shift + LEVEL_BITS
         inside = with_lookup(sizes, state.where("open").select("_source", "below", "left"), {"source": "_source"}).where(

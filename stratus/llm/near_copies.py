@@ -107,7 +107,8 @@ def _groups(texts: DataFrame) -> DataFrame:
     paths = texts.select("node", F.explode("paths").alias("path"))
     # Each part is joined through its first text, so a large part gives as many links as it has texts.
     shared = paths.groupBy("path").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    links = paths.join(stage(shared.drop("last"), "join-parts"), "path").where("node != first").select(
+    parts = stage(shared.select(F.col("path").alias("_path"), "first"), "join-parts")
+    links = with_lookup(paths, parts, {"path": "_path"}, 1_000_000).where("node != first").select(
         F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     groups = stage(connected_components(links), "join-groups")
     sizes = groups.groupBy(F.col("label").alias("_label")).agg(F.count("*").alias("size"))

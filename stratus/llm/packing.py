@@ -30,6 +30,8 @@ from stratus.sources.tables import read_table
 
 CAPACITY = 1024
 END_OF_TEXT = 2
+#: The one string that the vocabulary's tokenizer takes for a token of its own wherever it stands in a text.
+CONTROL = "<|endoftext|>"
 EXCHANGED_GAPS = (1, 2, 4, 8, 16, 32, 64, 128)
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -37,12 +39,12 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 @lru_cache(maxsize=1)
 def load_encoding(ranks_file: str):
-    """The byte-level BPE of ``ranks_file`` (lines of base64 bytes and rank); strings of control tokens are plain text."""
+    """The byte-level BPE of ``ranks_file`` (lines of base64 bytes and rank); the control string takes the id after them."""
     import tiktoken
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={CONTROL: len(ranks)})
 
 
 def cut(n_tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -66,7 +68,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, kee
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     part = ids[start:start + length]
                     row = (doc_id, piece, start, length, zlib.crc32(part.tobytes()), task, seen[length])

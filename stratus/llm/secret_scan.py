@@ -10,8 +10,10 @@ counts, so a scan is linear in the string. Strings on the allow-list
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log2
 
 import pandas as pd
@@ -36,18 +38,19 @@ class CharacterClass:
     parts: tuple[re.Pattern, ...]  # a key of this class holds each of these
     window: int
     bits: float
+    changes: float = 0.0  # least share of neighbours of different kinds (digit, lower case, upper case); words have few
 
 
 CLASSES = (
     CharacterClass(re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])"),
                    (re.compile("[0-9]"), re.compile("[A-Fa-f]")), 20, 3.0),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"),
-                   (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 20, 3.8),
+                   (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 20, 3.8, 0.35),
     # Smaller alphabets repeat characters sooner, so their keys reach less.
     CharacterClass(re.compile(r"(?<![0-9A-Za-z])[0-9a-z]{20,}(?![0-9A-Za-z])"),
-                   (re.compile("[0-9]"), re.compile("[a-z]")), 20, 3.5),
+                   (re.compile("[0-9]"), re.compile("[a-z]")), 20, 3.5, 0.2),
     CharacterClass(re.compile(r"(?<![0-9A-Za-z])[0-9A-Z]{20,}(?![0-9A-Za-z])"),
-                   (re.compile("[0-9]"), re.compile("[A-Z]")), 20, 3.4),
+                   (re.compile("[0-9]"), re.compile("[A-Z]")), 20, 3.4, 0.12),
 )
 
 # Strings that look random and are no secrets. Only they are left out, not what is joined to them by / = _ or -.
@@ -84,6 +87,15 @@ def entropic_spans(text: str, window: int, bits: float) -> Iterator[tuple[int, i
         yield start, end
 
 
+_NEIGHBOURS = re.compile("(?=[0-9A-Za-z]{2})")
+_CHANGES = re.compile("(?=[0-9][A-Za-z]|[a-z][0-9A-Z]|[A-Z][0-9a-z])")
+
+
+def kind_changes(text: str) -> float:
+    """The share of neighbouring letters and digits that are of different kinds."""
+    return len(_CHANGES.findall(text)) / max(1, len(_NEIGHBOURS.findall(text)))
+
+
 def _parts_between(allowed: re.Pattern, text: str) -> Iterator[tuple[int, str]]:
     """What ``text`` holds outside its allowed strings, with the place of each part."""
     at = 0
@@ -108,19 +120,26 @@ def find_secrets(text: str | None, allowed: re.Pattern = re.compile("|".join(f"(
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    covered = list(spans)
     for kind in CLASSES:
+        # Of the spans so far that begin up to a place, how far the longest reaches.
+        starts = sorted((s, e) for s, _, e in spans)
+        reach = list(accumulate((e for _, e in starts), max))
+        starts = [s for s, _ in starts]
+
+        def known(a: int, b: int) -> bool:
+            before = bisect_right(starts, a)
+            return before > 0 and reach[before - 1] >= b
+
         for m in kind.candidates.finditer(text):
             if not all(p.search(m.group()) for p in kind.parts):
                 continue
             for at, found in _parts_between(allowed, m.group()):
-                if not all(p.search(found) for p in kind.parts):
+                if known(m.start() + at, m.start() + at + len(found)) or not all(p.search(found) for p in kind.parts):
                     continue
                 for a, b in entropic_spans(found, kind.window, kind.bits):
                     a, b = a + m.start() + at, b + m.start() + at
-                    if not any(s <= a and b <= e for s, _, e in covered):
+                    if not known(a, b) and kind_changes(text[a:b]) >= kind.changes:
                         spans.append((a, 3, b))
-                        covered.append((a, 3, b))
     return sorted(spans)
 
 

@@ -82,7 +82,7 @@ def likeness(a: np.ndarray, b: np.ndarray, at_least: float) -> float:
     """Jaccard similarity of two sets of signatures, or 0 if it is below ``at_least``. Two empty sets are alike."""
     if not len(a) and not len(b):
         return 1.0
-    if abs(length_partition(len(a), at_least) - length_partition(len(b), at_least)) > 1:
+    if at_least and abs(length_partition(len(a), at_least) - length_partition(len(b), at_least)) > 1:
         return 0.0
     common = 0
     # Hashes spread evenly, so each block of their range holds like parts of both sets.
@@ -97,7 +97,7 @@ def likeness(a: np.ndarray, b: np.ndarray, at_least: float) -> float:
     return common / (len(a) + len(b) - common)
 
 
-def compare(rows: DataFrame, text: str, others: list[str], at_least: float = 0.05) -> DataFrame:
+def compare(rows: DataFrame, text: str, others: list[str], at_least: float = 0.0) -> DataFrame:
     """``rows`` with the fingerprint of ``text`` and, for each other text column, its fingerprint and likeness.
 
     New columns are ``fingerprint``, ``<other>_fingerprint`` and

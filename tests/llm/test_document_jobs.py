@@ -167,7 +167,6 @@ def test_packing_loses_no_token(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(RANKS), "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = [r for r in odd_rows() if r[0] not in (4, None)] + [(60, "a <|endoftext|>  \n b", "en", "a")]
     pieces = stage(packing.token_pieces(frame(spark, rows), RANKS, keep_ids=True), "pieces")
     packed = packing.pack(pieces).collect()
