@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.operators import climate, corrections, trace
 from stratus.plans.streams import table_stream
+from stratus.sources import refreshes
 from stratus.sources import silver as silver_jobs
 from stratus.sources.tables import BRONZE, LANDED, LOCATIONS, RESPONSES, SILVER, Lake, read_table
 from stratus.streaming import rollup
@@ -63,3 +65,13 @@ def dashboard_rollup(spark: SparkSession, tables: str) -> DataFrame:
     lake = Lake.for_run(spark, "dashboard_rollup")
     rollup.update_rollup(lake, table_stream(spark, tables, SILVER))
     return rollup.read_rollup(lake)
+
+
+def nightly_refreshes(spark: SparkSession, tables: str, first="2024-12-02 01:00:00") -> DataFrame:
+    """Catch up all nightly refreshes of a lake that starts with the given bronze and silver; one row per refresh."""
+    lake = Lake.for_run(spark, "nightly_refreshes")
+    lake.append_silver(read_table(spark, tables, SILVER))
+    lake.append(lake.bronze, read_table(spark, tables, BRONZE).select(
+        F.to_variant_object("payload").alias("payload"), "source_file", F.lit(None).cast("int").alias("doc_index"), "load_ts"))
+    refreshes.catch_up(lake, read_table(spark, tables, LANDED), first)
+    return refreshes.refresh_log(lake)

@@ -36,19 +36,19 @@ def new_files(files: DataFrame, loaded_sources: DataFrame | None) -> DataFrame:
 
 def shape_files(files: DataFrame) -> DataFrame:
     """Files with their shape and documents, parsed once into a checkpoint that all outputs read."""
-    return with_documents(files.select("file_path", "source_file", "content", "size_bytes", "modified_at")).drop(
+    return with_documents(files.select("file_path", "source_file", "content", "size_bytes", "modified_at", "load_ts")).drop(
         "content").checkpoint(eager=True)
 
 
-def _documents(shaped: DataFrame, load_ts: Column) -> DataFrame:
+def _documents(shaped: DataFrame) -> DataFrame:
     good = shaped.where(F.col("shape") != INVALID)
-    return explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file", "first_doc").select(
-        "payload", "source_file", (F.col("doc_index") + F.col("first_doc")).cast("int").alias("doc_index"), load_ts.alias("load_ts"))
+    return explode_elements(good, F.col("docs"), "doc_index", "payload", "source_file", "first_doc", "load_ts").select(
+        "payload", "source_file", (F.col("doc_index") + F.col("first_doc")).cast("int").alias("doc_index"), "load_ts")
 
 
-def _rejected(shaped: DataFrame, load_ts: Column) -> DataFrame:
+def _rejected(shaped: DataFrame) -> DataFrame:
     return shaped.where(F.col("shape") == INVALID).select(
-        "file_path", "size_bytes", "modified_at", load_ts.alias("load_ts"))
+        "file_path", "size_bytes", "modified_at", "load_ts")
 
 
 def parse_files(files: DataFrame, load_ts: Column) -> tuple[DataFrame, DataFrame]:
@@ -57,8 +57,8 @@ def parse_files(files: DataFrame, load_ts: Column) -> tuple[DataFrame, DataFrame
     Returns ``(rows, rejected)``: rows are ``payload, source_file, doc_index,
     load_ts``; rejected are ``file_path, size_bytes, modified_at, load_ts``.
     """
-    shaped = shape_files(files)
-    return _documents(shaped, load_ts), _rejected(shaped, load_ts)
+    shaped = shape_files(files.withColumn("load_ts", load_ts))
+    return _documents(shaped), _rejected(shaped)
 
 
 def summarize(rows: DataFrame, payload: str = "payload") -> DataFrame:
@@ -73,10 +73,10 @@ def summarize(rows: DataFrame, payload: str = "payload") -> DataFrame:
         "load_ts")
 
 
-def ingest_record(shaped: DataFrame, load_ts: Column) -> DataFrame:
+def ingest_record(shaped: DataFrame) -> DataFrame:
     """One record row per file that was looked at, with its number of documents."""
-    return count_documents(shaped, "source_file").select(
-        "source_file", folder_date(F.col("source_file")).alias("file_date"), "documents", load_ts.alias("load_ts"))
+    return count_documents(shaped, "source_file", "load_ts").select(
+        "source_file", folder_date(F.col("source_file")).alias("file_date"), "documents", "load_ts")
 
 
 def loaded_sources(lake) -> DataFrame:
@@ -90,22 +90,22 @@ def load(lake, files: DataFrame, as_of, loaded_before: DataFrame | None = None)
     """Append not-yet-loaded files to the lake's bronze table; return the new rows.
 
     ``loaded_before`` lists ``source_file`` values loaded elsewhere; they are
-    skipped along with the lake's own. The files are parsed once, so the
+    skipped along with the lake's own. ``as_of`` is the load time, or a column of ``files`` that gives each file's. The files are parsed once, so the
     tables and the caller see the same rows. With nothing new, nothing is
     written.
     """
     known = loaded_sources(lake)
     if loaded_before is not None:
         known = known.unionByName(loaded_before.select("source_file"))
-    load_ts = as_wall_clock(as_of)
-    shaped = shape_files(new_files(files, known))
-    rows, rejected = _documents(shaped, load_ts), _rejected(shaped, load_ts)
+    load_ts = as_of if isinstance(as_of, Column) else as_wall_clock(as_of)
+    shaped = shape_files(new_files(files, known).withColumn("load_ts", load_ts))
+    rows, rejected = _documents(shaped), _rejected(shaped)
     if not rows.isEmpty():
         lake.append(lake.bronze, rows)
     if not rejected.isEmpty():
         lake.append(lake.quarantine, rejected)
     if not shaped.isEmpty():
-        lake.append(lake.ingested, ingest_record(shaped, load_ts))
+        lake.append(lake.ingested, ingest_record(shaped))
     return rows
 
 
