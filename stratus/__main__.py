@@ -16,7 +16,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ["dashboard", "bronze", "climate", "landing", "requests", "streams"]
+PLAN_MODULES = ["dashboard", "bronze", "climate", "landing", "requests", "streams", "history"]
 
 
 def jobs() -> dict:

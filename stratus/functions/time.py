@@ -44,13 +44,19 @@ def from_wall_clock_seconds(seconds: Column) -> Column:
                                 F.floor((rest % 3600) / 60).cast("int"), (rest % 60).cast("decimal(8,6)"))
 
 
-def wall_clock_instant(ts: Column, zone: str) -> Column:
+def known_zone(zone: Column) -> Column:
+    """The time zone's name if Spark knows it, else NULL."""
+    name = F.btrim(zone)
+    return F.when((name != "") & F.concat(F.lit("2000-01-01 00:00:00 "), name).try_cast("timestamp").isNotNull(), name)
+
+
+def wall_clock_instant(ts: Column, zone: str | Column) -> Column:
     """The instant (TIMESTAMP) of a wall-clock time (TIMESTAMP_NTZ) read in ``zone``.
 
     The wall clock is moved to UTC and turned into microseconds since the
     epoch from its fields, so no session time zone takes part.
     """
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
+    utc = F.convert_timezone(zone if isinstance(zone, Column) else F.lit(zone), F.lit("UTC"), ts)
     micros = ((F.unix_date(F.to_date(utc)).cast("bigint") * 86400 + F.hour(utc) * 3600 + F.minute(utc) * 60)
               * 1000000 + (F.date_part(F.lit("SECOND"), utc) * 1000000).cast("bigint"))
     return F.timestamp_micros(micros)

@@ -22,26 +22,28 @@ def _has_key() -> Column:
     return F.concat(*(F.col(c).cast("string") for c in SILVER_KEY)).isNotNull()
 
 
-def repaired(silver: DataFrame, flat: DataFrame, as_of) -> DataFrame:
+def repaired(silver: DataFrame, flat: DataFrame, as_of, measures: list[str] = ()) -> DataFrame:
     """Silver with one row per place and hour, and with the latest reading that documents give for it.
 
     ``flat`` holds flattened hours with ``load_ts`` and ``source_file``. Of
     silver's rows of a key the last one merged stays. It is replaced if the key's last
     loaded reading differs, which gets ``as_of`` as its merge time. Keys only
     in ``flat`` are not added. Rows without a full key are never corrected; of
-    those that differ in their merge time alone, the earliest stays.
+    those that differ in their merge time alone, the earliest stays. The ``measures``
+    of a widened silver belong to its readings.
     """
+    values = [*VALUES, *measures]
     held = silver.where(_has_key()).select(F.struct(*SILVER_KEY).alias("key"), F.struct(
-        "updated_at", F.struct(*VALUES).alias("row")).alias("held"), F.lit(None).alias("read"))
+        "updated_at", F.struct(*values).alias("row")).alias("held"), F.lit(None).alias("read"))
     read = flat.where(_has_key()).select(F.struct(*SILVER_KEY).alias("key"), F.lit(None).alias("held"), F.struct(
-        *_LINEAGE, F.struct(*VALUES).alias("row")).alias("read"))
+        *_LINEAGE, F.struct(*values).alias("row")).alias("read"))
     # Both sides are reduced to a row per key in one shuffle, map-side first.
     last = held.unionByName(read).groupBy("key").agg(F.max("held").alias("held"), F.max("read").alias("read")).where("held is not null")
     corrected = F.col("read").isNotNull() & ~F.col("read.row").eqNullSafe(F.col("held.row"))
     keyed = last.select(F.when(corrected, F.col("read.row")).otherwise(F.col("held.row")).alias("row"),
                         F.when(corrected, as_utc_timestamp(as_of)).otherwise(F.col("held.updated_at")).alias("updated_at"))
-    others = silver.where(~F.coalesce(_has_key(), F.lit(False))).groupBy(F.struct(*VALUES).alias("row")).agg(F.min("updated_at").alias("updated_at"))
-    return keyed.unionByName(others).select("row.*", "updated_at").select(*SILVER_NAMES)
+    others = silver.where(~F.coalesce(_has_key(), F.lit(False))).groupBy(F.struct(*values).alias("row")).agg(F.min("updated_at").alias("updated_at"))
+    return keyed.unionByName(others).select("row.*", "updated_at").select(*SILVER_NAMES, *measures)
 
 
 def revisions(flat: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs on the kept documents and on silver's own past: repair, revisions, origin, traces and roll-up."""
+"""Jobs on the kept documents and on silver's own past: backfill, repair, widening, revisions, origin, traces and roll-up."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from stratus.operators import climate, corrections, trace
 from stratus.plans.streams import table_stream
+from stratus.plans.landing import LOAD_AS_OF, REFRESH_MERGE_AS_OF
 from stratus.sources import refreshes
+from stratus.sources.backfill import backfill
+from stratus.sources.recorded import replay
 from stratus.sources import silver as silver_jobs
 from stratus.sources.tables import BRONZE, LANDED, LOCATIONS, RESPONSES, SILVER, Lake, read_table
 from stratus.streaming import rollup
@@ -75,3 +78,17 @@ def nightly_refreshes(spark: SparkSession, tables: str, first="2024-12-02 01:00:
         F.to_variant_object("payload").alias("payload"), "source_file", F.lit(None).cast("int").alias("doc_index"), "load_ts"))
     refreshes.catch_up(lake, read_table(spark, tables, LANDED), first)
     return refreshes.refresh_log(lake)
+
+
+def history_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Fetch every recorded request again, land, load and merge its documents; the rows new to silver."""
+    lake = Lake.for_run(spark, "history_backfill")
+    lake.append_silver(read_table(spark, tables, SILVER))
+    return backfill(lake, replay(read_table(spark, tables, RESPONSES)), LOAD_AS_OF, REFRESH_MERGE_AS_OF)
+
+
+def silver_widen(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver widened by wind, gusts, rain, pressure and cloud from the landed documents."""
+    lake = Lake.for_run(spark, "silver_widen")
+    lake.append_silver(read_table(spark, tables, SILVER))
+    return silver_jobs.widen(lake, read_table(spark, tables, LANDED))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import locations as loc
 from stratus.operators import requests as req
+from stratus.operators.forecasts import refetch_requests
 from stratus.sources import landing
-from stratus.sources.tables import BRONZE, LOCATIONS, RESPONSES, SILVER, read_table
+from stratus.sources.fetch import extract_day
+from stratus.sources.recorded import fetch_recorded
+from stratus.sources.tables import BRONZE, LANDED, LOCATIONS, RESPONSES, SILVER, read_table
 from stratus.session import new_run_folder
 
 
@@ -254,3 +257,19 @@ bad AS (SELECT city, country FROM k GROUP BY ALL HAVING count(DISTINCT (lat, lon
 SELECT k.city, k.country, k.source, k.lat, k.lon, count(*) AS rows
 FROM k JOIN bad USING (city, country) GROUP BY ALL
 """
+
+
+def history_fetch(spark: SparkSession, tables: str, start="2024-12-01", end="2024-12-07") -> DataFrame:
+    """Attempt log of fetching every active location for each date, answered from the recorded responses."""
+    return fetch_recorded(request_plan(spark, tables, start, end), _log(spark, tables)).drop("response_id", "request_id")
+
+
+def daily_extraction(spark: SparkSession, tables: str, run_at="2024-12-14 23:30:00", zone: str = "Asia/Bangkok") -> DataFrame:
+    """A scheduled run over recorded responses: fetch its date for every active location, land the documents, return the manifest."""
+    root = new_run_folder(spark, "daily_extraction") + "/weather/raw"
+    return extract_day(read_table(spark, tables, LOCATIONS), run_at, zone, root, lambda r: fetch_recorded(r, _log(spark, tables)))
+
+
+def refetch_unfinished_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests for days that were fetched before they were over, so that their last hours are forecasts."""
+    return refetch_requests(read_table(spark, tables, LANDED), read_table(spark, tables, LOCATIONS))

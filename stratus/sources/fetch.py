@@ -144,10 +144,11 @@ def run_target_date(run_at, zone: str):
     return local_date(as_utc_timestamp(run_at), zone)
 
 
-def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_root: str, base_url: str,
-                **fetch_options) -> DataFrame:
+def extract_day(locations: DataFrame, run_at, zone: str, landing_root: str, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A scheduled run: fetch every active location for the run's date and land the documents.
 
+    ``fetch`` takes the requests and returns their attempt log: ``fetch_history``
+    with its key and address bound, or ``fetch_recorded`` with a log.
     Returns the manifest: one row per location with the final status and,
     when its document was landed, its folder. The run lands every successful
     document into new files of that date's folder. What earlier runs landed
@@ -159,7 +160,7 @@ def extract_day(locations: DataFrame, run_at, zone: str, api_key: str, landing_r
 
     day = run_target_date(run_at, zone)
     requests = locations.where(F.col("active")).select("location_id", "query", day.alias("target_date"))
-    log = fetch_history(requests, api_key, base_url, **fetch_options).checkpoint(eager=True)
+    log = fetch(requests).checkpoint(eager=True)
     final = (log.groupBy("location_id", "query", "target_date")
              .agg(F.max_by(F.struct("status_code", "body"), "attempt").alias("f"),
                   F.max("attempt").alias("attempts")))

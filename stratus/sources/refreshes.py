@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stratus.functions.casts import as_wall_clock
 from stratus.functions.paths import relative_to_raw
-from stratus.operators.flatten import flatten_hours
+from stratus.operators.flatten import SILVER_NAMES
+from stratus.operators.measures import hours_with_measures
 from stratus.operators.merge import new_rows
 from stratus.sources import bronze
 
@@ -57,9 +58,11 @@ def catch_up(lake, files: DataFrame, first, until=None, zone: str = ZONE) -> Non
     waiting = waiting.withColumn("run_at", F.greatest("load_ts", as_wall_clock(first)))
     if not waiting.isEmpty():
         merged_at = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("run_at"))
-        hours = flatten_hours(waiting, keep=("run_at", "load_ts", "source_file")).withColumn(
+        measures = lake.measures()
+        hours = hours_with_measures(waiting, measures, keep=("run_at", "load_ts", "source_file")).withColumn(
             "updated_at", F.to_timestamp(F.concat(merged_at.cast("string"), F.lit("+00:00"))))
-        rows = new_rows(lake.read_silver(), hours, order_by=("run_at", "load_ts", "source_file")).checkpoint(eager=True)
+        rows = new_rows(lake.read_silver(), hours, order_by=("run_at", "load_ts", "source_file"),
+                        cols=[*SILVER_NAMES, *measures]).checkpoint(eager=True)
         if not rows.isEmpty():
             lake.append_silver(rows)
     runs = _files_taken(lake).select("run_at").unionByName(waiting.select("run_at")).distinct().join(lake.read(_log(lake)), "run_at", "left_anti")

@@ -145,8 +145,13 @@ class Lake:
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
-    def read_silver(self) -> DataFrame:
-        return self.read(self.silver).select(*SILVER_NAMES)
+    def measures(self) -> list[str]:
+        """The columns of a widened silver beyond its own."""
+        return [c for c in self.read(self.silver).columns if c not in SILVER_NAMES]
+
+    def read_silver(self, measures: bool = False) -> DataFrame:
+        """Silver as it is now, with ``measures`` also the columns it was widened by."""
+        return self.read(self.silver).select(*SILVER_NAMES, *(self.measures() if measures else ()))
 
     def read_bronze(self) -> DataFrame:
         return self.read(self.bronze)
@@ -162,8 +167,11 @@ class Lake:
         Range partitioning on (date, place, hour) puts each date's rows in a
         contiguous run of tasks: a small date lands in one file, a date
         holding a large share of the batch is split over as many tasks as
-        its size needs, and AQE merges small partitions.
+        its size needs, and AQE merges small partitions. Measures of a widened
+        silver that ``rows`` lack are NULL.
         """
+        absent = [m for m in self.measures() if m not in rows.columns]
+        rows = rows.withColumns({m: F.lit(None).cast("double") for m in absent})
         self.append(self.silver, rows.repartitionByRange("date", "city", "country", "hour"))
 
     def replace_silver(self, rows: DataFrame) -> None:
@@ -172,10 +180,12 @@ class Lake:
         They are written to a table of their own. One row in the list of versions, written
         last, makes that table silver, so readers find the old rows or the new ones, whenever the
         job may stop. The old table is kept. ``rows`` may read silver itself. Only one job may write silver at a time.
+        Columns of ``rows`` beyond silver's own are measures, which later merges fill too.
         """
         version, _ = self.silver_version()
         name = f"{self.silver_db}.weather_silver_{uuid.uuid4().hex[:12]}"
-        self.spark.sql(f"CREATE TABLE {name} ({SILVER_DDL}) USING parquet PARTITIONED BY (date)")
+        columns = ", ".join([SILVER_DDL, *(f"{c} double" for c in rows.columns if c not in SILVER_NAMES)])
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (date)")
         self.append(name, rows.repartitionByRange("date", "city", "country", "hour"))
         self.spark.createDataFrame([(version + 1, name)], "version int, name string").coalesce(1).write.insertInto(self.silver_versions)
 

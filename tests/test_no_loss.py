@@ -4,6 +4,7 @@ import datetime as dt
 import http.client
 import json
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,8 +78,8 @@ def test_a_rerun_with_a_failure_keeps_the_documents_landed_before(spark, scratch
     places = spark.createDataFrame([(1, "Alpha", True), (2, "Beta", True)], "location_id long, query string, active boolean")
     root = os.path.join(scratch_dir, "weather", "raw")
     for service in (SomeFail, BetaFails):
-        fetch.extract_day(places, "2024-01-01 13:00:00", "Asia/Bangkok", KEY, root, "http://service",
-                          transport_factory=service, backoff=0.0).count()
+        ask = partial(fetch.fetch_history, api_key=KEY, base_url="http://service", transport_factory=service, backoff=0.0)
+        fetch.extract_day(places, "2024-01-01 13:00:00", "Asia/Bangkok", root, ask).count()
     cities = landing.preview(landing.read_files(spark, root, day="2024-01-01"), "2024-01-01").select("city").distinct()
     assert {r["city"] for r in cities.collect()} == {"Alpha", "Beta"}
 
