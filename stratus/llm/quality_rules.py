@@ -3,8 +3,9 @@
 Fixed cutoffs reject whole languages (long words in German) and whole sources
 (short forum posts). Here each measure of a document is held against the
 spread of that measure among the documents of its own language and source,
-taken from mergeable KLL sketches. Small groups use the merged sketch of their
-language, and small languages that of all documents.
+taken from mergeable KLL sketches. The limits of a group are blended with those of
+its language, and these with those of all documents, by the number of documents
+behind them. So a small group leans on the larger ones and no verdict turns at a fixed size.
 """
 
 from __future__ import annotations
@@ -95,10 +96,11 @@ def measure(docs: DataFrame, keep_text: bool) -> DataFrame:
     ).alias("q"))
 
 
-def adaptive_limits(measured: DataFrame, width: float, min_group: int, sketch_k: int) -> DataFrame:
+def adaptive_limits(measured: DataFrame, width: float, even_at: int, sketch_k: int) -> DataFrame:
     """Low and high limit of every measure per (lang, source), from merged quantile sketches.
 
-    Limits lie ``width`` interquartile ranges outside the quartiles. Only
+    Limits lie ``width`` interquartile ranges outside the quartiles. A group of
+    ``even_at`` documents weighs as much as the larger one it belongs to. Only
     documents that pass the base rules are sketched.
     """
     base = measured.where(~F.col("q.base_failed")).select(
@@ -111,18 +113,23 @@ def adaptive_limits(measured: DataFrame, width: float, min_group: int, sketch_k:
     g, l, o = groups.alias("g"), by_lang.alias("l"), overall.alias("o")
     joined = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(o), F.lit(True))
 
-    def limits(name: str, spread: float) -> Column:
-        sketch = F.when(F.col("g.n") >= min_group, F.col(f"g.{name}")).when(
-            F.col("l.n") >= min_group, F.col(f"l.{name}")).otherwise(F.col(f"o.{name}"))
+    def bounds(sketch: Column, spread: float) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = width * F.greatest(high - low, F.lit(spread))
-        return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name)
+        return low - reach, high + reach
+
+    def limits(name: str, spread: float) -> Column:
+        blended = bounds(F.col(f"o.{name}"), spread)
+        for level in ("l", "g"):
+            weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + even_at)
+            blended = [weight * own + (1 - weight) * wider for own, wider in zip(bounds(F.col(f"{level}.{name}"), spread), blended)]
+        return F.struct(blended[0].alias("low"), blended[1].alias("high")).alias(name)
 
     return joined.select(F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source"),
                          F.struct(*(limits(m, s) for m, s in MEASURES.items())).alias("limits"))
 
 
-def judge(docs: DataFrame, keep_text: bool = False, width: float = 5.0, min_group: int = 200,
+def judge(docs: DataFrame, keep_text: bool = False, width: float = 5.0, even_at: int = 200,
           sketch_k: int = 800) -> DataFrame:
     """Each document as ``doc`` with its counts ``q`` and the verdict ``kept``.
 
@@ -133,7 +140,7 @@ def judge(docs: DataFrame, keep_text: bool = False, width: float = 5.0, min_grou
     alike; other columns pass through untouched inside ``doc``.
     """
     measured = stage(measure(docs, keep_text), "quality-measures")
-    limits = stage(adaptive_limits(measured, width, min_group, sketch_k), "quality-limits")
+    limits = stage(adaptive_limits(measured, width, even_at, sketch_k), "quality-limits")
     keyed = measured.select("*", F.col("doc.lang").alias("_l"), F.col("doc.source").alias("_s"))
     judged = with_lookup(keyed, limits, {"_l": "_lang", "_s": "_source"})
     inside = F.lit(True)

@@ -1,5 +1,6 @@
 """Filters, near copies, mixing, packing and shards against plain Python on small documents."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -28,7 +29,7 @@ def plain_stats(text):
 def test_quality_counts_equal_plain_python_and_junk_is_rejected(spark):
     rows = odd_rows() + [(40, "a b c a b c\nx\nx\n\n \nx # $", "en", "a"), (41, "one two three four one two three", "en", "a")]
     rows += [(100 + i, " ".join(w + "###" for w in prose(i, 90).split()), "en", "a") for i in range(3)]
-    judged = quality_rules.judge(frame(spark, rows), keep_text=True, min_group=5).collect()
+    judged = quality_rules.judge(frame(spark, rows), keep_text=True, even_at=5).collect()
     assert len(judged) == len(rows)
     for r in judged:
         q = r["q"]
@@ -39,6 +40,33 @@ def test_quality_counts_equal_plain_python_and_junk_is_rejected(spark):
             assert r["kept"]
 
 
+def test_quality_limits_equal_plain_python(spark):
+    rows, doc_id = [], 0
+    for lang, source, n, tail in (("en", "a", 60, ""), ("en", "b", 7, "lengthened"), ("de", "a", 12, "lang"), (None, None, 2, "")):
+        for i in range(n):
+            words = prose(doc_id, 80).split()
+            rows.append((doc_id, " ".join(w + tail + "#" * (i % 9 == 4) + "y" * (3 * (i % 10 == 7)) for w in words), lang, source))
+            doc_id += 1
+    judged = [(r["doc"]["lang"], r["doc"]["source"], r["q"], r["kept"]) for r in quality_rules.judge(frame(spark, rows), even_at=20).collect()]
+
+    def limits(name, spread, lang, source):
+        blended = None
+        for chosen in (lambda l, s: True, lambda l, s: l == lang, lambda l, s: (l, s) == (lang, source)):
+            values = sorted(q[name] for l, s, q, _ in judged if chosen(l, s) and not q["base_failed"])
+            low, high = (values[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75))
+            own = (low - 5 * max(high - low, spread), high + 5 * max(high - low, spread))
+            weight = len(values) / (len(values) + 20)
+            blended = own if blended is None else [weight * a + (1 - weight) * b for a, b in zip(own, blended)]
+        return blended
+
+    verdicts = set()
+    for lang, source, q, kept in judged:
+        inside = all(low <= q[name] <= high for name, spread in quality_rules.MEASURES.items() for low, high in [limits(name, spread, lang, source)])
+        assert kept == (not q["base_failed"] and inside)
+        verdicts.add(kept)
+    assert verdicts == {True, False}
+
+
 def test_secret_formats_entropy_and_allow_list():
     # Made-up credentials.
     random_key = "q7Zp2LxV9dKf3RtY8mNb"
