@@ -1,7 +1,7 @@
 """Reply trees to training conversations: paths from root to leaf, ranked and formatted.
 
 Messages point to the message they answer. Self-joins that double their reach
-each time collect every leaf's path to its root. Branches of a tree are ranked
+each time enumerate every leaf's path to its root. Branches of a tree are ranked
 by the mean score of their messages, and each chosen path becomes one text in
 which markers set off the turns, with the spans that count for the loss.
 
@@ -30,39 +30,45 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2")
 
 
-def leaf_paths(messages: DataFrame) -> DataFrame:
-    """``(leaf, path)`` for each message without replies: the ids from its root down to itself.
+def leaf_paths(links: DataFrame) -> DataFrame:
+    """``(leaf, id, at)``: each message without replies with every message on its path; ``at`` rises from the root to 0.
 
-    A message whose parent is NULL or missing is a root. Messages that answer
-    each other in a circle have no root and no path.
+    ``links`` has ``id`` (unique) and ``up``, the message it answers. A message
+    whose parent is NULL or missing is a root. Messages that answer each other in a
+    circle have no root and no path.
+
+    The first joins give each message its ancestors 1, 2, 4 ... steps up. With these,
+    the found part of all paths doubles in each later join, so that nothing but the paths themselves is written.
     """
-    links = messages.select(F.col("message_id").alias("id"), F.col("parent_id").alias("up"))
-    replied = links.select(F.col("up").alias("id")).where("id is not null").distinct().withColumn("replied", F.lit(True))
-    paths = stage(links.join(replied, "id", "left").select(
-        "id", "up", F.array("id").alias("path"), F.col("replied").isNull().alias("leaf")), "chat-paths")
-    waiting, before = paths.where("up is not null").count(), -1
-    while waiting and waiting != before:
-        # Only messages still short of their root are joined; the others stay where they were written.
-        above = paths.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("path").alias("_path"))
-        moved = stage(paths.where("up is not null").join(above, F.col("up") == F.col("_id"), "left").select(
-            "id", F.col("_up").alias("up"), F.concat(
-                F.coalesce("_path", F.array().cast(paths.schema["path"].dataType)), "path").alias("path"), "leaf"), "chat-paths")
-        paths = paths.where("up is null").unionByName(moved)
-        before, waiting = waiting, moved.where("up is not null").count()
-    return paths.where("leaf and up is null").select(F.col("id").alias("leaf"), "path")
+    hops = [stage(links.where("up is not null").join(links.select(F.col("id").alias("up")), "up", "left_semi").select("id", "up"), "chat-hops")]
+    reaching, before = hops[0].count(), -1
+    # Every depth below the deepest one has messages, so an equal count means that only circles are left.
+    while reaching and reaching != before:
+        above = hops[-1].select(F.col("id").alias("up"), F.col("up").alias("higher"))
+        hops.append(stage(hops[-1].join(above, "up").select("id", F.col("higher").alias("up")), "chat-hops"))
+        before, reaching = reaching, hops[-1].count()
+    replied = hops[0].select(F.col("up").alias("id"))
+    leaves = links.select("id").join(replied, "id", "left_anti").join(hops[-1], "id", "left_anti")
+    paths = stage(leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("at")), "chat-paths")
+    for power in reversed(range(len(hops) - 1)):
+        higher = paths.join(hops[power], "id").select("leaf", F.col("up").alias("id"), (F.col("at") - 2 ** power).alias("at"))
+        paths = paths.unionByName(stage(higher, "chat-paths"))
+    return paths
 
 
 def format_branches(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
     """The best ``branches`` paths of each tree as ``formatted`` text with their ``loss_spans``.
 
-    ``messages`` has ``tree_id``, ``message_id`` (unique), ``parent_id``,
-    ``role``, ``text`` and ``score`` (NULL: 0). NULL roles and texts count as
-    empty. Spans hold start and length in characters and cover the texts of
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``,
+    ``text`` and ``score`` (NULL: 0). Of rows with one ``message_id`` the
+    smallest counts; rows without are left out. NULL roles and texts count as empty. Spans hold start and length in characters and cover the texts of
     ``trained_role`` alone. Ties in score go to the smaller leaf id. Other
     columns are ignored.
     """
-    messages = messages.select("tree_id", "message_id", "parent_id", "role", "text", "score")
-    steps = leaf_paths(messages).select("leaf", F.posexplode("path").alias("at", "id"))
+    messages = messages.where("message_id is not null").groupBy("message_id").agg(
+        F.min(F.struct("tree_id", "parent_id", "role", "text", "score")).alias("m")).select("message_id", "m.*")
+    links = stage(messages.select(F.col("message_id").alias("id"), F.col("parent_id").alias("up")), "chat-links")
+    steps = leaf_paths(links)
     rows = stage(steps.join(messages, F.col("id") == F.col("message_id")).select(
         "tree_id", "leaf", "at", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("score", F.lit(0.0)).alias("score")), "chat-turns")

@@ -23,10 +23,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.staging import stage
+from stratus.llm.staging import stage, with_lookup
 
 MAGIC = b"\x1f\x8b\x08"
 LEAST_REVISIT_BYTES = 1000
+#: About 30 MB of digests and ids.
+MOST_BROADCAST_DIGESTS = 300_000
 RECORD_COLUMNS = ("record_id string, record_type string, target_uri string, payload_digest string, "
                   "payload_bytes long, refers_to string, payload binary")
 
@@ -36,7 +38,10 @@ def mark_revisits(captures: DataFrame) -> DataFrame:
 
     ``captures`` has ``capture_id`` and ``payload`` (binary, NULL: empty). Of
     equal payloads of at least 1000 bytes the capture with the largest id
-    keeps the payload, the others refer to it.
+    keeps the payload, the others refer to it. Rows that repeat a ``capture_id`` all keep theirs if it is that id.
+
+    Only digests and ids are shuffled to find equal payloads. The payloads stay where
+    they are while the table of repeated digests is short enough to broadcast.
     """
     payload = F.coalesce("payload", F.lit(b""))
     known = captures.withColumns({"payload": payload, "payload_digest": F.sha1(payload),
@@ -44,9 +49,9 @@ def mark_revisits(captures: DataFrame) -> DataFrame:
     large = known.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
     holders = large.groupBy(F.col("payload_digest").alias("_digest")).agg(
         F.max("capture_id").alias("_holder"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    joined = known.join(holders, (F.col("payload_digest") == F.col("_digest")), "left")
+    joined = with_lookup(known, stage(holders, "warc-holders"), {"payload_digest": "_digest"}, max_rows=MOST_BROADCAST_DIGESTS)
     refers = F.when(~F.col("capture_id").eqNullSafe(F.col("_holder")), F.col("_holder"))
-    return joined.withColumn("refers_to", refers).drop("_digest", "_holder")
+    return joined.withColumn("refers_to", refers).drop("_holder")
 
 
 def _urn(capture_id) -> str:

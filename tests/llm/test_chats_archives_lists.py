@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,24 @@ def test_branches_are_ranked_and_read_back(spark):
     assert [t["text"] for t in got["deep"]["turns"]] == [f"m{i}" for i in range(21)]
     assert chat_trees.format_branches(messages, branches=5).where("tree_id = 't'").count() == 2
     assert chat_trees.format_branches(messages.limit(0)).count() == 0
+    # Repeated rows, also one that differs, and rows without an id change nothing.
+    more = spark.createDataFrame([("t", 3, 1, "assistant", odd + "later", 0.9, "x"), ("t", None, 1, "user", "lost", 9.0, "x")], messages.schema)
+    again = chat_trees.format_branches(messages.unionByName(messages).unionByName(more))
+    assert sorted(map(str, again.collect())) == sorted(map(str, best.collect()))
+
+
+def test_paths_of_random_trees_equal_a_walk(spark):
+    chance = random.Random(4)
+    parents = {i: None if i < 4 else chance.randrange(max(0, i - 5), i) for i in range(300)} | {900: 901, 901: 900, 902: 901, 903: 777}
+    expected, replied = set(), set(parents.values())
+    for leaf in parents.keys() - replied - {902}:
+        at, step = leaf, 0
+        while at in parents:
+            expected.add((leaf, at, step))
+            at, step = parents[at], step - 1
+    links = spark.createDataFrame(list(parents.items()), "id long, up long")
+    got = chat_trees.leaf_paths(links).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
 def captures(spark, rows):
@@ -46,10 +65,23 @@ def test_archives_are_read_back_and_hold_equal_payloads_once(spark, scratch_dir)
     assert {i: r["to"] for i, r in got.items() if r["record_type"] == "revisit"} == {1: "9", 2: "9"}
     assert bytes(got[9]["payload"]) == big and got[1]["payload_bytes"] == 3000 and bytes(got[4]["payload"]) == b""
     assert len(got[7]["payload"]) == 17_000_000
+    records = 0
     for name in os.listdir(scratch_dir + "/w"):
-        if name.startswith("part"):  # plain gzip reads the files too
+        if name.startswith("part"):  # plain gzip reads the files too; a task without captures leaves an empty one
             with open(f"{scratch_dir}/w/{name}", "rb") as f:
-                assert gzip.decompress(f.read()).startswith(b"WARC/1.1")
+                content = gzip.decompress(f.read())
+            assert not content or content.startswith(b"WARC/1.1")
+            records += content.count(b"WARC-Record-ID: <urn:capture:")
+    assert records == len(rows)
+
+
+def test_no_captures_and_repeated_ones(spark, scratch_dir):
+    big = os.urandom(2000)
+    warc.write_warc(captures(spark, []), scratch_dir + "/none")
+    assert warc.read_warc(spark, scratch_dir + "/none").count() == 0
+    warc.write_warc(captures(spark, [(1, "http://a", big, "x")] * 2 + [(0, "http://b", big, "x")]), scratch_dir + "/w")
+    got = sorted((r["record_type"], r["record_id"]) for r in warc.read_warc(spark, scratch_dir + "/w").collect())
+    assert got == [("response", "<urn:capture:1>"), ("response", "<urn:capture:1>"), ("revisit", "<urn:capture:0>")]
 
 
 def test_archives_named_gz_are_read(spark, scratch_dir):
