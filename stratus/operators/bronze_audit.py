@@ -145,7 +145,8 @@ def ignored_late_corrections(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     # A key has few distinct temperatures however often it repeats, so the join
     # stays near the size of its input, and grouping needs no further shuffle.
     seen = F.coalesce(F.col("_held") == F.col("incoming_temp"), F.lit(False))
-    return (incoming.join(held, key).groupBy(*key, "source_file", "incoming_temp")
+    # Spark judges exploded hours by the size of their files, many times too small, and would broadcast them all.
+    return (incoming.join(held.hint("merge"), key).groupBy(*key, "source_file", "incoming_temp")
             .agg(F.min("_held").alias("silver_temp"), F.max(seen).alias("_seen"))
             .where(~F.col("_seen")).drop("_seen"))
 

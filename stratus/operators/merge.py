@@ -84,7 +84,8 @@ def new_rows(target: DataFrame, candidates: DataFrame, key: list[str] | None = N
         held = prune_to_dates(held, candidates, keep_null=null_safe)
     if null_safe:
         keyed = candidates.withColumn(KEY_COL, key_struct(key))
-        fresh = keyed.join(held.select(key_struct(key).alias(KEY_COL)), KEY_COL, "left_anti")
+        # Silver compresses so well that Spark would broadcast millions of keys as a small table.
+        fresh = keyed.join(held.select(key_struct(key).alias(KEY_COL)).hint("merge"), KEY_COL, "left_anti")
     else:
         # Many places share an hour; each key is needed once.
         held = held.distinct()

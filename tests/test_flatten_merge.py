@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.operators import bronze_audit
 from stratus.operators import dashboard as dash
 from stratus.operators.flatten import SILVER_NAMES, empty_silver, flatten_days, flatten_hours
 from stratus.operators.merge import new_rows, reference_new_rows
@@ -171,3 +172,16 @@ def test_silver_table_is_typed_like_the_flatten_projection(spark, scratch_dir):
     assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in flat.schema]
     assert [(f.name, f.dataType) for f in empty_silver(spark).schema] == [(f.name, f.dataType) for f in flat.schema]
     assert all(f.nullable for f in table.schema)
+
+
+def test_hours_of_compact_files_are_never_broadcast(spark, scratch_dir):
+    """A few bytes of Parquet can hold millions of hours, so the size of the files must not decide the join."""
+    silver_of(spark, [BASE]).select(*SILVER_NAMES).write.parquet(scratch_dir + "/silver")
+    bronze_df(spark, [payload(forecast__forecastday__0__hour__0__temp_c=30.0)]).write.parquet(scratch_dir + "/bronze")
+    silver, bronze = spark.read.parquet(scratch_dir + "/silver"), spark.read.parquet(scratch_dir + "/bronze")
+    late = bronze_audit.ignored_late_corrections(bronze, silver)
+    fresh = new_rows(silver, flatten_hours(bronze, updated_at=F.lit(AS_OF).cast("timestamp"), keep=("load_ts", "source_file")))
+    for joined in (late, fresh):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert [(r["incoming_temp"], r["silver_temp"]) for r in late.collect()] == [(30.0, 24.5)]
+    assert fresh.count() == 0
