@@ -60,11 +60,20 @@ def revisions(flat: DataFrame) -> DataFrame:
                           F.col("load_ts").alias("valid_from"), F.lead("load_ts").over(by_load).alias("valid_to"))
 
 
+def with_source(silver: DataFrame, hours: DataFrame, source: list[str]) -> DataFrame:
+    """Every silver row with ``_source``: the smallest ``source`` columns, as a struct, of the ``hours`` that hold exactly its values.
+
+    A row's values cross the shuffle once, inside the key. The hours are never
+    broadcast: Spark judges them by the size of their documents' files, many times too small.
+    """
+    sources = hours.groupBy(F.struct(*VALUES).alias("_values")).agg(F.min(F.struct(*source)).alias("_source"))
+    rows = silver.select(F.struct(*VALUES).alias("_values"), "updated_at")
+    return rows.join(sources.hint("merge"), "_values", "left").select("_values.*", "updated_at", "_source")
+
+
 def provenance(silver: DataFrame, flat: DataFrame) -> DataFrame:
     """Every silver row with ``source_file`` and load time (``ingested_at``) of the first document that holds exactly its values."""
-    sources = flat.groupBy(F.struct(*VALUES).alias("_values")).agg(F.min(F.struct(*_LINEAGE)).alias("_source"))
-    rows = silver.select(*SILVER_NAMES, F.struct(*VALUES).alias("_values"))
-    return rows.join(sources, "_values", "left").select(
+    return with_source(silver, flat, _LINEAGE).select(
         *SILVER_NAMES, F.col("_source.source_file").alias("source_file"), F.col("_source.load_ts").alias("ingested_at"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratus.functions.json_docs import explode_documents, json_type
-from stratus.operators.corrections import VALUES
+from stratus.operators.corrections import with_source
 from stratus.operators.flatten import SILVER_NAMES, flatten_hours
 
 MEASURES = ["wind_kph", "gust_kph", "precip_mm", "pressure_mb", "cloud"]
@@ -52,7 +52,5 @@ def widened(silver: DataFrame, files: DataFrame) -> DataFrame:
     """
     documents = explode_documents(files.select("file_path", "content", "size_bytes", "modified_at"))
     hours = hours_with_measures(documents, MEASURES, payload="doc", keep=("modified_at", "file_path"))
-    sources = hours.groupBy(F.struct(*VALUES).alias("_values")).agg(
-        F.min(F.struct("modified_at", "file_path", *MEASURES)).alias("_source"))
-    rows = silver.select(*SILVER_NAMES, F.struct(*VALUES).alias("_values"))
-    return rows.join(sources, "_values", "left").select(*SILVER_NAMES, *(F.col(f"_source.{m}").alias(m) for m in MEASURES))
+    rows = with_source(silver, hours, ["modified_at", "file_path", *MEASURES])
+    return rows.select(*SILVER_NAMES, *(F.col(f"_source.{m}").alias(m) for m in MEASURES))

@@ -128,6 +128,16 @@ def test_provenance(spark, scale):
     assert sorted(map(low, map(tuple, history.silver_provenance(spark, tables).collect()))) == sorted(map(low, expected))
 
 
+def test_hours_are_shuffled_to_their_silver_rows_and_never_broadcast(spark, scratch_dir):
+    """A few bytes of Parquet can hold millions of hours; a plan that depends on the files' size moves far more rows once they grow."""
+    bronze_df(spark, [payload()]).write.parquet(scratch_dir + "/bronze_payloads.parquet")
+    flat = silver_jobs.hours_with_lineage(read_table(spark, scratch_dir, "bronze_payloads"))
+    flat.withColumn("updated_at", F.timestamp_seconds(F.lit(0))).select(*SILVER_NAMES).write.parquet(scratch_dir + "/silver_hourly.parquet")
+    traced = history.silver_provenance(spark, scratch_dir)
+    assert "Broadcast" not in traced._jdf.queryExecution().executedPlan().toString()
+    assert traced.where("source_file = 'date=2024-01-01/a.json'").count() == 4
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_request_trace(spark, scale):
     import json
