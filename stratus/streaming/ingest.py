@@ -11,17 +11,24 @@ from stratus.sources import bronze as bronze_load
 # Files older than this, relative to the newest seen, would be skipped by the
 # file source; backfills land with old dates, so the limit is set far out.
 MAX_FILE_AGE = "36500d"
+# How many tasks list the files of a batch. Spark's default is up to one task a file.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
+                   bytes_per_batch: int | None = None) -> DataFrame:
     """New files under ``root`` as a stream of ``file_path, content, modified_at, size_bytes``.
 
     Each file is one row (whole text); ``file_path`` is relative to ``root``.
-    Files are taken in modification order.
+    Files are taken in modification order, in batches of at most ``files_per_batch`` files or
+    about ``bytes_per_batch``. A batch costs seconds whatever it holds, so with
+    many small files a limit in bytes takes far fewer of them.
     """
     reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     raw = reader.text(root, wholetext=True)
     rel = relative_to(F.col("_metadata.file_path"), root)
     return raw.select(rel.alias("file_path"), F.col("value").alias("content"),
@@ -30,7 +37,7 @@ def landing_stream(spark: SparkSession, root: str, files_per_batch: int | None =
 
 
 def ingest(lake, root: str, as_of, loaded_before: DataFrame | None = None,
-           files_per_batch: int | None = None) -> None:
+           files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> None:
     """Run the landing-to-bronze stream until no new file is left.
 
     ``loaded_before`` lists ``source_file`` values bronze held before the
@@ -43,8 +50,13 @@ def ingest(lake, root: str, as_of, loaded_before: DataFrame | None = None,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         bronze_load.load(lake, batch, as_of, loaded_before)
 
-    query = (landing_stream(spark, root, files_per_batch).writeStream
-             .foreachBatch(load_batch)
-             .option("checkpointLocation", lake.stream_checkpoint("bronze_ingest"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        query = (landing_stream(spark, root, files_per_batch, bytes_per_batch).writeStream
+                 .foreachBatch(load_batch)
+                 .option("checkpointLocation", lake.stream_checkpoint("bronze_ingest"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(LISTING_TASKS, before)

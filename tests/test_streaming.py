@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators.flatten import SILVER_NAMES
@@ -86,6 +87,20 @@ def test_bronze_ingest_stream_is_exactly_once_across_restarts(spark, scratch_dir
     assert summary.where("source_file = 'date=2023-06-01/c.json'").count() == 2
 
 
+@pytest.mark.parametrize("limit, batches", [({"bytes_per_batch": 1 << 30}, 1), ({"bytes_per_batch": 1}, 3)])
+def test_ingest_batches_are_bounded_by_bytes_not_by_the_number_of_files(spark, scratch_dir, limit, batches):
+    root = scratch_dir + "/landing"
+    os.makedirs(root)
+    for n in range(3):
+        with open(f"{root}/{n}.json", "w") as out:
+            json.dump(payload(), out)
+    lake = Lake.create(spark, scratch_dir + "/lake", f"t_bytes{batches}")
+    ingest.ingest(lake, root, "2025-01-15 01:00:00", **limit)
+    assert lake.read_bronze().select("source_file").distinct().count() == lake.read_bronze().count() == 3
+    done = os.listdir(lake.stream_checkpoint("bronze_ingest") + "/commits")
+    assert len([name for name in done if name.isdigit()]) == batches
+
+
 def test_streaming_dashboard_totals_match_batch(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "silver")
     rows = silver_jobs.dedupe(silver_jobs.candidates(AS_OF, bronze_df(spark, [BASE, payload(location__name="Beta")])))
