@@ -218,10 +218,12 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near copies: the one with the smallest id."""
     classes = near_copy_classes(docs)
     first = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    keepers = classes.where(first).groupBy("label", F.col("class_id").alias("_id")).agg(F.min("node").alias("_key"))
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), docs["doc_id"].alias("id"), text_key(docs).alias("key"))
-    kept = keyed.join(keepers, keyed["id"].eqNullSafe(keepers["_id"]) & (keyed["key"] == keepers["_key"]), "left_semi")
-    return kept.dropDuplicates(["id", "key"]).select("doc.*")
+    keepers = classes.where(first).groupBy("label", F.col("class_id").alias("id")).agg(F.min("node").alias("text")).select(
+        F.struct("id", F.coalesce("text", F.lit(0)).alias("text")).alias("key"))
+    # One key of one type (a text's key is never NULL) serves both steps, so whole documents cross the shuffle once.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct(
+        docs["doc_id"].cast("long").alias("id"), text_key(docs).alias("text")).alias("key"))
+    return keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -135,6 +135,12 @@ def test_near_copies_equal_brute_force(spark):
     assert kept.count() == len(set(label)) and kept.columns == frame(spark, rows).columns
 
 
+def test_documents_cross_the_shuffle_once_when_near_copies_are_dropped(spark):
+    kept = near_copies.keep_one_per_class(frame(spark, odd_rows()).hint("merge"))
+    above_join = kept._jdf.queryExecution().executedPlan().toString().split("LeftSemi")[0]
+    assert "SortMergeJoin" in above_join and "Exchange" not in above_join
+
+
 def test_every_link_counts_in_large_groups_and_below_templates(spark):
     base, rows = prose(77, 300).split(), []
     for i in range(600):  # all alike, in more than one block
